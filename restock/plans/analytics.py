@@ -165,6 +165,45 @@ def stock_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("gap").isNotNull()))
 
 
+def approx_distinct_products(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct products sold per branch and month (HyperLogLog++, 1% standard error).
+
+    A fixed-size sketch per group merges map-side, so the cost does not grow with
+    the number of distinct products.
+    """
+    return (selling(_history(spark, data_dir))
+            .groupBy("branch_id", F.trunc("sale_date", "month").alias("month"))
+            .agg(F.approx_count_distinct("product_code", rsd).cast("double").alias("products_estimate")))
+
+
+def approx_sales_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of daily product sales per branch.
+
+    Greenwald-Khanna summaries (``percentile_approx``) keep the rank error under
+    n / ``accuracy`` with memory independent of n.
+    """
+    return (_history(spark, data_dir).where(F.col("units_sold").isNotNull()).groupBy("branch_id")
+            .agg(F.count("units_sold").alias("n"),
+                 F.percentile_approx("units_sold", [0.5, 0.9], accuracy).alias("q"))
+            .select("branch_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str, threshold: float = 2.0) -> DataFrame:
+    """Products holding at least ``threshold`` percent of their branch's units.
+
+    Per-product totals come from one aggregation with map-side partial sums, so
+    the result is exact (well inside any error bound); branch totals are a window
+    over those per-product rows, not a second pass over the history.
+    """
+    from pyspark.sql import Window
+    per_product = (_history(spark, data_dir).groupBy("branch_id", "product_code")
+                   .agg(F.sum("units_sold").alias("u")).where(F.col("u").isNotNull()))
+    share = F.col("u") * 100.0 / F.sum("u").over(Window.partitionBy("branch_id"))
+    return (per_product.withColumn("share_estimate", share)
+            .where(F.col("share_estimate") >= threshold)
+            .select("branch_id", "product_code", "share_estimate"))
+
+
 # ---- Reference SQL (DuckDB) for the reports above ----------------------------------
 
 _H = f"WITH h AS ({ALL_BRANCH_SALES_HISTORY_SQL})"

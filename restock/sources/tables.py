@@ -41,6 +41,13 @@ class Tables:
         return self._cache[name]
 
 
+    def with_table(self, name: str, df: DataFrame) -> "Tables":
+        """A copy in which ``name`` is replaced by ``df`` (for example a filtered slice)."""
+        copy = Tables(self.spark, self.data_dir, dict(self._cache))
+        copy._cache[name] = df
+        return copy
+
+
 def load_tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
