@@ -15,16 +15,18 @@ ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
 FORM_DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).cast("int")
+def _at(c: Column, pos: int, length: int) -> Column:
+    return F.substring(c, pos, length).cast("int")
 
 
 def parse_sale_time(c: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text of a real date and time as TIMESTAMP_NTZ, else NULL."""
-    p = SALE_TIME_PATTERN
-    return F.when(c.rlike(p), F.try_make_timestamp_ntz(
-        _part(c, p, 1), _part(c, p, 2), _part(c, p, 3),
-        _part(c, p, 4), _part(c, p, 5), _part(c, p, 6)))
+    """``yyyy-MM-dd HH:mm:ss`` text of a real date and time as TIMESTAMP_NTZ, else NULL.
+
+    One regular-expression check of the layout, then fixed-position fields: the
+    result does not depend on the session time zone.
+    """
+    return F.when(c.rlike(SALE_TIME_PATTERN), F.try_make_timestamp_ntz(
+        _at(c, 1, 4), _at(c, 6, 2), _at(c, 9, 2), _at(c, 12, 2), _at(c, 15, 2), _at(c, 18, 2)))
 
 
 def sale_time_verdict(c: Column, parsed: Column) -> Column:
@@ -34,20 +36,18 @@ def sale_time_verdict(c: Column, parsed: Column) -> Column:
             .otherwise(F.lit("invalid")))
 
 
-def _make_date(c: Column, pattern: str) -> Column:
-    return F.when(c.rlike(pattern), F.try_make_timestamp_ntz(
-        _part(c, pattern, 1), _part(c, pattern, 2), _part(c, pattern, 3),
-        F.lit(0), F.lit(0), F.lit(0)).cast("date"))
-
-
 def parse_iso_date(c: Column) -> Column:
     """Exactly ``yyyy-MM-dd`` of a real calendar date, else NULL."""
-    return _make_date(c, ISO_DATE_PATTERN)
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_make_timestamp_ntz(
+        _at(c, 1, 4), _at(c, 6, 2), _at(c, 9, 2), F.lit(0), F.lit(0), F.lit(0)).cast("date"))
 
 
 def parse_form_date(c: Column) -> Column:
     """A 4-digit year, 1-2 digit month and 1-2 digit day joined by '-', else NULL."""
-    return _make_date(c, FORM_DATE_PATTERN)
+    parts = F.split(c, "-")
+    return F.when(c.rlike(FORM_DATE_PATTERN), F.try_make_timestamp_ntz(
+        parts[0].cast("int"), parts[1].cast("int"), parts[2].cast("int"),
+        F.lit(0), F.lit(0), F.lit(0)).cast("date"))
 
 
 def in_date_range(d: Column, start: str, end: str) -> Column:

@@ -59,23 +59,43 @@ def valid_tickets(tickets: DataFrame, start: str, end: str, branches=None) -> Da
             .where(in_date_range(F.col("sale_date"), start, end)))
 
 
+QTY_SCALE = 10_000  # quantities have four decimal places
+
+
+def units(c: str) -> Column:
+    """A decimal(18,4) quantity as an exact count of 1/10000 units (a long).
+
+    Sums of longs stay in the fast fixed-width aggregation path; wide decimal sums go
+    through arbitrary-precision arithmetic. Overflow raises under ANSI mode.
+    """
+    return (F.col(c) * QTY_SCALE).cast("long")
+
+
+def to_quantity(c: Column) -> Column:
+    """Back from 1/10000 units to a double (exact for sums below 2^53 units)."""
+    return c.cast("double") / F.lit(float(QTY_SCALE))
+
+
 def typed_movements(movements: DataFrame, branches=None) -> DataFrame:
-    """One row per movement key: k typed movements (repeats counted) and their quantity m."""
+    """One row per movement key: k typed movements (repeats counted) and their quantity m.
+
+    ``m`` is in 1/10000 units (see ``units``).
+    """
     return (movements
             .where(branch_filter(F.col("branch_id"), branches) & F.col("move_type").isNotNull())
             .groupBy(*MOVE_KEY)
-            .agg(F.count(F.lit(1)).alias("k"), F.sum("move_qty").alias("m")))
+            .agg(F.count(F.lit(1)).alias("k"), F.sum(units("move_qty")).alias("m")))
 
 
 def ticket_product_groups(tables, start: str, end: str, branches=None) -> DataFrame:
-    """Per dated ticket and product: q = summed quantity (before movements are matched)."""
+    """Per dated ticket and product: q = summed quantity in 1/10000 units, and its line count."""
     tickets = valid_tickets(tables.tickets, start, end, branches)
     lines = (tables.ticket_lines
              .where(branch_filter(F.col("branch_id"), branches))
              .select(*TICKET_KEY, "product_code", "qty"))
     return (lines.join(tickets, TICKET_KEY, "inner")
             .groupBy(*TICKET_KEY, "product_code", "sale_date")
-            .agg(F.sum("qty").alias("q"), F.count(F.lit(1)).alias("lines")))
+            .agg(F.sum(units("qty")).alias("q"), F.count(F.lit(1)).alias("lines")))
 
 
 def matched_groups(tables, start: str, end: str, branches=None) -> DataFrame:
@@ -106,5 +126,5 @@ def daily_sales(tables, start: str = HISTORY_START, end: str = HISTORY_END,
                .agg(F.sum("units_sold").alias("units_sold"), F.sum("units_moved").alias("units_moved")))
     return (per_day.join(tables.products.select("product_code", "product_name"), "product_code", "inner")
             .select("branch_id", "product_code", "product_name",
-                    F.col("units_sold").cast("double").alias("units_sold"), "sale_date",
-                    F.col("units_moved").cast("double").alias("units_moved")))
+                    to_quantity(F.col("units_sold")).alias("units_sold"), "sale_date",
+                    to_quantity(F.col("units_moved")).alias("units_moved")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from restock.functions.dates import parse_sale_time, sale_time_verdict
 from restock.operators.sales import (EXPORT_BRANCHES, HISTORY_END, HISTORY_START, refused_keys,
-                                     ticket_product_groups, typed_movements, valid_tickets)
+                                     ticket_product_groups, to_quantity, typed_movements, valid_tickets)
 from restock.schemas import DENIED_KEY, MOVE_KEY, SERIES_KEY, TICKET_KEY
 from restock.session import scratch_path
 from restock.sources.tables import load_tables
@@ -95,8 +95,8 @@ def movement_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = (per_key.join(refused_keys(tables.denied_sales, branches), DENIED_KEY, "left_anti")
             .join(tables.products.select("product_code"), "product_code", "left_semi"))
     return (kept.groupBy("k")
-            .agg(F.sum("groups").alias("groups"), F.sum("q_total").cast("double").alias("q_total"),
-                 F.sum("units_counted").cast("double").alias("units_counted")))
+            .agg(F.sum("groups").alias("groups"), to_quantity(F.sum("q_total")).alias("q_total"),
+                 to_quantity(F.sum("units_counted")).alias("units_counted")))
 
 
 def shared_folios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def uncatalogued_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     lost = (per_key.join(refused_keys(tables.denied_sales, branches), DENIED_KEY, "left_anti")
             .join(tables.products.select("product_code"), "product_code", "left_anti"))
     return (lost.groupBy(*SERIES_KEY)
-            .agg(F.sum("lines").alias("lines"), F.sum("qty").cast("double").alias("qty"),
+            .agg(F.sum("lines").alias("lines"), to_quantity(F.sum("qty")).alias("qty"),
                  F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")))
 
 

@@ -10,6 +10,7 @@ from restock.functions.metrics import array_sum, mape, mape_label, reorder_quant
 from restock.operators import uploads as U
 from restock.operators.models import current_models, forecast_arrays
 from restock.operators.stock import stock_lookup
+from restock.plans.modeling import CURRENT_MODELS_SQL, FORECAST_STEPS_SQL
 from restock.schemas import SERIES_KEY
 from restock.session import scratch_path
 from restock.sources.tables import load_tables
@@ -236,3 +237,57 @@ FROM p"""
 PRODUCT_SEARCH_SQL = """
 SELECT product_code, product_name FROM products
 WHERE contains(upper(product_name), upper('cápsulas'))"""
+
+_VALID_REQUESTS_SQL = f"SELECT * FROM ({PLAN_REQUEST_VALIDATION_SQL}) WHERE verdict <> 'invalid'"
+
+_REPORT_BASE_SQL = f"""
+WITH fs AS ({FORECAST_STEPS_SQL}),
+ft AS (SELECT branch_id, product_code, list_reduce(list(forecast ORDER BY step), lambda a, b: a + b) AS total
+       FROM fs GROUP BY branch_id, product_code),
+req AS ({_VALID_REQUESTS_SQL}),
+pp AS (SELECT u.upload_id, r.branch_id, u.product_code, COUNT(*) AS n,
+              arg_min(u.product_name, u.row_seq) AS product_name
+       FROM sales_uploads u JOIN req r ON u.upload_id = r.upload_id
+       WHERE u.product_code IS NOT NULL GROUP BY 1, 2, 3),
+st AS (SELECT branch_id, product_code, CAST(MIN(on_hand) AS DOUBLE) AS on_hand FROM stock_levels GROUP BY 1, 2),
+rep AS (
+  SELECT pp.upload_id, pp.branch_id, pp.product_code, pp.product_name,
+         CASE WHEN st.branch_id IS NULL THEN 0.0 ELSE st.on_hand END AS on_hand,
+         ft.total AS forecast_total,
+         CASE WHEN st.branch_id IS NOT NULL AND st.on_hand IS NULL THEN NULL
+              WHEN isnan(ft.total) THEN 0.0
+              ELSE greatest(0.0, ft.total - COALESCE(st.on_hand, 0.0)) END AS reorder_qty,
+         CAST(NULL AS DOUBLE) AS mape, 'ARIMA' AS model,
+         strftime(req.period_start, '%Y-%m-%d') AS period_start, strftime(req.period_end, '%Y-%m-%d') AS period_end,
+         'No disponible' AS mape_label
+  FROM pp JOIN ft ON pp.branch_id = ft.branch_id AND pp.product_code = ft.product_code
+  JOIN req ON pp.upload_id = req.upload_id
+  LEFT JOIN st ON pp.branch_id = st.branch_id AND pp.product_code = st.product_code
+  WHERE pp.n >= 2)"""
+
+REPLENISHMENT_REPORT_SQL = _REPORT_BASE_SQL + " SELECT * FROM rep"
+
+REORDER_TOTALS_SQL = _REPORT_BASE_SQL + """
+SELECT upload_id, branch_id, COUNT(*) AS products, SUM(forecast_total) AS total_forecast,
+       SUM(reorder_qty) AS total_reorder, COUNT(*) FILTER (WHERE reorder_qty > 0) AS to_reorder,
+       COUNT(*) FILTER (WHERE on_hand IS NULL) AS unknown_stock
+FROM rep GROUP BY upload_id, branch_id"""
+
+REPORT_SUMMARY_SQL = _REPORT_BASE_SQL + """
+SELECT req.upload_id, req.branch_id, CAST(COUNT(rep.product_code) AS INTEGER) AS products,
+       COUNT(rep.product_code) > 0 AS has_results,
+       strftime(req.period_start, '%Y-%m-%d') AS period_start, strftime(req.period_end, '%Y-%m-%d') AS period_end
+FROM req LEFT JOIN rep ON req.upload_id = rep.upload_id
+GROUP BY req.upload_id, req.branch_id, req.period_start, req.period_end"""
+
+SERIES_STATUS_SQL = f"""
+WITH req AS ({_VALID_REQUESTS_SQL}),
+cm AS ({CURRENT_MODELS_SQL}),
+pp AS (SELECT u.upload_id, r.branch_id, u.product_code, CAST(COUNT(*) AS INTEGER) AS rows
+       FROM sales_uploads u JOIN req r ON u.upload_id = r.upload_id
+       WHERE u.product_code IS NOT NULL GROUP BY 1, 2, 3)
+SELECT pp.upload_id, pp.branch_id, pp.product_code, pp.rows,
+       CASE WHEN pp.rows < 2 THEN 'too_short' WHEN cm.branch_id IS NULL THEN 'no_model'
+            WHEN len(cm.last_values) < cm.p + cm.d OR len(cm.last_residuals) < cm.q THEN 'forecast_failed'
+            ELSE 'reported' END AS status
+FROM pp LEFT JOIN cm ON pp.branch_id = cm.branch_id AND pp.product_code = cm.product_code"""

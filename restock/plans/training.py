@@ -12,6 +12,8 @@ from restock.operators.models import current_models, forecast_arrays
 from restock.operators.sales import EXPORT_BRANCHES, HISTORY_START, HOLDOUT_END, HOLDOUT_START, daily_sales
 from restock.operators.series import sales_series, training_filter
 from restock.plans.analytics import SALES_SERIES_SQL as _SERIES_SQL
+from restock.plans.history import _history_sql
+from restock.plans.modeling import FORECAST_STEPS_SQL
 from restock.schemas import SERIES_KEY
 from restock.session import scratch_path
 from restock.sources import model_store as store_io
@@ -201,3 +203,18 @@ SELECT s.branch_id, s.product_code, s.n_obs, s.last_date AS last_sale_date, cm.l
        CASE WHEN cm.last_date IS NULL THEN 'no_model' ELSE 'new_sales' END AS reason
 FROM s LEFT JOIN cm ON s.branch_id = cm.branch_id AND s.product_code = cm.product_code
 WHERE s.n_obs >= 2 AND (cm.last_date IS NULL OR s.last_date > cm.last_date)""")
+
+FORECAST_EVALUATION_SQL = f"""
+WITH fs AS ({FORECAST_STEPS_SQL}),
+jan AS ({_history_sql("TRUE", HOLDOUT_START, HOLDOUT_END)}),
+a AS (SELECT branch_id, product_code, sale_date, units_sold,
+             ROW_NUMBER() OVER (PARTITION BY branch_id, product_code ORDER BY sale_date) AS i
+      FROM jan WHERE units_sold > 0 AND NOT isnan(units_sold)),
+pairs AS (SELECT fs.branch_id, fs.product_code, a.i, abs((a.units_sold - fs.forecast) / a.units_sold) AS r
+          FROM fs JOIN a ON fs.branch_id = a.branch_id AND fs.product_code = a.product_code AND fs.step = a.i),
+agg AS (SELECT branch_id, product_code, COUNT(*) AS n, list_reduce(list(r ORDER BY i), lambda x, y: x + y) AS s
+        FROM pairs GROUP BY 1, 2),
+mods AS (SELECT DISTINCT branch_id, product_code, run_id FROM fs)
+SELECT mods.branch_id, mods.product_code, mods.run_id, CAST(COALESCE(agg.n, 0) AS INTEGER) AS n_pairs,
+       100.0 * agg.s / agg.n AS mape
+FROM mods LEFT JOIN agg ON mods.branch_id = agg.branch_id AND mods.product_code = agg.product_code"""

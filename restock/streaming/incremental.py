@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from restock.functions.dates import in_date_range, parse_sale_time
 from restock.operators.sales import (EXPORT_BRANCHES, HISTORY_END, HISTORY_START, branch_filter, refused_keys,
-                                     typed_movements)
+                                     to_quantity, typed_movements, units)
 from restock.schemas import DENIED_KEY, MOVE_KEY, SCHEMA_NAMES, TICKET_KEY, TICKETS
 from restock.streaming import sinks
 
@@ -44,7 +44,7 @@ def sold_groups(tables, branches=EXPORT_BRANCHES) -> DataFrame:
     uncatalogued codes are already removed, so a ticket only needs its sale date.
     """
     lines = (tables.ticket_lines.where(branch_filter(F.col("branch_id"), branches))
-             .groupBy(*TICKET_KEY, "product_code").agg(F.sum("qty").alias("q")))
+             .groupBy(*TICKET_KEY, "product_code").agg(F.sum(units("qty")).alias("q")))
     return (lines.join(typed_movements(tables.movements, branches), MOVE_KEY, "inner")
             .join(refused_keys(tables.denied_sales, branches), DENIED_KEY, "left_anti")
             .join(tables.products.select("product_code"), "product_code", "left_semi")
@@ -79,8 +79,8 @@ def incremental_daily_sales(spark: SparkSession, tickets: DataFrame, tables, wor
               f"{work_dir}/checkpoint", available_now)
     current = sinks.read_latest(spark, log, DAILY_KEY)
     return (current.join(tables.products.select("product_code", "product_name"), "product_code", "inner")
-            .select("branch_id", "product_code", "product_name", F.col("units_sold").cast("double").alias("units_sold"),
-                    "sale_date", F.col("units_moved").cast("double").alias("units_moved")))
+            .select("branch_id", "product_code", "product_name", to_quantity(F.col("units_sold")).alias("units_sold"),
+                    "sale_date", to_quantity(F.col("units_moved")).alias("units_moved")))
 
 
 def live_hourly_sales(spark: SparkSession, tickets: DataFrame, tables, work_dir: str,

@@ -97,3 +97,8 @@ def test_reorder_rule_and_mape(spark):
     vals = [r[0] for r in m.select(mape(F.col("a"), F.col("f"))).collect()]
     assert abs(vals[0] - 10.0) < 1e-12
     assert vals[1:] == [None, None, None, None]
+
+
+def test_forecast_matches_recursive_sql(spark, sf001):
+    from tests.compare import assert_matches_sql
+    assert_matches_sql(modeling.arima_forecast(spark, sf001), sf001, modeling.ARIMA_FORECAST_SQL)

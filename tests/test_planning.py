@@ -20,3 +20,16 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, query, sql):
     assert_matches_sql(query(spark, sf001), sf001, sql)
+
+
+REPORT_CASES = [
+    (P.replenishment_report, P.REPLENISHMENT_REPORT_SQL),
+    (P.reorder_totals, P.REORDER_TOTALS_SQL),
+    (P.report_summary, P.REPORT_SUMMARY_SQL),
+    (P.series_status, P.SERIES_STATUS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", REPORT_CASES, ids=[c[0].__name__ for c in REPORT_CASES])
+def test_report_matches_reference_sql(spark, sf001, query, sql):
+    assert_matches_sql(query(spark, sf001), sf001, sql)

@@ -133,3 +133,7 @@ def test_state_refresh_and_likelihood(spark, sf001):
         w = difference(np.array(x[6]), m.d) - (m.mean or 0.0)
         exp = exact_loglik(w, m.ar, m.ma, m.sigma2)
         assert (exp is None and ll[key] is None) or math.isclose(ll[key], exp, rel_tol=1e-9)
+
+
+def test_forecast_evaluation_matches_sql(spark, sf001):
+    assert_matches_sql(training.forecast_evaluation(spark, sf001), sf001, training.FORECAST_EVALUATION_SQL)
