@@ -43,7 +43,7 @@ def _diff(arr: str) -> str:
     return f"transform(slice({arr}, 2, greatest(size({arr}) - 1, 0)), (x, i) -> x - ({arr})[i])"
 
 
-def differenced(values: str = "last_values", d: str = "d") -> Column:
+def differenced(values: str = "coalesce(last_values, array())", d: str = "d") -> Column:
     """``values`` differenced ``d`` (0, 1 or 2) times."""
     return F.expr(f"CASE WHEN {d} = 0 THEN {values} WHEN {d} = 1 THEN {_diff(values)} "
                   f"ELSE {_diff(_diff(values))} END")
@@ -83,9 +83,17 @@ def forecast_path(horizon: int = 45) -> Column:
 
 
 def forecastable(models: DataFrame) -> Column:
-    """Rows whose stored state is long enough to forecast from."""
-    return ((F.size(F.coalesce("last_values", F.array())) >= F.col("p") + F.col("d"))
-            & (F.size(F.coalesce("last_residuals", F.array())) >= F.col("q")))
+    """Rows whose stored order, coefficients and state suffice to forecast.
+
+    The order must be known, and (NULL arrays counting as empty) ``ar`` must hold p
+    coefficients, ``ma`` q, ``last_values`` at least p + d values and
+    ``last_residuals`` at least q innovations.
+    """
+    def size(c):
+        return F.size(F.coalesce(F.col(c), F.array()))
+    return (F.col("p").isNotNull() & F.col("d").isNotNull() & F.col("q").isNotNull()
+            & (size("last_values") >= F.col("p") + F.col("d")) & (size("last_residuals") >= F.col("q"))
+            & (size("ar") >= F.col("p")) & (size("ma") >= F.col("q")))
 
 
 def forecast_arrays(models: DataFrame, horizon: int = 45) -> DataFrame:

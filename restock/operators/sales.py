@@ -110,6 +110,19 @@ def refused_keys(denied_sales: DataFrame, branches=None) -> DataFrame:
             .select(*DENIED_KEY).distinct())
 
 
+def exclude_refused(df: DataFrame, denied_sales: DataFrame, branches=None) -> DataFrame:
+    """Drop rows whose (product, branch, till) was ever refused.
+
+    Written as a left join plus a NULL test rather than an anti join on purpose:
+    the optimizer pushes anti joins below aggregations, back onto the raw lines,
+    which would shuffle every line once more by a key with a hot product. This form
+    stays where it is written, on rows already aggregated per till and day.
+    """
+    flagged = refused_keys(denied_sales, branches).withColumn("_refused", F.lit(True))
+    return (df.join(flagged, DENIED_KEY, "left").where(F.col("_refused").isNull())
+            .drop("_refused"))
+
+
 def daily_sales(tables, start: str = HISTORY_START, end: str = HISTORY_END,
                 branches=EXPORT_BRANCHES, count_once: bool = False) -> DataFrame:
     """Daily sales rows: branch_id, product_code, product_name, units_sold, sale_date, units_moved.
@@ -121,7 +134,7 @@ def daily_sales(tables, start: str = HISTORY_START, end: str = HISTORY_END,
     sold = F.col("q") if count_once else F.col("q") * (F.col("k") * F.col("k"))
     per_till = (groups.groupBy("branch_id", "station_id", "product_code", "sale_date")
                 .agg(F.sum(sold).alias("units_sold"), F.sum("m").alias("units_moved")))
-    kept = per_till.join(refused_keys(tables.denied_sales, branches), DENIED_KEY, "left_anti")
+    kept = exclude_refused(per_till, tables.denied_sales, branches)
     per_day = (kept.groupBy("branch_id", "product_code", "sale_date")
                .agg(F.sum("units_sold").alias("units_sold"), F.sum("units_moved").alias("units_moved")))
     return (per_day.join(tables.products.select("product_code", "product_name"), "product_code", "inner")

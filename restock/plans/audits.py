@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.functions.dates import parse_sale_time, sale_time_verdict
-from restock.operators.sales import (EXPORT_BRANCHES, HISTORY_END, HISTORY_START, refused_keys,
+from restock.operators.sales import (EXPORT_BRANCHES, HISTORY_END, HISTORY_START, exclude_refused, refused_keys,
                                      ticket_product_groups, to_quantity, typed_movements, valid_tickets)
 from restock.schemas import DENIED_KEY, MOVE_KEY, SERIES_KEY, TICKET_KEY
 from restock.session import scratch_path
@@ -92,7 +92,7 @@ def movement_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     per_key = (with_k.groupBy("branch_id", "station_id", "product_code", "k")
                .agg(F.count(F.lit(1)).alias("groups"), F.sum("q").alias("q_total"),
                     F.sum(F.col("q") * (F.col("k") * F.col("k"))).alias("units_counted")))
-    kept = (per_key.join(refused_keys(tables.denied_sales, branches), DENIED_KEY, "left_anti")
+    kept = (exclude_refused(per_key, tables.denied_sales, branches)
             .join(tables.products.select("product_code"), "product_code", "left_semi"))
     return (kept.groupBy("k")
             .agg(F.sum("groups").alias("groups"), to_quantity(F.sum("q_total")).alias("q_total"),
@@ -120,7 +120,7 @@ def uncatalogued_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     per_key = (groups.groupBy("branch_id", "station_id", "product_code")
                .agg(F.sum("lines").alias("lines"), F.sum("q").alias("qty"),
                     F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date")))
-    lost = (per_key.join(refused_keys(tables.denied_sales, branches), DENIED_KEY, "left_anti")
+    lost = (exclude_refused(per_key, tables.denied_sales, branches)
             .join(tables.products.select("product_code"), "product_code", "left_anti"))
     return (lost.groupBy(*SERIES_KEY)
             .agg(F.sum("lines").alias("lines"), to_quantity(F.sum("qty")).alias("qty"),

@@ -42,10 +42,13 @@ FROM model_store GROUP BY branch_id, product_code"""
 FORECAST_STEPS_SQL = """
 WITH RECURSIVE cm AS (""" + CURRENT_MODELS_SQL + """),
 m AS (
-  SELECT branch_id, product_code, run_id, p, d, q, COALESCE(mean, 0.0) AS mu, ar, ma, last_values AS y,
-         last_residuals AS e0,
-         list_transform(range(2, len(last_values) + 1), lambda i: last_values[i] - last_values[i - 1]) AS w1
-  FROM cm WHERE len(last_values) >= p + d AND len(last_residuals) >= q
+  SELECT branch_id, product_code, run_id, p, d, q, COALESCE(mean, 0.0) AS mu, ar, ma,
+         COALESCE(last_values, []) AS y, COALESCE(last_residuals, []) AS e0,
+         list_transform(range(2, len(COALESCE(last_values, [])) + 1),
+                        lambda i: last_values[i] - last_values[i - 1]) AS w1
+  FROM cm WHERE p IS NOT NULL AND d IS NOT NULL AND q IS NOT NULL
+    AND len(COALESCE(last_values, [])) >= p + d AND len(COALESCE(last_residuals, [])) >= q
+    AND len(COALESCE(ar, [])) >= p AND len(COALESCE(ma, [])) >= q
 ),
 m2 AS (
   SELECT *, CASE WHEN d = 0 THEN y WHEN d = 1 THEN w1

@@ -227,7 +227,7 @@ SELECT upload_id, product_code, row_seq, CAST(recency AS INTEGER) AS recency, un
 
 PRODUCTS_IN_UPLOAD_SQL = """
 WITH p AS (SELECT upload_id, product_code, MIN(row_seq) AS first_row_seq, CAST(COUNT(*) AS INTEGER) AS rows,
-                  arg_min(product_name, row_seq) AS first_name
+                  list(product_name ORDER BY row_seq)[1] AS first_name
            FROM sales_uploads WHERE product_code IS NOT NULL GROUP BY 1, 2)
 SELECT upload_id, product_code,
        CAST(ROW_NUMBER() OVER (PARTITION BY upload_id ORDER BY first_row_seq) AS INTEGER) AS position,
@@ -246,7 +246,7 @@ ft AS (SELECT branch_id, product_code, list_reduce(list(forecast ORDER BY step),
        FROM fs GROUP BY branch_id, product_code),
 req AS ({_VALID_REQUESTS_SQL}),
 pp AS (SELECT u.upload_id, r.branch_id, u.product_code, COUNT(*) AS n,
-              arg_min(u.product_name, u.row_seq) AS product_name
+              list(u.product_name ORDER BY u.row_seq)[1] AS product_name
        FROM sales_uploads u JOIN req r ON u.upload_id = r.upload_id
        WHERE u.product_code IS NOT NULL GROUP BY 1, 2, 3),
 st AS (SELECT branch_id, product_code, CAST(MIN(on_hand) AS DOUBLE) AS on_hand FROM stock_levels GROUP BY 1, 2),
@@ -288,6 +288,8 @@ pp AS (SELECT u.upload_id, r.branch_id, u.product_code, CAST(COUNT(*) AS INTEGER
        WHERE u.product_code IS NOT NULL GROUP BY 1, 2, 3)
 SELECT pp.upload_id, pp.branch_id, pp.product_code, pp.rows,
        CASE WHEN pp.rows < 2 THEN 'too_short' WHEN cm.branch_id IS NULL THEN 'no_model'
-            WHEN len(cm.last_values) < cm.p + cm.d OR len(cm.last_residuals) < cm.q THEN 'forecast_failed'
+            WHEN cm.p IS NULL OR cm.d IS NULL OR cm.q IS NULL
+              OR len(COALESCE(cm.last_values, [])) < cm.p + cm.d OR len(COALESCE(cm.last_residuals, [])) < cm.q
+              OR len(COALESCE(cm.ar, [])) < cm.p OR len(COALESCE(cm.ma, [])) < cm.q THEN 'forecast_failed'
             ELSE 'reported' END AS status
 FROM pp LEFT JOIN cm ON pp.branch_id = cm.branch_id AND pp.product_code = cm.product_code"""

@@ -11,8 +11,10 @@ from restock.plans import modeling
 
 def brute_force(row, horizon=45):
     p, d, q = row["p"], row["d"], row["q"]
+    if p is None or d is None or q is None:
+        return None
     y, e = list(row["last_values"] or []), list(row["last_residuals"] or [])
-    if len(y) < p + d or len(e) < q:
+    if len(y) < p + d or len(e) < q or len(row["ar"] or []) < p or len(row["ma"] or []) < q:
         return None
     mu = row["mean"] if row["mean"] is not None else 0.0
     w = y[:]
