@@ -16,7 +16,7 @@ FORM_DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
 
 
 def _at(c: Column, pos: int, length: int) -> Column:
-    return F.substring(c, pos, length).cast("int")
+    return F.substring(c, pos, length).try_cast("int")
 
 
 def parse_sale_time(c: Column) -> Column:
