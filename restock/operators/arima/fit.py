@@ -189,7 +189,7 @@ def fit_arma(w: np.ndarray, p: int, q: int, constant: bool, max_iter: int = 25)
                         accepted = True
                         break
                 lam *= 10.0
-            if not accepted or gain <= 1e-7 * max(css, 1e-300):
+            if not accepted or gain <= 1e-6 * max(css, 1e-300):
                 break
     if not math.isfinite(css) or not _admissible(theta, p, q, off):
         return None
