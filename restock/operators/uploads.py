@@ -73,13 +73,21 @@ def products_in_upload(sales_uploads: DataFrame) -> DataFrame:
 
 
 def upload_profile(sales_uploads: DataFrame) -> DataFrame:
-    """Size, products, readable date span, date order and unusable rows of each upload."""
+    """Size, products, readable date span, date order and unusable rows of each upload.
+
+    Date order is checked on one row per (upload, date) -- its first and last file
+    position -- instead of on every row: the readable dates never decrease with the
+    file position exactly when each date's last row comes before the next date's
+    first row. A very large file therefore collapses to at most one row per day
+    before the (per-upload) window runs.
+    """
     d = parse_iso_date(F.col("sale_date"))
     typed = sales_uploads.select("upload_id", "row_seq", "product_code", "units_sold", d.alias("d"))
-    w = Window.partitionBy("upload_id").orderBy("row_seq")
-    readable = typed.where(F.col("d").isNotNull())
-    order_breaks = (readable.withColumn("prev", F.lag("d").over(w))
-                    .groupBy("upload_id").agg(F.count_if(F.col("d") < F.col("prev")).alias("breaks")))
+    spans = (typed.where(F.col("d").isNotNull()).groupBy("upload_id", "d")
+             .agg(F.min("row_seq").alias("first_seq"), F.max("row_seq").alias("last_seq")))
+    w = Window.partitionBy("upload_id").orderBy("d")
+    order_breaks = (spans.withColumn("prev_last", F.lag("last_seq").over(w))
+                    .groupBy("upload_id").agg(F.count_if(F.col("first_seq") < F.col("prev_last")).alias("breaks")))
     u = F.col("units_sold")
     stats = typed.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("product_code").alias("products"),
