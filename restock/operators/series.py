@@ -37,3 +37,18 @@ def sales_series(daily: DataFrame, key=SERIES_KEY, order=("sale_date",)) -> Data
                     F.element_at("_items", -1)["_d"].alias("last_date"),
                     F.col("_items")["_d"].alias("sale_dates"),
                     F.col("_items")["_u"].cast("array<double>").alias("units")))
+
+
+def calendar_series(series: DataFrame) -> DataFrame:
+    """Series re-expressed on the calendar: every day from first to last sale, 0 without sales.
+
+    Takes and returns the layout of ``sales_series`` (``units`` and ``sale_dates``
+    arrays), computed per row with array functions, so a model fitted on it forecasts
+    calendar days rather than selling days.
+    """
+    days = F.sequence("first_date", "last_date", F.expr("INTERVAL 1 DAY"))
+    by_day = F.map_from_arrays("sale_dates", "units")
+    return (series.withColumn("_by_day", by_day).withColumn("sale_dates", days)
+            .withColumn("units", F.transform("sale_dates", lambda d: F.coalesce(F.element_at("_by_day", d),
+                                                                               F.lit(0.0))))
+            .withColumn("n_obs", F.size("units").cast("int")).drop("_by_day"))

@@ -10,7 +10,7 @@ from restock.functions.metrics import array_sum
 from restock.operators import fitting
 from restock.operators.models import current_models, forecast_arrays
 from restock.operators.sales import EXPORT_BRANCHES, HISTORY_START, HOLDOUT_END, HOLDOUT_START, daily_sales
-from restock.operators.series import sales_series, training_filter
+from restock.operators.series import calendar_series, sales_series, training_filter
 from restock.plans.analytics import SALES_SERIES_SQL as _SERIES_SQL
 from restock.plans.history import _history_sql
 from restock.plans.modeling import FORECAST_STEPS_SQL
@@ -25,9 +25,14 @@ HORIZON = 45
 
 
 def training_series(spark: SparkSession, data_dir: str, start: str = HISTORY_START, end: str = "2023-12-31",
-                    branches=EXPORT_BRANCHES) -> DataFrame:
-    """Per (branch, product): selling-day quantities in date order (days without sales absent)."""
-    return sales_series(daily_sales(load_tables(spark, data_dir), start, end, branches))
+                    branches=EXPORT_BRANCHES, calendar: bool = False) -> DataFrame:
+    """Per (branch, product): selling-day quantities in date order (days without sales absent).
+
+    ``calendar=True`` fills the days between a series' first and last sale with 0, so
+    that steps are calendar days.
+    """
+    series = sales_series(daily_sales(load_tables(spark, data_dir), start, end, branches))
+    return calendar_series(series) if calendar else series
 
 
 def train(series: DataFrame, store: str, earlier: DataFrame | None = None, key=SERIES_KEY,
@@ -51,15 +56,16 @@ def train(series: DataFrame, store: str, earlier: DataFrame | None = None, key=S
     return run_id
 
 
-def train_models(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def train_models(spark: SparkSession, data_dir: str, store: str | None = None, calendar: bool = False) -> DataFrame:
     """Fit one automatically selected ARIMA per branch and product of the 2022-2023 history.
 
     Appends one new run to the model store (after every run already in the given
-    store table) and returns that run's rows.
+    store table) and returns that run's rows. ``calendar=True`` trains on
+    zero-filled calendar days instead of selling days.
     """
     store = store or scratch_path(spark, "model_store")
     earlier = load_tables(spark, data_dir).model_store
-    run_id = train(training_series(spark, data_dir), store, earlier)
+    run_id = train(training_series(spark, data_dir, calendar=calendar), store, earlier)
     return store_io.read_store(spark, store).where(F.col("run_id") == run_id).select(*MODEL_COLUMNS)
 
 

@@ -172,3 +172,13 @@ def test_failed_refit_keeps_older_model(spark):
     assert (reg.latest_run_id, reg.latest_status, reg.current_run_id, reg.stale) == (2, "fit_failed", 1, True)
     fc = M.arima_forecast(M.current_models(store)).agg(F.sum("forecast"), F.count("*")).first()
     assert tuple(fc) == (135.0, 45)
+
+
+def test_calendar_series_fills_days(spark):
+    from restock.operators.series import calendar_series
+    s = spark.createDataFrame([(1, "P", 2, date(2023, 1, 1), date(2023, 1, 4), [date(2023, 1, 1), date(2023, 1, 4)],
+                                [1.0, 2.0])],
+                              "branch_id bigint, product_code string, n_obs int, first_date date, last_date date, "
+                              "sale_dates array<date>, units array<double>")
+    r = calendar_series(s).first()
+    assert r.units == [1.0, 0.0, 0.0, 2.0] and r.n_obs == 4 and len(r.sale_dates) == 4
