@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.functions.dates import parse_sale_time, sale_time_verdict
-from restock.operators.sales import (EXPORT_BRANCHES, HISTORY_END, HISTORY_START, exclude_refused, refused_keys,
-                                     ticket_product_groups, to_quantity, typed_movements, valid_tickets)
+from restock.operators.sales import (EXPORT_BRANCHES, HISTORY_END, HISTORY_START, exclude_refused,
+                                     ticket_product_groups, to_quantity, typed_movements, units,
+                                     valid_tickets)
 from restock.schemas import DENIED_KEY, MOVE_KEY, SERIES_KEY, TICKET_KEY
 from restock.session import scratch_path
 from restock.sources.tables import load_tables
@@ -45,22 +46,30 @@ def orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines_without_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History lines dropped only because no typed movement matches them, per branch."""
+    """History lines dropped only because no typed movement matches them, per branch.
+
+    Lines are first reduced to (branch, till, product) counts; the refusal and
+    catalogue filters then run on those few rows rather than on every line, so a
+    best-selling product never concentrates a line-level join on one task.
+    """
     tables = load_tables(spark, data_dir)
     branches = EXPORT_BRANCHES
     tickets = valid_tickets(tables.tickets, HISTORY_START, HISTORY_END, branches)
     lines = (tables.ticket_lines.where(F.col("branch_id").between(1, 39))
-             .join(tickets, TICKET_KEY, "inner")
-             .join(tables.products.select("product_code"), "product_code", "left_semi")
-             .join(refused_keys(tables.denied_sales, branches), DENIED_KEY, "left_anti"))
+             .join(tickets, TICKET_KEY, "inner"))
     moves = (tables.movements.where(F.col("branch_id").between(1, 39)).groupBy(*MOVE_KEY)
              .agg(F.count_if(F.col("move_type").isNotNull()).alias("typed"),
                   F.count(F.lit(1)).alias("any_moves")))
     missing = (lines.join(moves, MOVE_KEY, "left")
-               .where(F.coalesce("typed", F.lit(0)) == 0))
-    return (missing.groupBy("branch_id")
-            .agg(F.count(F.lit(1)).alias("lines"), F.sum("qty").cast("double").alias("qty"),
-                 F.count_if(F.col("any_moves") > 0).alias("untyped_only")))
+               .where(F.coalesce("typed", F.lit(0)) == 0)
+               .groupBy("branch_id", "station_id", "product_code")
+               .agg(F.count(F.lit(1)).alias("lines"), F.sum(units("qty")).alias("qty"),
+                    F.count_if(F.col("any_moves") > 0).alias("untyped_only")))
+    kept = (exclude_refused(missing, tables.denied_sales, branches)
+            .join(tables.products.select("product_code"), "product_code", "left_semi"))
+    return (kept.groupBy("branch_id")
+            .agg(F.sum("lines").alias("lines"), to_quantity(F.sum("qty")).alias("qty"),
+                 F.sum("untyped_only").alias("untyped_only")))
 
 
 def denied_sales_impact(spark: SparkSession, data_dir: str) -> DataFrame:
