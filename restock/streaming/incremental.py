@@ -130,15 +130,18 @@ def windowed_sales_with_watermark(spark: SparkSession, tickets: DataFrame, table
          .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("qty").alias("qty"))
          .write.mode("overwrite").parquet(static_path))
     per_ticket = spark.read.parquet(static_path)
+    # Watermarks need TIMESTAMP; the wall-clock sale time is mapped to the instant with the
+    # same UTC reading, so hours line up with the wall clock whatever the session time zone.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     dated = (_dated(tickets, "0001-01-01", "9999-12-31", None)
-             .withColumn("sale_ts", F.col("sale_time").cast("timestamp"))
+             .withColumn("sale_ts", F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, F.col("sale_time"))))
              .withWatermark("sale_ts", allowance))
     agg = (dated.join(per_ticket, TICKET_KEY, "left_outer")
            .groupBy("branch_id", F.window("sale_ts", "1 hour").alias("w"))
            .agg(F.count(F.lit(1)).alias("tickets"), F.sum(F.coalesce("n_lines", F.lit(0))).alias("lines"),
                 F.sum("qty").alias("units"))
-           .select("branch_id", F.col("w.start").cast("timestamp_ntz").alias("hour"),
-                   F.col("w.end").cast("timestamp_ntz").alias("hour_end"), "tickets", "lines",
+           .select("branch_id", F.timestamp_add("SECOND", F.unix_seconds("w.start"), epoch).alias("hour"),
+                   F.timestamp_add("SECOND", F.unix_seconds("w.end"), epoch).alias("hour_end"), "tickets", "lines",
                    F.col("units").cast("double").alias("units")))
     out = f"{work_dir}/hours"
     sinks.run(agg.writeStream.outputMode("append").format("parquet").option("path", out),
