@@ -54,13 +54,6 @@ SOURCE_SCHEMAS = {
     "model_store": MODEL_STORE,
 }
 
-SCHEMA_NAMES = SOURCE_SCHEMAS
-
-# Daily sales as the jobs carry them, in the column order of the export contract.
-DAILY_SALES = _struct(("branch_id", _L, True), ("product_code", _S, True), ("product_name", _S, True),
-                      ("units_sold", _D, True), ("sale_date", T.DateType(), True),
-                      ("units_moved", _D, True))
-
 # Column names of the per-branch CSV export, in file order, and the columns they carry.
 EXPORT_COLUMNS = [
     ("CodigoArticulo", "product_code"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from restock.functions.dates import in_date_range, parse_sale_time
 from restock.operators.sales import (EXPORT_BRANCHES, HISTORY_END, HISTORY_START, branch_filter, refused_keys,
                                      to_quantity, typed_movements, units)
-from restock.schemas import DENIED_KEY, MOVE_KEY, SCHEMA_NAMES, TICKET_KEY, TICKETS
+from restock.schemas import DENIED_KEY, MOVE_KEY, SOURCE_SCHEMAS, TICKET_KEY, TICKETS
 from restock.streaming import sinks
 
 DAILY_KEY = ["branch_id", "product_code", "sale_date"]
@@ -31,7 +31,7 @@ def ticket_stream(spark: SparkSession, path: str, files_per_batch: int | None =
 
 
 def file_stream(spark: SparkSession, path: str, schema_name: str, files_per_batch: int | None = 1) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMA_NAMES[schema_name])
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[schema_name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
