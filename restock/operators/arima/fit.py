@@ -173,12 +173,17 @@ def fit_arma(w: np.ndarray, p: int, q: int, constant: bool, max_iter: int = 25)
             grad = jac @ e
             diag = np.diag(np.diag(jtj) + 1e-12)
             accepted = False
-            for attempt in range(8):
+            for attempt in range(6):
                 try:
-                    cand = theta - np.linalg.solve(jtj + lam * diag, grad)
+                    step = -np.linalg.solve(jtj + lam * diag, grad)
                 except np.linalg.LinAlgError:
                     lam *= 10.0
                     continue
+                # Reduction the linearised model promises; too small means converged.
+                promised = -(2.0 * float(step @ grad) + float(step @ jtj @ step))
+                if promised <= 1e-8 * max(css, 1e-300):
+                    break
+                cand = theta + step
                 if _admissible(cand, p, q, off):
                     e2, dev2, pi2 = _residuals(w, cand, p, q, constant)
                     css2 = float(e2 @ e2)

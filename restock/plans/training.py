@@ -69,6 +69,14 @@ def train_models(spark: SparkSession, data_dir: str, store: str | None = None, c
     return store_io.read_store(spark, store).where(F.col("run_id") == run_id).select(*MODEL_COLUMNS)
 
 
+def calendar_train_models(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Models fitted on zero-filled calendar days, so a forecast step is a calendar day.
+
+    Same history, search and store as ``train_models``; only the series differ.
+    """
+    return train_models(spark, data_dir, store, calendar=True)
+
+
 def upload_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plan request and uploaded product: training values in date order, ties by row.
 

@@ -137,3 +137,14 @@ def test_state_refresh_and_likelihood(spark, sf001):
 
 def test_forecast_evaluation_matches_sql(spark, sf001):
     assert_matches_sql(training.forecast_evaluation(spark, sf001), sf001, training.FORECAST_EVALUATION_SQL)
+
+
+def test_calendar_training_spans_every_day(spark, sf0001):
+    rows, _ = duck(sf0001, analytics.SALES_SERIES_SQL)
+    spans = {(r[0], r[1]): ((r[4] - r[3]).days + 1, r[4]) for r in rows}
+    got = training.calendar_train_models(spark, sf0001).collect()
+    assert len(got) == len(spans)
+    for r in got:
+        n, last = spans[(r.branch_id, r.product_code)]
+        assert r.n_obs == n and r.last_date == last
+        assert (r.status == "too_short") == (n < 2)
