@@ -121,18 +121,23 @@ def _report(tables) -> DataFrame:
                      tables.stock_levels)
 
 
-def replenishment_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def replenishment_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stock, 45-step demand and reorder quantity per request and uploaded product.
 
-    Written as one table ordered by upload_id (range-partitioned, so readers prune
-    by file statistics); invalid requests are left to the validation quarantine.
+    Writes ``out_dir/report``, one table ordered by upload_id (range-partitioned, so
+    readers prune by file statistics), and ``out_dir/quarantine`` with the requests
+    whose start date cannot be read, raw text included; those requests are skipped
+    rather than failing the run.
     """
     tables = load_tables(spark, data_dir)
-    report = _report(tables)
-    out_path = out_path or scratch_path(spark, "replenishment_report")
+    out_dir = out_dir or scratch_path(spark, "replenishment")
+    checked = U.validate_requests(tables.plan_requests)
+    checked.where(F.col("verdict") == "invalid").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    report = replenish(checked.where(F.col("verdict") != "invalid"), tables.sales_uploads,
+                       current_models(tables.model_store), tables.stock_levels)
     (report.repartitionByRange("upload_id").sortWithinPartitions("upload_id", "product_code")
-     .write.mode("overwrite").parquet(out_path))
-    return spark.read.parquet(out_path).select(*REPORT_COLUMNS)
+     .write.mode("overwrite").parquet(f"{out_dir}/report"))
+    return spark.read.parquet(f"{out_dir}/report").select(*REPORT_COLUMNS)
 
 
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
