@@ -76,23 +76,46 @@ def to_quantity(c: Column) -> Column:
     return c.cast("double") / F.lit(float(QTY_SCALE))
 
 
+FOLIO_KEY = ["branch_id", "station_id", "folio"]
+
+
+def copartition_count(spark) -> int | None:
+    """Partition count for co-partitioning tickets, lines and movements by folio, or None.
+
+    The ticket key and the movement key share (branch_id, station_id, folio). When the
+    session lets a join reuse a partitioning on a subset of its keys
+    (``spark.sql.requireAllClusterKeysForCoPartition=false``), hashing all three inputs
+    on that subset once lets both joins and the per-ticket sum run without further
+    shuffles; otherwise the optimizer's own plan is kept.
+    """
+    if spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition", "true").lower() != "false":
+        return None
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def by_folio(df: DataFrame, n: int | None) -> DataFrame:
+    """Hash-partition ``df`` by folio when co-partitioning is on (see ``copartition_count``)."""
+    return df if n is None else df.repartition(n, *FOLIO_KEY)
+
+
 def typed_movements(movements: DataFrame, branches=None) -> DataFrame:
     """One row per movement key: k typed movements (repeats counted) and their quantity m.
 
     ``m`` is in 1/10000 units (see ``units``).
     """
-    return (movements
-            .where(branch_filter(F.col("branch_id"), branches) & F.col("move_type").isNotNull())
-            .groupBy(*MOVE_KEY)
+    n = copartition_count(movements.sparkSession)
+    typed = movements.where(branch_filter(F.col("branch_id"), branches) & F.col("move_type").isNotNull())
+    return (by_folio(typed, n).groupBy(*MOVE_KEY)
             .agg(F.count(F.lit(1)).alias("k"), F.sum(units("move_qty")).alias("m")))
 
 
 def ticket_product_groups(tables, start: str, end: str, branches=None) -> DataFrame:
     """Per dated ticket and product: q = summed quantity in 1/10000 units, and its line count."""
-    tickets = valid_tickets(tables.tickets, start, end, branches)
-    lines = (tables.ticket_lines
-             .where(branch_filter(F.col("branch_id"), branches))
-             .select(*TICKET_KEY, "product_code", "qty"))
+    n = copartition_count(tables.spark)
+    tickets = by_folio(valid_tickets(tables.tickets, start, end, branches), n)
+    lines = by_folio(tables.ticket_lines
+                      .where(branch_filter(F.col("branch_id"), branches))
+                      .select(*TICKET_KEY, "product_code", "qty"), n)
     return (lines.join(tickets, TICKET_KEY, "inner")
             .groupBy(*TICKET_KEY, "product_code", "sale_date")
             .agg(F.sum(units("qty")).alias("q"), F.count(F.lit(1)).alias("lines")))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.functions.dates import parse_sale_time, sale_time_verdict
-from restock.operators.sales import (EXPORT_BRANCHES, HISTORY_END, HISTORY_START, exclude_refused,
+from restock.operators.sales import (EXPORT_BRANCHES, HISTORY_END, HISTORY_START, by_folio, copartition_count,
+                                     exclude_refused,
                                      ticket_product_groups, to_quantity, typed_movements, units,
                                      valid_tickets)
 from restock.schemas import DENIED_KEY, MOVE_KEY, SERIES_KEY, TICKET_KEY
@@ -54,10 +55,11 @@ def lines_without_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = load_tables(spark, data_dir)
     branches = EXPORT_BRANCHES
-    tickets = valid_tickets(tables.tickets, HISTORY_START, HISTORY_END, branches)
-    lines = (tables.ticket_lines.where(F.col("branch_id").between(1, 39))
+    n = copartition_count(spark)
+    tickets = by_folio(valid_tickets(tables.tickets, HISTORY_START, HISTORY_END, branches), n)
+    lines = (by_folio(tables.ticket_lines.where(F.col("branch_id").between(1, 39)), n)
              .join(tickets, TICKET_KEY, "inner"))
-    moves = (tables.movements.where(F.col("branch_id").between(1, 39)).groupBy(*MOVE_KEY)
+    moves = (by_folio(tables.movements.where(F.col("branch_id").between(1, 39)), n).groupBy(*MOVE_KEY)
              .agg(F.count_if(F.col("move_type").isNotNull()).alias("typed"),
                   F.count(F.lit(1)).alias("any_moves")))
     missing = (lines.join(moves, MOVE_KEY, "left")

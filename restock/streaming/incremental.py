@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.functions.dates import in_date_range, parse_sale_time
-from restock.operators.sales import (EXPORT_BRANCHES, HISTORY_END, HISTORY_START, branch_filter, refused_keys,
-                                     to_quantity, typed_movements, units)
+from restock.operators.sales import (EXPORT_BRANCHES, HISTORY_END, HISTORY_START, by_folio, branch_filter,
+                                     copartition_count, refused_keys, to_quantity, typed_movements, units)
 from restock.schemas import DENIED_KEY, MOVE_KEY, SOURCE_SCHEMAS, TICKET_KEY, TICKETS
 from restock.streaming import sinks
 
@@ -43,7 +43,8 @@ def sold_groups(tables, branches=EXPORT_BRANCHES) -> DataFrame:
     Groups without a typed movement, refused (product, branch, till) and
     uncatalogued codes are already removed, so a ticket only needs its sale date.
     """
-    lines = (tables.ticket_lines.where(branch_filter(F.col("branch_id"), branches))
+    n = copartition_count(tables.spark)
+    lines = (by_folio(tables.ticket_lines.where(branch_filter(F.col("branch_id"), branches)), n)
              .groupBy(*TICKET_KEY, "product_code").agg(F.sum(units("qty")).alias("q")))
     return (lines.join(typed_movements(tables.movements, branches), MOVE_KEY, "inner")
             .join(refused_keys(tables.denied_sales, branches), DENIED_KEY, "left_anti")

@@ -33,3 +33,14 @@ def test_single_branch_filter_reaches_every_scan(spark, sf001):
 def test_report_has_no_cartesian_product(spark, sf001):
     plan = _plan(planning._report(planning.load_tables(spark, sf001)))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_folio_copartitioning_needs_one_shuffle_per_input(spark, sf001):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        from restock.operators.sales import matched_groups
+        plan = _plan(matched_groups(history.load_tables(spark, sf001), "2022-01-01", "2023-12-31", range(1, 40)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert plan.count("Exchange hashpartitioning") == 3

@@ -11,15 +11,19 @@ from restock.plans import history
 from tests.compare import normalize
 
 
-def test_history_does_not_depend_on_partition_count(spark, sf0001):
-    a = normalize(tuple(r) for r in history.history(spark, sf0001).collect())
+def test_history_does_not_depend_on_partitioning(spark, sf001):
+    a = normalize(tuple(r) for r in history.history(spark, sf001).collect())
     old = spark.conf.get("spark.sql.shuffle.partitions")
+    old_copart = spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
-        b = normalize(tuple(r) for r in history.history(spark, sf0001).collect())
+        b = normalize(tuple(r) for r in history.history(spark, sf001).collect())
+        spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "true")
+        c = normalize(tuple(r) for r in history.history(spark, sf001).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
-    assert a == b
+        spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", old_copart)
+    assert a == b == c
 
 
 finite = st.floats(min_value=-1e6, max_value=1e6, allow_nan=False)
