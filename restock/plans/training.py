@@ -47,6 +47,8 @@ def train(series: DataFrame, store: str, earlier: DataFrame | None = None, key=S
     spark = series.sparkSession
     run_id, stored = store_io.open_run(spark, store, earlier)
     todo = series if stored is None else series.join(stored.select(*key), list(key), "left_anti")
+    if chunks > 1:
+        todo = todo.checkpoint()  # computed once, then split into chunks
     bucket = F.pmod(F.xxhash64(*key), F.lit(chunks))
     for i in range(chunks):
         part = todo if chunks == 1 else todo.where(bucket == i)

@@ -83,3 +83,15 @@ def test_branch_export_written_by_history_job(spark, sf001):
     df = history.branch_sales_history(spark, sf001, export_dir=path)
     back = read_sales_csv(spark, f"{path}/branch_id=22")
     assert back.count() == df.count()
+
+
+def test_training_in_chunks_stores_each_series_once(spark):
+    store = scratch_path(spark, "store-chunks")
+    series = spark.createDataFrame(
+        [(1, str(i), [float(i), float(i + 1), float(i % 3)], ["2023-01-01", "2023-01-02", "2023-01-03"])
+         for i in range(12)],
+        "branch_id bigint, product_code string, units array<double>, sale_dates array<string>",
+    ).withColumn("sale_dates", F.transform("sale_dates", lambda d: F.to_date(d)))
+    run_id = training.train(series, store, None, chunks=4)
+    rows = model_store.read_store(spark, store).where(F.col("run_id") == run_id).collect()
+    assert sorted(r.product_code for r in rows) == sorted(str(i) for i in range(12))
