@@ -60,25 +60,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor (once per session).
 
-    Jobs that run Python inside tasks (``mapInPandas``) call this; the package is
-    zipped into the shared checkpoint folder and registered with ``addPyFile``.
+    Jobs that run Python inside tasks (``mapInPandas``) call this. The package is zipped
+    in memory, written to the shared checkpoint folder through the cluster's file system
+    (local, HDFS, object store alike) and registered with ``addPyFile``.
     """
+    import io
     import os
     import zipfile
 
     if spark.conf.get("restock.package.shipped", "false") == "true":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "package") + ".zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        raise RuntimeError("ship_package needs a local or mounted checkpoint folder")
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(local)
+    target = scratch_path(spark, "package") + ".zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(target)
     spark.conf.set("restock.package.shipped", "true")
