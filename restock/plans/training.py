@@ -234,3 +234,38 @@ mods AS (SELECT DISTINCT branch_id, product_code, run_id FROM fs)
 SELECT mods.branch_id, mods.product_code, mods.run_id, CAST(COALESCE(agg.n, 0) AS INTEGER) AS n_pairs,
        100.0 * agg.s / agg.n AS mape
 FROM mods LEFT JOIN agg ON mods.branch_id = agg.branch_id AND mods.product_code = agg.product_code"""
+
+
+def _kpss_sql(x: str) -> str:
+    """DuckDB expression: the KPSS level statistic of the list ``x`` (same formula as the job)."""
+    n = f"len({x})"
+    e = f"list_transform({x}, lambda v: v - list_avg({x}))"
+    lags = f"floor(3 * sqrt({n}) / 13)"
+    cum = f"list_transform(range(1, {n} + 1), lambda i: list_sum({e}[1:i]))"
+    auto = (f"COALESCE(list_sum(list_transform(range(1, CAST({lags} AS BIGINT) + 1), lambda s: "
+            f"(1 - s / ({lags} + 1)) * list_sum(list_transform(range(s + 1, {n} + 1), "
+            f"lambda t: {e}[t] * {e}[t - s])))), 0)")
+    s2 = f"((list_sum(list_transform({e}, lambda v: v * v)) + 2 * {auto}) / {n})"
+    return f"(list_sum(list_transform({cum}, lambda v: v * v)) / ({n} * {n} * {s2}))"
+
+
+def _diff_sql(x: str) -> str:
+    return f"list_transform(range(2, len({x}) + 1), lambda i: {x}[i] - {x}[i - 1])"
+
+
+def _settled_sql(x: str) -> str:
+    """DuckDB predicate: constant or under 4 values (no further test)."""
+    return f"(len({x}) < 4 OR list_min({x}) = list_max({x}))"
+
+
+DIFFERENCING_ORDER_SQL = f"""
+WITH s AS ({_SERIES_SQL}),
+x AS (SELECT branch_id, product_code, n_obs, units AS x0, {_diff_sql('units')} AS x1 FROM s WHERE n_obs >= 2),
+y AS (SELECT *, {_diff_sql('x1')} AS x2 FROM x)
+SELECT branch_id, product_code, n_obs,
+       CAST(CASE WHEN {_settled_sql('x0')} THEN 0
+                 WHEN {_kpss_sql('x0')} <= 0.463 THEN 0
+                 WHEN {_settled_sql('x1')} THEN 1
+                 WHEN {_kpss_sql('x1')} <= 0.463 THEN 1
+                 ELSE 2 END AS INTEGER) AS d
+FROM y"""

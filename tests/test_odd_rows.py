@@ -20,6 +20,7 @@ OTHER = [
     (training.forecast_evaluation, training.FORECAST_EVALUATION_SQL),
     (training.baseline_forecasts, training.BASELINE_FORECASTS_SQL),
     (training.models_needing_refit, training.MODELS_NEEDING_REFIT_SQL),
+    (training.differencing_order, training.DIFFERENCING_ORDER_SQL),
 ]
 ALL = ANALYTICS + AUDITS + PLANNING + REPORT_CASES + OTHER
 

@@ -148,3 +148,7 @@ def test_calendar_training_spans_every_day(spark, sf0001):
         n, last = spans[(r.branch_id, r.product_code)]
         assert r.n_obs == n and r.last_date == last
         assert (r.status == "too_short") == (n < 2)
+
+
+def test_differencing_order_matches_sql(spark, sf001):
+    assert_matches_sql(training.differencing_order(spark, sf001), sf001, training.DIFFERENCING_ORDER_SQL)
