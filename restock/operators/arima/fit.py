@@ -87,34 +87,32 @@ def _residuals(w: np.ndarray, theta: np.ndarray, p: int, q: int, constant: bool)
     return np.convolve(u, pi)[:n], dev, pi
 
 
-def _lag(x: np.ndarray, k: int) -> np.ndarray:
-    out = np.zeros_like(x)
-    out[k:] = x[: len(x) - k]
-    return out
-
-
 def _jacobian(w, theta, p, q, constant, e, dev, pi) -> np.ndarray:
     """Rows d e / d theta_k, each an MA-inverse-filtered input series."""
     n = len(w)
-    _, ar, _ = _split(theta, p, q, constant)
-    rows = []
+    off = 1 if constant else 0
+    jac = np.zeros((off + p + q, n))
     if constant:
-        du = -np.ones(n)
+        du = jac[0]
+        du -= 1.0
         for i in range(p):
-            du[i + 1:] += ar[i]
-        rows.append(du)
-    rows += [-_lag(dev, i + 1) for i in range(p)]
-    rows += [-_lag(e, j + 1) for j in range(q)]
-    jac = np.array(rows)
+            du[i + 1:] += theta[off + i]
+    for i in range(p):
+        jac[off + i, i + 1:] = -dev[: n - i - 1]
+    for j in range(q):
+        jac[off + p + j, j + 1:] = -e[: n - j - 1]
     if pi is not None:
-        jac = np.array([np.convolve(r, pi)[:n] for r in jac])
+        for r in range(len(jac)):
+            jac[r] = np.convolve(jac[r], pi)[:n]
     return jac
 
 
 def _admissible(theta: np.ndarray, p: int, q: int, off: int) -> bool:
-    return (all(math.isfinite(v) for v in theta.tolist())
-            and ar_is_stationary(theta[off:off + p], ROOT_MARGIN)
-            and ma_is_invertible(theta[off + p:off + p + q], ROOT_MARGIN))
+    vals = theta.tolist()
+    if not all(math.isfinite(v) for v in vals):
+        return False
+    return (ar_is_stationary(vals[off:off + p], ROOT_MARGIN)
+            and ma_is_invertible(vals[off + p:off + p + q], ROOT_MARGIN))
 
 
 def _hannan_rissanen(w: np.ndarray, p: int, q: int, constant: bool) -> np.ndarray:
