@@ -269,3 +269,34 @@ SELECT branch_id, product_code, n_obs,
                  WHEN {_kpss_sql('x1')} <= 0.463 THEN 1
                  ELSE 2 END AS INTEGER) AS d
 FROM y"""
+
+MODEL_STATE_REFRESH_SQL = f"""
+WITH RECURSIVE s AS ({_SERIES_SQL}),
+cm AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY branch_id, product_code ORDER BY run_id DESC) AS rn
+                      FROM model_store WHERE status = 'ok') WHERE rn = 1),
+j AS (
+  SELECT cm.branch_id, cm.product_code, cm.run_id, cm.p, cm.d, cm.q, COALESCE(cm.mean, 0.0) AS mu,
+         COALESCE(cm.ar, []) AS ar, COALESCE(cm.ma, []) AS ma, s.units AS x,
+         CASE WHEN cm.d = 0 THEN s.units WHEN cm.d = 1 THEN {_diff_sql('s.units')}
+              ELSE {_diff_sql(_diff_sql('s.units'))} END AS w
+  FROM cm JOIN s ON cm.branch_id = s.branch_id AND cm.product_code = s.product_code
+  WHERE cm.p IS NOT NULL AND cm.d IS NOT NULL AND cm.q IS NOT NULL AND s.n_obs > cm.p + cm.d
+),
+rec(branch_id, product_code, t, e, css) AS (
+  SELECT branch_id, product_code, 0, CAST([] AS DOUBLE[]), CAST(0.0 AS DOUBLE) FROM j
+  UNION ALL
+  SELECT r.branch_id, r.product_code, r.t + 1, list_append(r.e, v.et),
+         r.css + CASE WHEN r.t + 1 > j.p THEN v.et * v.et ELSE 0.0 END
+  FROM rec r JOIN j ON r.branch_id = j.branch_id AND r.product_code = j.product_code,
+  LATERAL (SELECT list_reduce(
+      [j.w[r.t + 1] - j.mu]
+      || list_transform(range(1, least(j.p, r.t) + 1), lambda i: -(j.ar[i] * (j.w[r.t + 1 - i] - j.mu)))
+      || list_transform(range(1, least(j.q, r.t) + 1), lambda k: -(j.ma[k] * r.e[len(r.e) - k + 1])),
+      lambda a, b: a + b) AS et) v
+  WHERE r.t < len(j.w)
+)
+SELECT j.branch_id, j.product_code, j.run_id, CAST(len(j.x) AS INTEGER) AS n_obs,
+       j.x[len(j.x) - (j.p + j.d) + 1:] AS last_values,
+       CASE WHEN j.q = 0 THEN CAST([] AS DOUBLE[]) ELSE rec.e[greatest(len(rec.e) - j.q + 1, 1):] END AS last_residuals,
+       rec.css
+FROM j JOIN rec ON j.branch_id = rec.branch_id AND j.product_code = rec.product_code AND rec.t = len(j.w)"""

@@ -152,3 +152,7 @@ def test_calendar_training_spans_every_day(spark, sf0001):
 
 def test_differencing_order_matches_sql(spark, sf001):
     assert_matches_sql(training.differencing_order(spark, sf001), sf001, training.DIFFERENCING_ORDER_SQL)
+
+
+def test_model_state_refresh_matches_sql(spark, sf001):
+    assert_matches_sql(training.model_state_refresh(spark, sf001), sf001, training.MODEL_STATE_REFRESH_SQL)
