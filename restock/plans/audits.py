@@ -55,7 +55,7 @@ def lines_without_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = load_tables(spark, data_dir)
     branches = EXPORT_BRANCHES
-    n = copartition_count(spark)
+    n = copartition_count(tables)
     tickets = by_folio(valid_tickets(tables.tickets, HISTORY_START, HISTORY_END, branches), n)
     lines = (by_folio(tables.ticket_lines.where(F.col("branch_id").between(1, 39)), n)
              .join(tickets, TICKET_KEY, "inner"))
@@ -98,7 +98,7 @@ def movement_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = load_tables(spark, data_dir)
     branches = EXPORT_BRANCHES
     groups = ticket_product_groups(tables, HISTORY_START, HISTORY_END, branches)
-    with_k = (groups.join(typed_movements(tables.movements, branches), MOVE_KEY, "left")
+    with_k = (groups.join(typed_movements(tables.movements, branches, copartition_count(tables)), MOVE_KEY, "left")
               .withColumn("k", F.coalesce("k", F.lit(0)).cast("int")))
     per_key = (with_k.groupBy("branch_id", "station_id", "product_code", "k")
                .agg(F.count(F.lit(1)).alias("groups"), F.sum("q").alias("q_total"),
@@ -127,7 +127,8 @@ def uncatalogued_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = load_tables(spark, data_dir)
     branches = EXPORT_BRANCHES
     groups = (ticket_product_groups(tables, HISTORY_START, HISTORY_END, branches)
-              .join(typed_movements(tables.movements, branches).select(*MOVE_KEY), MOVE_KEY, "left_semi"))
+              .join(typed_movements(tables.movements, branches, copartition_count(tables)).select(*MOVE_KEY),
+                    MOVE_KEY, "left_semi"))
     per_key = (groups.groupBy("branch_id", "station_id", "product_code")
                .agg(F.sum("lines").alias("lines"), F.sum("q").alias("qty"),
                     F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date")))
