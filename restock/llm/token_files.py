@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -22,10 +22,17 @@ SEQUENCE_LENGTH = 1_024
 SEQUENCES_PER_BATCH = 1_024
 REMEMBERED_WORDS = 300_000
 
-#: How byte-level BPE splits a text before merging.
-SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Characters on whose classes every Unicode version agrees; other texts go to the tokenizer whole.
-PLAIN = regex.compile(r"[\n\t\r\x20-\x7E\xA1-\xAC\xAE-ɏ‐-‧€]*+")
+#: How byte-level BPE splits a text before merging, for texts of PLAIN characters.
+SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
+#: Letters, digits, punctuation and spaces that this split classes as the tokenizer does; texts
+#: with others, such as fractions or rare spaces, go to the tokenizer whole.
+PLAIN = re.compile("[\n\t\r\x20-\x7E\xA1-\xAC\xAE-\xB1\xB4-\xB8\xBA\xBB\xBF-\u024F\u2010-\u2027\u20AC]*+")
+
+
+def byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in the vocabulary: printable ones for themselves, others from 256 on."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {b: b for b in shown} | {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown)}
 
 
 class Encoder:
@@ -36,17 +43,17 @@ class Encoder:
             self.tokenizer = Tokenizer.from_str(file.read())
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words: dict[str, bytes] = {}
+        self.model, self.letters, self.words = self.tokenizer.model, byte_letters(), {}
 
     def ids(self, text: str) -> np.ndarray:
         if not PLAIN.fullmatch(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
         if len(self.words) > REMEMBERED_WORDS:
             self.words = {}
-        parts, words = SPLIT.findall(text), self.words
-        new = [w for w in set(parts) if w not in words]
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            words[word] = np.array(code.ids, self.dtype).tobytes()
+        parts, words, width = SPLIT.findall(text), self.words, self.dtype.itemsize
+        for word in {p for p in parts if p not in words}:
+            tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+            words[word] = b"".join([t.id.to_bytes(width, "little") for t in tokens])
         return np.frombuffer(b"".join(map(words.__getitem__, parts)), self.dtype)
 
 

@@ -28,6 +28,13 @@ def test_splitting_first_changes_no_id(path):
         assert ours.ids(text).tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_every_common_character_splits_alike(path):
+    whole, ours = Tokenizer.from_file(path), Encoder(path)
+    for c in map(chr, [*range(0x250), *range(0x2000, 0x2070), 0x20AC, 0x3000]):
+        text = f"a{c}b 1{c}2 .{c}, {c} {c}{c}x _{c}'s"
+        assert ours.ids(text).tolist() == whole.encode(text, add_special_tokens=False).ids, hex(ord(c))
+
+
 def test_round_trip(spark, sf0001, path):
     tokenizer, start = Tokenizer.from_file(path), 0
     got = sorted(map(tuple, tokenized_documents(spark, sf0001, path).collect()))
