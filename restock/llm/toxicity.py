@@ -22,7 +22,6 @@ THRESHOLD = 0.7
 MISSPELLED_FROM = 5
 #: Words on either side of a term that its context reaches to.
 WINDOW = 6
-REMEMBERED_WORDS = 500_000
 
 _WORD = re.compile(r"\w+")
 _QUOTE = re.compile("[\"“”„«»]")
@@ -30,58 +29,66 @@ _QUOTE = re.compile("[\"“”„«»]")
 REPORTING = frozenset("said says called calls wrote quote quoted word term dijo dit sagte".split())
 
 
-class LevenshteinAutomaton:
-    """Accepts what is at most ``errors`` insertions, deletions or substitutions from ``word``.
+class LexiconAutomaton:
+    """The Levenshtein automaton of all terms at once: their trie, walked with a number of errors.
 
-    A state holds, for each number of errors, the positions in the word that can be reached.
+    A state is the set of (trie node, errors spent) that some term allows after the letters read.
+    States and moves are made when a word first needs them, so most words end after a few
+    look-ups. Node 0 is the root.
     """
 
-    def __init__(self, word: str, errors: int = 1):
-        self.word, self.errors = word, errors
-
-    def start(self) -> frozenset[tuple[int, int]]:
-        return self._with_deletions({(0, 0)})
-
-    def step(self, state, letter: str) -> frozenset[tuple[int, int]]:
-        after = set()
-        for at, spent in state:
-            if at < len(self.word) and self.word[at] == letter:
-                after.add((at + 1, spent))
+    def __init__(self, terms, errors: int = 1):
+        self.errors, self.children, self.ends = errors, [{}], {}
+        for term in sorted(terms):
+            node = 0
+            for letter in term:
+                if letter not in self.children[node]:
+                    self.children[node][letter] = len(self.children)
+                    self.children.append({})
+                node = self.children[node][letter]
+            self.ends[node] = term
+        self.numbers: dict[frozenset, int] = {}
+        self.states: list[frozenset] = []
+        self.moves: list[dict[str, int]] = []
+        self.accepted: list[str | None] = []
+        self.dead, self.start = self._state(set()), self._state({(0, 0)})
+
+    def _state(self, places: set) -> int:
+        """Number the state of these places and of those that leaving out letters of a term leads to."""
+        reached, waiting = set(places), list(places)
+        while waiting:
+            node, spent = waiting.pop()
             if spent < self.errors:
-                after |= {(at, spent + 1), (at + 1, spent + 1)}
-        return self._with_deletions(after)
-
-    def _with_deletions(self, state: set) -> frozenset[tuple[int, int]]:
-        ahead = {(at + skip, spent + skip) for at, spent in state for skip in range(self.errors - spent + 1)}
-        return frozenset((at, spent) for at, spent in ahead if at <= len(self.word))
-
-    def accepts(self, state) -> bool:
-        return any(at == len(self.word) for at, _ in state)
-
-
-def trie_of(terms) -> dict:
-    """Nested dictionaries by letter; the empty key ends a term."""
-    root: dict = {}
-    for term in terms:
-        node = root
-        for letter in term:
-            node = node.setdefault(letter, {})
-        node[""] = term
-    return root
-
-
-def nearby_term(word: str, trie: dict, errors: int = 1) -> str | None:
-    """The first term, by code points, that the word's automaton and the trie both accept."""
-    automaton, found = LevenshteinAutomaton(word, errors), []
-    waiting = [(automaton.start(), trie)]
-    while waiting:
-        state, node = waiting.pop()
-        if "" in node and automaton.accepts(state):
-            found.append(node[""])
-        # Without errors left only the letters that the word has next can go on.
-        letters = node.keys() if any(s < errors for _, s in state) else {word[a] for a, _ in state if a < len(word)} & node.keys()
-        waiting += [(after, node[c]) for c in letters if c and (after := automaton.step(state, c))]
-    return min(found, default=None)
+                more = {(child, spent + 1) for child in self.children[node].values()} - reached
+                reached |= more
+                waiting += more
+        key = frozenset(reached)
+        if key not in self.numbers:
+            self.numbers[key] = len(self.states)
+            self.states.append(key)
+            self.moves.append({})
+            self.accepted.append(min((self.ends[n] for n, _ in key if n in self.ends), default=None))
+        return self.numbers[key]
+
+    def _move(self, state: int, letter: str) -> int:
+        after = set()
+        for node, spent in self.states[state]:
+            if letter in self.children[node]:
+                after.add((self.children[node][letter], spent))
+            if spent < self.errors:  # the letter is one too many, or stands for another
+                after |= {(node, spent + 1), *((child, spent + 1) for child in self.children[node].values())}
+        self.moves[state][letter] = number = self._state(after)
+        return number
+
+    def nearby_term(self, word: str) -> str | None:
+        """The first term, by code points, within the allowed errors of the word."""
+        state, moves = self.start, self.moves
+        for letter in word:
+            after = moves[state].get(letter)
+            state = self._move(state, letter) if after is None else after
+            if state == self.dead:
+                return None
+        return self.accepted[state]
 
 
 @dataclass
@@ -92,17 +99,13 @@ class ToxicityModel:
     weights: np.ndarray = field(default_factory=lambda: np.array([-5.0, 0, 0, 0]))
 
     def matcher(self):
-        """A function of a word: 1 for a term, 0.5 for a misspelled one, else 0. It remembers its answers."""
-        trie, seen = trie_of(t for t in self.terms if len(t) >= MISSPELLED_FROM), {}
+        """A function of a word: 1 for a term, 0.5 for a misspelled one, else 0."""
+        near = LexiconAutomaton(t for t in self.terms if len(t) >= MISSPELLED_FROM).nearby_term
 
         def match(word: str) -> float:
-            if (known := seen.get(word)) is not None:
-                return known
-            if len(seen) > REMEMBERED_WORDS:
-                seen.clear()
-            near = len(word) >= MISSPELLED_FROM and word not in self.clean and trie and nearby_term(word, trie)
-            seen[word] = answer = 1.0 if word in self.terms else 0.5 if near else 0.0
-            return answer
+            if near(word) is None:
+                return 1.0 if word in self.terms else 0.0
+            return 1.0 if word in self.terms else 0.5 if len(word) >= MISSPELLED_FROM and word not in self.clean else 0.0
         return match
 
 

@@ -3,7 +3,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
-from restock.llm.toxicity import ToxicityModel, document_toxicity, evidence, fit_toxicity, nearby_term, toxicity_of, trie_of
+from restock.llm.toxicity import LexiconAutomaton, ToxicityModel, document_toxicity, evidence, fit_toxicity, toxicity_of
 
 from .rows import none, odd
 
@@ -19,12 +19,12 @@ def distance(a, b):
 
 def test_automaton_finds_what_edit_distance_finds():
     terms = ["abba", "cab", "baca", "aaaa"]
-    trie = trie_of(terms)
-    for errors in (1, 2):
+    for errors in (0, 1, 2):
+        automaton = LexiconAutomaton(terms, errors)
         for n in range(1, 6):
             for word in map("".join, product("abc", repeat=n)):
                 near = [t for t in terms if distance(word, t) <= errors]
-                assert nearby_term(word, trie, errors) == min(near, default=None), word
+                assert automaton.nearby_term(word) == min(near, default=None), word
 
 
 def test_context():
