@@ -166,13 +166,12 @@ def logistic(rows: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> np.nda
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn the lexicon, its look-alikes and the weights from ``doc_id``, ``text`` and ``toxic`` (0 or 1).
 
-    At most about ``DOCUMENTS_PER_CLASS`` documents of each class are used; equal texts count
-    once. Without examples of both classes nothing is toxic.
+    Equal texts count once. Without examples of both classes nothing is toxic.
     """
     spark = labelled.sparkSession
     ship_package(spark)
     checkpoint_root(spark)
-    sample = (sampled_per_class(labelled.where(F.col("toxic").isin(0, 1)), "toxic", DOCUMENTS_PER_CLASS)
+    sample = (labelled.where(F.col("toxic").isin(0, 1))
               .groupBy("text").agg(F.max("toxic").alias("toxic")).checkpoint())
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
@@ -207,10 +206,15 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
 
 
 def model_of_labels(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The model learned from the labelled documents outside the held-out third."""
-    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text").where(~held_out(F.col("doc_id")))
-    labels = corpus_table(spark, data_dir, "labels").where(F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    return fit_toxicity(docs.join(labels, "doc_id"))
+    """The model learned from labelled documents outside the held-out third.
+
+    About ``DOCUMENTS_PER_CLASS`` labels of each class are drawn first, a list short enough for
+    every executor, so the texts of the others are never moved.
+    """
+    labels = corpus_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    labels = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
+    drawn = F.broadcast(sampled_per_class(labels, "toxic", DOCUMENTS_PER_CLASS))
+    return fit_toxicity(corpus_table(spark, data_dir, "documents").select("doc_id", "text").join(drawn, "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
