@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -21,8 +20,8 @@ DIMENSIONS = 16
 #: Documents of each language, and different words of each document, that training looks at.
 DOCUMENTS_PER_LANGUAGE = 1_000
 WORDS_PER_DOCUMENT = 100
-#: Different words whose scores a task remembers before it starts anew.
-REMEMBERED_WORDS = 300_000
+#: Words of a text that are held as numbers at once.
+WORDS_AT_ONCE = 100_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -31,11 +30,20 @@ def words_of(text: str | None) -> list[str]:
     return _LETTERS.findall((text or "").lower())
 
 
-def subwords(word: str) -> list[int]:
-    """Buckets of the word itself and of its runs of two to four letters, ends marked."""
-    marked = f"<{word}>"
-    parts = {marked, *(marked[i:i + n] for n in (2, 3, 4) for i in range(len(marked) - n + 1))}
-    return sorted(crc32(p.encode()) % BUCKETS for p in parts)
+def subwords(words: list[str]) -> np.ndarray:
+    """Buckets of all runs of two to four letters in the words, their ends counting as letters."""
+    codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), "<u4")
+    letter, found = codes != 32, []
+    for n in (2, 3, 4):
+        runs = len(codes) - n + 1
+        mixed = np.full(runs, n, "u4")
+        for i in range(n):
+            mixed = (mixed ^ codes[i:i + runs]) * np.uint32(0x01000193)
+        inside = np.ones(runs, bool)
+        for i in range(1, n - 1):
+            inside &= letter[i:i + runs]
+        found.append(((mixed ^ mixed >> np.uint32(15)) % np.uint32(BUCKETS))[inside])
+    return np.concatenate(found)
 
 
 @dataclass
@@ -51,7 +59,7 @@ class LanguageModel:
         return scaled / scaled.sum(-1, keepdims=True)
 
 
-def train(samples: list[tuple[str, list[int]]], epochs: int = 6, rate: float = 4.0, seed: int = 0) -> LanguageModel:
+def train(samples: list[tuple[str, np.ndarray]], epochs: int = 6, rate: float = 4.0, seed: int = 0) -> LanguageModel:
     """Fit embeddings and softmax by stochastic gradient descent on (language, buckets) samples.
 
     A tenth of the samples is kept apart to set the temperature at which the probabilities are
@@ -61,7 +69,7 @@ def train(samples: list[tuple[str, list[int]]], epochs: int = 6, rate: float = 4
     random = np.random.default_rng(seed)
     embedding = random.uniform(-0.1, 0.1, (BUCKETS, DIMENSIONS)).astype("f4")
     softmax = random.uniform(-0.1, 0.1, (DIMENSIONS, len(languages))).astype("f4")
-    rows = [(languages.index(lang), *np.unique(ids, return_counts=True)) for lang, ids in samples if ids]
+    rows = [(languages.index(lang), *np.unique(ids, return_counts=True)) for lang, ids in samples if len(ids)]
     apart = len(rows) // 10
     learn, check = rows[apart:], rows[:apart]
     for epoch in range(epochs):
@@ -96,14 +104,14 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     """
     ship_package(labelled.sparkSession)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary")
     def buckets(texts: pa.Array) -> pa.Array:
         drawn = (sorted(set(words_of(t.as_py())), key=lambda w: crc32(w.encode()[::-1]))[:WORDS_PER_DOCUMENT] for t in texts)
-        return pa.array([[b for w in words for b in subwords(w)] for words in drawn], pa.list_(pa.int32()))
+        return pa.array([subwords(words).astype("<u4").tobytes() if words else b"" for words in drawn], pa.binary())
 
     sample = sampled_per_class(labelled.where(F.col("lang").isNotNull()), "lang", DOCUMENTS_PER_LANGUAGE)
     rows = sample.select("lang", buckets("text"), F.xxhash64("doc_id").alias("order")).collect()
-    return train([(r[0], r[1]) for r in sorted(rows, key=lambda r: (r[2], r[0]))])
+    return train([(r[0], np.frombuffer(r[1], "<u4")) for r in sorted(rows, key=lambda r: (r[2], r[0]))])
 
 
 def language_of(text: Column, model: LanguageModel, reject_below: float = 0.0) -> Column:
@@ -115,26 +123,19 @@ def language_of(text: Column, model: LanguageModel, reject_below: float = 0.0) -
     """
     @F.arrow_udf("lang string, score double")
     def run(texts: pa.Array) -> pa.Array:
-        known: dict[str, int] = {}
-        sums: list[np.ndarray] = []
         langs, scores = [], []
         for text in texts:
-            counts = Counter(words_of(text.as_py()))
-            if not counts or not model.languages:
+            words = words_of(text.as_py())
+            if not words or not model.languages:
                 langs.append(UNKNOWN)
                 scores.append(0.0)
                 continue
-            if len(known) > REMEMBERED_WORDS:
-                known, sums = {}, []
-            total = np.zeros(len(model.languages) + 1)
-            for word, n in counts.items():
-                at = known.get(word)
-                if at is None:
-                    ids = subwords(word)
-                    at = known[word] = len(sums)
-                    sums.append(np.append(model.scores[ids].sum(0), len(ids)))
-                total += n * sums[at]
-            p = model.probabilities(total[:-1] / total[-1])
+            total, count = np.zeros(len(model.languages)), 0
+            for at in range(0, len(words), WORDS_AT_ONCE):
+                ids = subwords(words[at:at + WORDS_AT_ONCE])
+                total += model.scores[ids].sum(0)
+                count += len(ids)
+            p = model.probabilities(total / count)
             best = int(p.argmax())
             langs.append(model.languages[best] if p[best] >= reject_below else UNKNOWN)
             scores.append(float(p[best]))
