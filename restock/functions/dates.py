@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SALE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
-FORM_DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+SALE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
+ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})\z"
+FORM_DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
 
 
 def _at(c: Column, pos: int, length: int) -> Column:

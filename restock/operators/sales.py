@@ -35,7 +35,6 @@ from pyspark.sql import functions as F
 
 from restock.functions.dates import in_date_range, parse_sale_time, sale_time_text_range
 from restock.schemas import DENIED_KEY, MOVE_KEY, TICKET_KEY
-from restock.sources.tables import table_path
 
 HISTORY_START, HISTORY_END = "2022-01-01", "2023-12-31"
 HOLDOUT_START, HOLDOUT_END = "2024-01-01", "2024-01-31"
@@ -80,78 +79,33 @@ def to_quantity(c: Column) -> Column:
 FOLIO_KEY = ["branch_id", "station_id", "folio"]
 
 
-def _bytes(text: str) -> int:
-    """A Spark size setting such as '64MB' or '67108864' in bytes."""
-    text = text.strip().lower()
-    for suffix, mult in (("kb", 1 << 10), ("mb", 1 << 20), ("gb", 1 << 30), ("k", 1 << 10), ("m", 1 << 20),
-                         ("g", 1 << 30), ("b", 1)):
-        if text.endswith(suffix):
-            return int(float(text[: -len(suffix)]) * mult)
-    return int(text)
-
-
-def _input_bytes(spark, paths) -> int:
-    """Total size of the files under the given paths (one metadata call per path)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            total += fs.getContentSummary(path).getLength()
-    return total
-
-
-def copartition_count(tables) -> int | None:
-    """Partition count for co-partitioning tickets, lines and movements by folio, or None.
-
-    The ticket key and the movement key share (branch_id, station_id, folio). When the
-    session lets a join reuse a partitioning on a subset of its keys
-    (``spark.sql.requireAllClusterKeysForCoPartition=false``), hashing all three inputs
-    on that subset once lets both joins and the per-ticket sum run without further
-    shuffles; otherwise the optimizer's own plan is kept. The count grows with the input:
-    at least ``spark.sql.shuffle.partitions``, and enough partitions of the advisory
-    size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``) for the three tables'
-    files, because an explicit count is not resized by adaptive execution.
+def by_folio(df: DataFrame) -> DataFrame:
+    """Hash-partition by folio, which tickets, lines and movements share.
+
+    Both joins and the per-ticket sum then run with one shuffle per input, if the session lets
+    joins reuse a partitioning on a subset of their keys; in other sessions this would only add
+    a shuffle. No count is given, so adaptive execution merges small partitions.
     """
-    spark = tables.spark
-    if spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition", "true").lower() != "false":
-        return None
-    cached = getattr(tables, "_copartitions", None)
-    if cached is None:
-        base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        target = max(_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB")), 1)
-        names = ("tickets", "ticket_lines", "movements")
-        size = _input_bytes(spark, [table_path(tables.data_dir, t) for t in names]) if tables.data_dir else 0
-        cached = max(base, -(-size // target))
-        tables._copartitions = cached
-    return cached
-
-
-def by_folio(df: DataFrame, n: int | None) -> DataFrame:
-    """Hash-partition ``df`` by folio when co-partitioning is on (see ``copartition_count``)."""
-    return df if n is None else df.repartition(n, *FOLIO_KEY)
-
-
-def typed_movements(movements: DataFrame, branches=None, n: int | None = None) -> DataFrame:
+    strict = df.sparkSession.conf.get("spark.sql.requireAllClusterKeysForCoPartition", "true").lower() != "false"
+    return df if strict else df.repartition(*FOLIO_KEY)
+
+
+def typed_movements(movements: DataFrame, branches=None) -> DataFrame:
     """One row per movement key: k typed movements (repeats counted) and their quantity m.
 
-    ``m`` is in 1/10000 units (see ``units``); ``n`` co-partitions by folio (see
-    ``copartition_count``).
+    ``m`` is in 1/10000 units (see ``units``).
     """
     typed = movements.where(branch_filter(F.col("branch_id"), branches) & F.col("move_type").isNotNull())
-    return (by_folio(typed, n).groupBy(*MOVE_KEY)
+    return (by_folio(typed).groupBy(*MOVE_KEY)
             .agg(F.count(F.lit(1)).alias("k"), F.sum(units("move_qty")).alias("m")))
 
 
 def ticket_product_groups(tables, start: str, end: str, branches=None) -> DataFrame:
     """Per dated ticket and product: q = summed quantity in 1/10000 units, and its line count."""
-    n = copartition_count(tables)
-    tickets = by_folio(valid_tickets(tables.tickets, start, end, branches), n)
+    tickets = by_folio(valid_tickets(tables.tickets, start, end, branches))
     lines = by_folio(tables.ticket_lines
                       .where(branch_filter(F.col("branch_id"), branches))
-                      .select(*TICKET_KEY, "product_code", "qty"), n)
+                      .select(*TICKET_KEY, "product_code", "qty"))
     return (lines.join(tickets, TICKET_KEY, "inner")
             .groupBy(*TICKET_KEY, "product_code", "sale_date")
             .agg(F.sum(units("qty")).alias("q"), F.count(F.lit(1)).alias("lines")))
@@ -160,7 +114,7 @@ def ticket_product_groups(tables, start: str, end: str, branches=None) -> DataFr
 def matched_groups(tables, start: str, end: str, branches=None) -> DataFrame:
     """Ticket-product groups with at least one typed movement: q, k, m."""
     groups = ticket_product_groups(tables, start, end, branches)
-    return groups.join(typed_movements(tables.movements, branches, copartition_count(tables)), MOVE_KEY, "inner")
+    return groups.join(typed_movements(tables.movements, branches), MOVE_KEY, "inner")
 
 
 def refused_keys(denied_sales: DataFrame, branches=None) -> DataFrame:

@@ -60,6 +60,11 @@ def merge_late_tickets(tables, path: str, late_tickets: DataFrame, start: str =
         "sale_month", F.trunc("sale_date", "month")).checkpoint()
     (new_content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("sale_month").parquet(path))
+    # A month without any sales left is not in the new content; its folder gets an empty table.
+    emptied = months.join(new_content.select("sale_month").distinct(), "sale_month", "left_anti")
+    for month in emptied.collect():
+        (new_content.drop("sale_month").limit(0).write.mode("overwrite")
+         .parquet(f"{path}/sale_month={month.sale_month}"))
 
 
 def daily_sales_merge(spark: SparkSession, data_dir: str, cutoff: str = "2023-07-01 00:00:00",

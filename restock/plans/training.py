@@ -36,7 +36,7 @@ def training_series(spark: SparkSession, data_dir: str, start: str = HISTORY_STA
 
 
 def train(series: DataFrame, store: str, earlier: DataFrame | None = None, key=SERIES_KEY,
-          chunks: int = 1, order=None) -> int:
+          chunks: int = 1, order=None, kind: str = "training") -> int:
     """Fit every series and append the models to ``store`` as one new training run.
 
     The run id is larger than any in ``store`` or ``earlier``. Rows are written in
@@ -45,7 +45,7 @@ def train(series: DataFrame, store: str, earlier: DataFrame | None = None, key=S
     Returns the run id.
     """
     spark = series.sparkSession
-    run_id, stored = store_io.open_run(spark, store, earlier)
+    run_id, stored = store_io.open_run(spark, store, earlier, kind)
     todo = series if stored is None else series.join(stored.select(*key), list(key), "left_anti")
     if chunks > 1:
         todo = todo.checkpoint()  # computed once, then split into chunks
@@ -53,7 +53,7 @@ def train(series: DataFrame, store: str, earlier: DataFrame | None = None, key=S
     for i in range(chunks):
         part = todo if chunks == 1 else todo.where(bucket == i)
         models = fitting.fit_models(part, key, order)
-        store_io.append_run(models.withColumn("trained_at", F.localtimestamp()), store, run_id)
+        store_io.append_run(models.withColumn("trained_at", F.localtimestamp()), store, run_id, kind)
     store_io.finish_run(spark, store, run_id)
     return run_id
 
@@ -67,7 +67,8 @@ def train_models(spark: SparkSession, data_dir: str, store: str | None = None, c
     """
     store = store or scratch_path(spark, "model_store")
     earlier = load_tables(spark, data_dir).model_store
-    run_id = train(training_series(spark, data_dir, calendar=calendar), store, earlier)
+    run_id = train(training_series(spark, data_dir, calendar=calendar), store, earlier,
+                   kind="calendar" if calendar else "training")
     return store_io.read_store(spark, store).where(F.col("run_id") == run_id).select(*MODEL_COLUMNS)
 
 
@@ -109,7 +110,7 @@ def train_from_upload(spark: SparkSession, data_dir: str, store: str | None = No
     store = store or scratch_path(spark, "model_store")
     earlier = load_tables(spark, data_dir).model_store
     key = ["upload_id", "branch_id", "product_code"]
-    run_id = train(upload_series(spark, data_dir), store, earlier, key=key)
+    run_id = train(upload_series(spark, data_dir), store, earlier, key=key, kind="upload")
     cols = ["upload_id"] + [c for c in MODEL_COLUMNS if c != "run_id"]
     return store_io.read_store(spark, store).where(F.col("run_id") == run_id).select(*cols)
 
@@ -185,7 +186,7 @@ def model_state_refresh(spark: SparkSession, data_dir: str, store: str | None =
     refreshed = fitting.refresh_states(joined, SERIES_KEY).checkpoint()
     store = store or scratch_path(spark, "model_store")
     t = load_tables(spark, data_dir)
-    run_id, _ = store_io.open_run(spark, store, t.model_store)
+    run_id, _ = store_io.open_run(spark, store, t.model_store, "refresh")
     models = current_models(t.model_store).drop("last_values", "last_residuals", "n_obs", "run_id", "trained_at")
     rows = (refreshed.join(models, SERIES_KEY, "inner")
             .select(*SERIES_KEY, F.localtimestamp().alias("trained_at"), F.lit("ok").alias("status"),
@@ -193,7 +194,7 @@ def model_state_refresh(spark: SparkSession, data_dir: str, store: str | None =
                     "n_obs", F.lit(None).cast("date").alias("last_date"), "last_values", "last_residuals"))
     last_dates = training_series(spark, data_dir).select(*SERIES_KEY, F.col("last_date").alias("ld"))
     rows = rows.join(last_dates, SERIES_KEY, "left").withColumn("last_date", F.col("ld")).drop("ld")
-    store_io.append_run(rows, store, run_id)
+    store_io.append_run(rows, store, run_id, "refresh")
     store_io.finish_run(spark, store, run_id)
     return refreshed
 

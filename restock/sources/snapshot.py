@@ -44,8 +44,8 @@ def load_snapshot(spark: SparkSession, data_dir: str, lake_dir: str, tables=SNAP
         writer = df.write.mode("errorifexists")
         if "branch_id" in df.columns:
             writer = writer.partitionBy("branch_id")
-        writer.parquet(f"{snap}/{name}")
-        written = spark.read.parquet(f"{snap}/{name}").count()
+        writer.parquet(table_path(snap, name))
+        written = spark.read.parquet(table_path(snap, name)).count()
         source = df.count()
         if written != source:
             raise RuntimeError(f"{name}: wrote {written} rows, source has {source}")
@@ -56,5 +56,6 @@ def load_snapshot(spark: SparkSession, data_dir: str, lake_dir: str, tables=SNAP
 
 
 def current_snapshot(spark: SparkSession, lake_dir: str) -> str:
+    """The folder of the latest snapshot; every job takes it as its folder of source tables."""
     log = spark.read.parquet(f"{lake_dir}/_snapshots")
     return log.orderBy(F.desc("published_at")).first()["path"]

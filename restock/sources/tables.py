@@ -19,7 +19,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Parquet columns are bound by name; a column whose stored type differs from the
     declared one makes the scan fail rather than silently re-typing it.
     """
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    schema = SOURCE_SCHEMAS[name]
+    # Partition columns, as in a snapshot, are read last; keep the declared order.
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 
 @dataclass

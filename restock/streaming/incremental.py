@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 
 from restock.functions.dates import in_date_range, parse_sale_time
 from restock.operators.sales import (EXPORT_BRANCHES, HISTORY_END, HISTORY_START, by_folio, branch_filter,
-                                     copartition_count, refused_keys, to_quantity, typed_movements, units)
+                                     refused_keys, to_quantity, typed_movements, units)
 from restock.schemas import DENIED_KEY, MOVE_KEY, SOURCE_SCHEMAS, TICKET_KEY, TICKETS
 from restock.streaming import sinks
 
 DAILY_KEY = ["branch_id", "product_code", "sale_date"]
 
 
+def _hour(time):
+    """The start of a wall-clock hour, the same in every session time zone."""
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.dayofmonth(time), F.hour(time), zero, zero)
+
+
 def ticket_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
     """Tickets arriving as Parquet files in ``path`` (declared schema, oldest files first)."""
     reader = spark.readStream.schema(TICKETS)
@@ -43,10 +49,9 @@ def sold_groups(tables, branches=EXPORT_BRANCHES) -> DataFrame:
     Groups without a typed movement, refused (product, branch, till) and
     uncatalogued codes are already removed, so a ticket only needs its sale date.
     """
-    n = copartition_count(tables)
-    lines = (by_folio(tables.ticket_lines.where(branch_filter(F.col("branch_id"), branches)), n)
+    lines = (by_folio(tables.ticket_lines.where(branch_filter(F.col("branch_id"), branches)))
              .groupBy(*TICKET_KEY, "product_code").agg(F.sum(units("qty")).alias("q")))
-    return (lines.join(typed_movements(tables.movements, branches, n), MOVE_KEY, "inner")
+    return (lines.join(typed_movements(tables.movements, branches), MOVE_KEY, "inner")
             .join(refused_keys(tables.denied_sales, branches), DENIED_KEY, "left_anti")
             .join(tables.products.select("product_code"), "product_code", "left_semi")
             .select(*TICKET_KEY, "product_code", (F.col("q") * (F.col("k") * F.col("k"))).alias("sold"),
@@ -94,7 +99,7 @@ def live_hourly_sales(spark: SparkSession, tickets: DataFrame, tables, work_dir:
          .write.mode("overwrite").parquet(static_path))
     per_ticket = spark.read.parquet(static_path)
     dated = _dated(tickets, "0001-01-01", "9999-12-31", None).withColumn(
-        "hour", F.date_trunc("hour", F.col("sale_time")).cast("timestamp_ntz"))
+        "hour", _hour(F.col("sale_time")))
     agg = (dated.join(per_ticket, TICKET_KEY, "left_outer").groupBy("branch_id", "hour")
            .agg(F.count(F.lit(1)).alias("tickets"), F.sum(F.coalesce("n_lines", F.lit(0))).alias("lines"),
                 F.sum("qty").alias("units")))

@@ -1,37 +1,10 @@
-import os
 import sys
 from pathlib import Path
 
-import pytest
-
-ROOT = Path(__file__).resolve().parent.parent
+ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
+from tests.fixtures import data_root, sf001, sf0001, spark
 
-@pytest.fixture(scope="session")
-def spark():
-    from restock.session import build_session
-    os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
-    session = build_session("local[8]", "restock-tests", {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
-        "spark.python.worker.reuse": "true",
-    })
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-
-
-@pytest.fixture(scope="session")
-def data_root():
-    return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def sf001(data_root):
-    return f"{data_root}/sf0.01"
-
-
-@pytest.fixture(scope="session")
-def sf0001(data_root):
-    return f"{data_root}/sf0.001"
+__all__ = ["data_root", "sf001", "sf0001", "spark"]

@@ -182,3 +182,12 @@ def test_calendar_series_fills_days(spark):
                               "sale_dates array<date>, units array<double>")
     r = calendar_series(s).first()
     assert r.units == [1.0, 0.0, 0.0, 2.0] and r.n_obs == 4 and len(r.sale_dates) == 4
+
+
+def test_times_and_dates_are_matched_to_their_end(spark):
+    from restock.functions.dates import parse_form_date, parse_iso_date, parse_sale_time
+
+    rows = spark.createDataFrame([("2023-01-05 10:00:60", "2023-01-05\n", "2023-1-5\n"), ("2023-01-05 10:00:59\n", "2023-01-05", "2023-1-5")],
+                                 "t string, d string, f string")
+    got = rows.select(parse_sale_time(rows.t).isNull(), parse_iso_date(rows.d).isNull(), parse_form_date(rows.f).isNull()).collect()
+    assert [tuple(r) for r in got] == [(True, True, True), (True, False, False)]

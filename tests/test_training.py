@@ -156,3 +156,14 @@ def test_differencing_order_matches_sql(spark, sf001):
 
 def test_model_state_refresh_matches_sql(spark, sf001):
     assert_matches_sql(training.model_state_refresh(spark, sf001), sf001, training.MODEL_STATE_REFRESH_SQL)
+
+
+def test_each_kind_of_run_resumes_only_its_own(spark, tmp_path):
+    from restock.sources import model_store
+
+    rows = spark.sql("SELECT 1L AS branch_id, 'a' AS product_code, localtimestamp() AS trained_at, 'too_short' AS status")
+    store = str(tmp_path)
+    model_store.append_run(rows, store, 4)
+    assert model_store.open_run(spark, store, kind="refresh") == (5, None)
+    run, stored = model_store.open_run(spark, store)
+    assert run == 4 and stored.count() == 1 and dict(stored.dtypes)["run_id"] == "bigint"
