@@ -19,7 +19,6 @@ from restock.operators.arima.recursions import ar_is_stationary, difference, ma_
 
 MAX_P = 5
 MAX_Q = 5
-MAX_MODELS = 94
 ROOT_MARGIN = 1e-3  # reject fits with a root this close to the unit circle
 LN_2PI = math.log(2.0 * math.pi)
 
@@ -205,7 +204,7 @@ def fit_arma(w: np.ndarray, p: int, q: int, constant: bool, max_iter: int = 25)
                [float(v) for v in theta[off + p:off + p + q]], sigma2, aic, e)
 
 
-def auto_arima(y, max_p: int = MAX_P, max_q: int = MAX_Q, max_models: int = MAX_MODELS,
+def auto_arima(y, max_p: int = MAX_P, max_q: int = MAX_Q,
                order: tuple[int, int, int] | None = None) -> SearchResult:
     """Choose d by KPSS tests, then (p, q, constant) by stepwise AIC search.
 
@@ -238,7 +237,7 @@ def auto_arima(y, max_p: int = MAX_P, max_q: int = MAX_Q, max_models: int = MAX_
 
     def attempt(p, q, c):
         key = (p, q, c)
-        if key in tried or p > max_p or q > max_q or p < 0 or q < 0 or len(tried) >= max_models:
+        if key in tried or p > max_p or q > max_q or p < 0 or q < 0:
             return
         fit = fit_arma(w, p, q, c)
         tried[key] = fit
@@ -251,7 +250,7 @@ def auto_arima(y, max_p: int = MAX_P, max_q: int = MAX_Q, max_models: int = MAX_
         starts.append((0, 0, False))
     for p, q, c in starts:
         attempt(p, q, c)
-    while result.fit is not None and len(tried) < max_models:
+    while result.fit is not None:
         best = result.fit
         cp, cq, cc = best.p, best.q, best.constant
         moves = [(cp - 1, cq, cc), (cp + 1, cq, cc), (cp, cq - 1, cc), (cp, cq + 1, cc),

@@ -49,8 +49,15 @@ def differenced(values: str = "coalesce(last_values, array())", d: str = "d") ->
                   f"ELSE {_diff(_diff(values))} END")
 
 
-def forecast_path(horizon: int = 45) -> Column:
-    """Array of ``horizon`` point forecasts from the stored state of an ARIMA(p, d, q) row.
+def _running_sums(arr: str, start: str = "0D") -> str:
+    """SQL for the running sums of a double array, counted from ``start``."""
+    return (f"aggregate({arr}, named_struct('last', {start}, 'out', cast(array() as array<double>)), "
+            f"(acc, x) -> named_struct('last', acc.last + x, 'out', concat(acc.out, array(acc.last + x))), "
+            f"acc -> acc.out)")
+
+
+def forecast_path(horizon: int | str = 45) -> Column:
+    """Array of ``horizon`` (a number, or SQL over the row) point forecasts from the stored state of an ARIMA(p, d, q) row.
 
     With w the last values differenced d times, e the last innovations and mu the
     mean (0 when NULL):  w(n+h) = mu + sum_i ar[i] (w(n+h-i) - mu) + sum_j ma[j] e(n+h-j),
@@ -71,15 +78,10 @@ def forecast_path(horizon: int = 45) -> Column:
                  f"(acc, h) -> named_struct('w', concat(acc.w, array({step})), 'e', concat(acc.e, array(0D))), "
                  f"acc -> slice(acc.w, size({w0}) + 1, {horizon}))")
 
-    def integrate(arr: str, start: str) -> str:
-        return (f"aggregate({arr}, named_struct('last', {start}, 'out', cast(array() as array<double>)), "
-                f"(acc, x) -> named_struct('last', acc.last + x, 'out', concat(acc.out, array(acc.last + x))), "
-                f"acc -> acc.out)")
-
     y_n = "try_element_at(last_values, -1)"
     dy_n = "(try_element_at(last_values, -1) - try_element_at(last_values, -2))"
-    return F.expr(f"CASE WHEN d = 0 THEN _wf WHEN d = 1 THEN {integrate('_wf', y_n)} "
-                  f"ELSE {integrate(integrate('_wf', dy_n), y_n)} END").alias("forecast"), F.expr(recursion)
+    return F.expr(f"CASE WHEN d = 0 THEN _wf WHEN d = 1 THEN {_running_sums('_wf', y_n)} "
+                  f"ELSE {_running_sums(_running_sums('_wf', dy_n), y_n)} END").alias("forecast"), F.expr(recursion)
 
 
 def forecastable(models: DataFrame) -> Column:
@@ -96,7 +98,27 @@ def forecastable(models: DataFrame) -> Column:
             & (size("ar") >= F.col("p")) & (size("ma") >= F.col("q")))
 
 
-def forecast_arrays(models: DataFrame, horizon: int = 45) -> DataFrame:
+def with_total_error(models: DataFrame, horizon: int = 45) -> DataFrame:
+    """Adds ``total_sd``: the standard deviation of the error of the forecasts' sum.
+
+    A future innovation of 1 raises the differenced series by the model's impulse
+    response. Summing that once per difference gives its effect on each later step,
+    and once more its effect on the total from its own step to the horizon.
+    Innovations are independent with variance ``sigma2``; coefficients count as known.
+    """
+    ma = "coalesce(try_element_at(slice(coalesce(ma, array()), 1, q), j), 0D)"
+    ar = ("aggregate(transform(slice(coalesce(ar, array()), 1, p), (a, i) -> IF(i < j, a * acc[j - 1 - i], 0D)), "
+          "0D, (s, x) -> s + x)")
+    response = f"aggregate(sequence(1, {horizon - 1}), array(1D), (acc, j) -> concat(acc, array({ma} + {ar})))"
+    return (models.withColumn("_r", F.expr(response))
+            .withColumn("_r", F.expr(_running_sums("_r")))
+            .withColumn("_r", F.expr(f"IF(d >= 1, {_running_sums('_r')}, _r)"))
+            .withColumn("_r", F.expr(f"IF(d >= 2, {_running_sums('_r')}, _r)"))
+            .withColumn("total_sd", F.expr("sqrt(sigma2 * aggregate(_r, 0D, (s, x) -> s + x * x))"))
+            .drop("_r"))
+
+
+def forecast_arrays(models: DataFrame, horizon: int | str = 45) -> DataFrame:
     """Models that can forecast, with a ``forecast`` array of ``horizon`` steps."""
     integrate_expr, recursion = forecast_path(horizon)
     return (models.where(forecastable(models))

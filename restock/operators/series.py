@@ -44,11 +44,12 @@ def calendar_series(series: DataFrame) -> DataFrame:
 
     Takes and returns the layout of ``sales_series`` (``units`` and ``sale_dates``
     arrays), computed per row with array functions, so a model fitted on it forecasts
-    calendar days rather than selling days.
+    calendar days rather than selling days. Each quantity is followed by a zero for
+    every day until the next sale, so the work is linear in the number of days.
     """
+    following = F.concat(F.slice("sale_dates", 2, F.size("sale_dates")), F.array(F.date_add("last_date", 1)))
+    gaps = F.zip_with(following, "sale_dates", F.datediff)
+    filled = F.zip_with("units", gaps, lambda u, gap: F.concat(F.array(u), F.array_repeat(F.lit(0.0), gap - 1)))
     days = F.sequence("first_date", "last_date", F.expr("INTERVAL 1 DAY"))
-    by_day = F.map_from_arrays("sale_dates", "units")
-    return (series.withColumn("_by_day", by_day).withColumn("sale_dates", days)
-            .withColumn("units", F.transform("sale_dates", lambda d: F.coalesce(F.element_at("_by_day", d),
-                                                                               F.lit(0.0))))
-            .withColumn("n_obs", F.size("units").cast("int")).drop("_by_day"))
+    return series.withColumns({"units": F.flatten(filled), "sale_dates": days}).withColumn(
+        "n_obs", F.size("units").cast("int"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restock.operators.sales import EXPORT_BRANCHES, HOLDOUT_END, HOLDOUT_START, daily_sales
-from restock.operators.series import sales_series, selling
+from restock.operators.series import calendar_series, sales_series, selling
 from restock.operators.stock import current_stock as _current_stock
 from restock.plans.history import ALL_BRANCH_SALES_HISTORY_SQL
 from restock.schemas import SERIES_KEY
@@ -118,16 +118,12 @@ def sales_series_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training series on the calendar: zero on days between first and last sale with no sale.
 
-    Works from each series' arrays: the days come from ``sequence`` and the values
-    from a per-series map, so no join or extra shuffle is needed.
+    Works from each series' arrays, so no join or extra shuffle is needed. Series hold
+    only positive quantities, so a zero is a day without a sale.
     """
-    series = sales_series(_history(spark, data_dir)).where(F.col("n_obs") >= 2)
-    by_day = F.map_from_arrays("sale_dates", "units")
-    return (series.select(*SERIES_KEY, by_day.alias("by_day"),
-                          F.explode(F.sequence("first_date", "last_date", F.expr("INTERVAL 1 DAY"))).alias("day"))
-            .select(*SERIES_KEY, "day",
-                    F.coalesce(F.element_at("by_day", F.col("day")), F.lit(0.0)).alias("units_sold"),
-                    F.element_at("by_day", F.col("day")).isNotNull().alias("selling_day")))
+    series = calendar_series(sales_series(_history(spark, data_dir)).where(F.col("n_obs") >= 2))
+    return (series.select(*SERIES_KEY, F.inline(F.arrays_zip("sale_dates", "units")).alias("day", "units_sold"))
+            .withColumn("selling_day", F.col("units_sold") > 0))
 
 
 def current_stock(spark: SparkSession, data_dir: str) -> DataFrame:

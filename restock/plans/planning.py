@@ -13,6 +13,8 @@ from restock.operators.stock import stock_lookup
 from restock.plans.modeling import CURRENT_MODELS_SQL, FORECAST_STEPS_SQL
 from restock.schemas import SERIES_KEY
 from restock.session import scratch_path
+from restock.sources.model_store import forecasting_models
+from restock.sources.sales_csv import read_uploaded_files
 from restock.sources.tables import load_tables
 
 REPORT_WINDOW = 24
@@ -121,25 +123,48 @@ def _report(tables) -> DataFrame:
                      tables.stock_levels)
 
 
-def replenishment_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stock, 45-step demand and reorder quantity per request and uploaded product.
+def write_report(requests: DataFrame, uploads: DataFrame, models: DataFrame, stock_levels: DataFrame,
+                 out_dir: str | None = None) -> DataFrame:
+    """Write the replenishment report of ``requests`` and read it back.
 
     Writes ``out_dir/report``, one table ordered by upload_id (range-partitioned, so
     readers prune by file statistics), and ``out_dir/quarantine`` with the requests
     whose start date cannot be read, raw text included; those requests are skipped
     rather than failing the run.
     """
-    tables = load_tables(spark, data_dir)
+    spark = requests.sparkSession
     out_dir = out_dir or scratch_path(spark, "replenishment")
-    checked = U.validate_requests(tables.plan_requests)
+    checked = U.validate_requests(requests)
     checked.where(F.col("verdict") == "invalid").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    report = replenish(checked.where(F.col("verdict") != "invalid"), tables.sales_uploads,
-                       current_models(tables.model_store), tables.stock_levels)
+    report = replenish(checked.where(F.col("verdict") != "invalid"), uploads, models, stock_levels)
     (report.repartitionByRange("upload_id").sortWithinPartitions("upload_id", "product_code")
      .write.mode("overwrite").parquet(f"{out_dir}/report"))
     return spark.read.parquet(f"{out_dir}/report").select(*REPORT_COLUMNS)
 
 
+def replenishment_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         store: str | None = None) -> DataFrame:
+    """Stock, 45-step demand and reorder quantity per request and uploaded product.
+
+    Forecasts come from the latest models of the source tables and, if given, of ``store``,
+    where training jobs put theirs.
+    """
+    tables = load_tables(spark, data_dir)
+    models = current_models(forecasting_models(spark, store, tables.model_store))
+    return write_report(tables.plan_requests, tables.sales_uploads, models, tables.stock_levels, out_dir)
+
+
+def plan_uploaded_file(spark: SparkSession, data_dir: str, file: str, branch_id: int, start_date: str = "",
+                       out_dir: str | None = None, store: str | None = None) -> DataFrame:
+    """The report for one sales CSV, a branch and a start date as typed (empty: today)."""
+    tables = load_tables(spark, data_dir)
+    request = spark.range(1).select(F.col("id").alias("upload_id"), F.lit(branch_id).cast("bigint").alias("branch_id"),
+                                    F.lit(start_date).alias("start_date"), F.localtimestamp().alias("submitted_at"))
+    upload = spark.read.format("binaryFile").load(file).select(F.lit(0).cast("bigint").alias("upload_id"), "content")
+    models = current_models(forecasting_models(spark, store, tables.model_store))
+    return write_report(request, read_uploaded_files(upload), models, tables.stock_levels, out_dir)
+
+
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One heading line per valid request, whether or not it reported anything."""
     tables = load_tables(spark, data_dir)

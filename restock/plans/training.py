@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restock.functions.dates import parse_iso_date
@@ -36,16 +36,18 @@ def training_series(spark: SparkSession, data_dir: str, start: str = HISTORY_STA
 
 
 def train(series: DataFrame, store: str, earlier: DataFrame | None = None, key=SERIES_KEY,
-          chunks: int = 1, order=None, kind: str = "training") -> int:
+          chunks: int = 1, order=None, kind: str = "training", places: DataFrame | None = None) -> int:
     """Fit every series and append the models to ``store`` as one new training run.
 
+    With ``places`` (upload_id, place from 0) every upload is a run of its own, numbered by place.
+
     The run id is larger than any in ``store`` or ``earlier``. Rows are written in
     ``chunks`` append jobs (by hash of the key); if the job stops, calling ``train``
     again resumes the unfinished run and fits only the series it has not stored.
     Returns the run id.
     """
     spark = series.sparkSession
-    run_id, stored = store_io.open_run(spark, store, earlier, kind)
+    run_id, stored = store_io.open_run(spark, store, earlier, kind, 1 if places is None else places.count())
     todo = series if stored is None else series.join(stored.select(*key), list(key), "left_anti")
     if chunks > 1:
         todo = todo.checkpoint()  # computed once, then split into chunks
@@ -53,6 +55,8 @@ def train(series: DataFrame, store: str, earlier: DataFrame | None = None, key=S
     for i in range(chunks):
         part = todo if chunks == 1 else todo.where(bucket == i)
         models = fitting.fit_models(part, key, order)
+        if places is not None:
+            models = models.join(places, "upload_id").withColumn("run_id", F.lit(run_id) + F.col("place")).drop("place")
         store_io.append_run(models.withColumn("trained_at", F.localtimestamp()), store, run_id, kind)
     store_io.finish_run(spark, store, run_id)
     return run_id
@@ -102,17 +106,32 @@ def upload_series(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("sale_dates", empty_d).alias("sale_dates")))
 
 
+def request_places(plan_requests: DataFrame) -> DataFrame:
+    """Each request's place in order of submission, from 0.
+
+    Requests are numbered within their day and moved up by the requests of earlier
+    days, so no task sorts more than one day's requests or one row per day.
+    """
+    requests = plan_requests.select("upload_id", "submitted_at", F.col("submitted_at").cast("date").alias("day"))
+    until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = requests.groupBy("day").count().select("day", F.coalesce(F.sum("count").over(until), F.lit(0)).alias("before"))
+    in_day = F.row_number().over(Window.partitionBy("day").orderBy("submitted_at", "upload_id"))
+    return (requests.withColumn("in_day", in_day).join(days, "day")
+            .select("upload_id", (F.col("before") + F.col("in_day") - 1).alias("place")))
+
+
 def train_from_upload(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Fit per-product models from each planning request's uploaded file, as one new run.
+    """Fit per-product models from each planning request's uploaded file, one new run for each.
 
-    Products whose rows are all unusable still get a row ('too_short').
+    Later requests get larger run ids. Products whose rows are all unusable still get a row ('too_short').
     """
     store = store or scratch_path(spark, "model_store")
     earlier = load_tables(spark, data_dir).model_store
     key = ["upload_id", "branch_id", "product_code"]
-    run_id = train(upload_series(spark, data_dir), store, earlier, key=key, kind="upload")
+    run_id = train(upload_series(spark, data_dir), store, earlier, key=key, kind="upload",
+                   places=request_places(load_tables(spark, data_dir).plan_requests))
     cols = ["upload_id"] + [c for c in MODEL_COLUMNS if c != "run_id"]
-    return store_io.read_store(spark, store).where(F.col("run_id") == run_id).select(*cols)
+    return store_io.read_store(spark, store).where(F.col("job") == run_id).select(*cols)
 
 
 def differencing_order(spark: SparkSession, data_dir: str) -> DataFrame:

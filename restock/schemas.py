@@ -25,6 +25,7 @@ DENIED_SALES = _struct(("product_code", _S, False), ("branch_id", _L, False), ("
 PRODUCTS = _struct(("product_code", _S, False), ("product_name", _S, True))
 STOCK_LEVELS = _struct(("branch_id", _L, False), ("product_code", _S, False), ("on_hand", QTY, True),
                        ("updated_at", T.TimestampNTZType(), False))
+LEAD_TIMES = _struct(("branch_id", _L, False), ("product_code", _S, False), ("lead_days", _I, True))
 BRANCHES = _struct(("branch_id", _L, False), ("branch_name", _S, False), ("city", _S, True),
                    ("opened_on", T.DateType(), True), ("active", T.BooleanType(), False),
                    ("stations", _I, False))
@@ -48,6 +49,7 @@ SOURCE_SCHEMAS = {
     "denied_sales": DENIED_SALES,
     "products": PRODUCTS,
     "stock_levels": STOCK_LEVELS,
+    "lead_times": LEAD_TIMES,
     "branches": BRANCHES,
     "sales_uploads": SALES_UPLOADS,
     "plan_requests": PLAN_REQUESTS,
