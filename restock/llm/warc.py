@@ -145,9 +145,10 @@ def assemble_transactions(records: DataFrame) -> DataFrame:
     names = [*HEADERS, "payload", "payload_bytes", "payload_digest"]
     captures = records.where(F.col("record_type").isin("response", "revisit"))
     captures = captures.select("record_id", F.struct(*names).alias("response"))
-    for kind in ("request", "metadata"):
-        whole = F.struct("record_id", "target_uri", "payload")
-        own = (records.where((F.col("record_type") == kind) & F.col("concurrent_to").isNotNull())
-               .groupBy(F.col("concurrent_to").alias("record_id")).agg(F.min(whole).alias(kind)))
-        captures = captures.join(own, "record_id", "left")
+    # Both kinds in one aggregation, so that the archives are read once for them.
+    whole, kinds = F.struct("record_id", "target_uri", "payload"), ("request", "metadata")
+    companions = (records.where(F.col("record_type").isin(*kinds) & F.col("concurrent_to").isNotNull())
+                  .groupBy(F.col("concurrent_to").alias("record_id"))
+                  .agg(*[F.min(F.when(F.col("record_type") == kind, whole)).alias(kind) for kind in kinds]))
+    captures = captures.join(companions, "record_id", "left")
     return captures.select("record_id", "request", "response", "metadata")
