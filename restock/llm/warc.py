@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
+import zlib
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -20,9 +20,12 @@ HEADERS = {"record_type": "WARC-Type", "record_id": "WARC-Record-ID", "target_ur
            "concurrent_to": "WARC-Concurrent-To", "refers_to": "WARC-Refers-To"}
 RECORD_SCHEMA = (", ".join(f"{name} string" for name in HEADERS)
                  + ", payload binary, payload_bytes long, payload_digest string")
+CAPTURES, COMPANIONS = ("response", "revisit"), ("request", "metadata")
 CONTENT_TYPES = {"request": "application/http; msgtype=request", "metadata": "application/warc-fields"}
 #: Bytes of payload that a reader hands on at once.
 BATCH_BYTES = 16 << 20
+#: Records that a writer turns into Python objects at once.
+SLICE_ROWS = 64
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -32,11 +35,15 @@ def responses(captures: DataFrame, record_id: Column) -> DataFrame:
     Of equal bodies, that with the smallest id is a response; the others revisit it and carry no
     payload of their own. A null body is empty. A body that only rows without an id have is a
     response each time. ``record_id`` names a record, given the column ``id``.
+
+    The table of repeated bodies is checkpointed, so that the join reads two plain shuffles:
+    adaptive execution can then split the rows of a body that very many captures share.
     """
+    checkpoint_root(captures.sparkSession)
     rows = captures.select("id", "url", F.coalesce(F.col("body"), F.lit("")).alias("body"))
     rows = rows.withColumn("digest", F.sha1("body"))
     first = (rows.select("id", "digest").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("digest", "first"))
+             .where("n > 1").select("digest", "first").checkpoint())
     marked = rows.join(first, "digest", "left").withColumn("again", F.coalesce(F.col("id") != F.col("first"), F.col("first").isNotNull()))
     referred = marked.withColumn("own", record_id).withColumn("id", F.col("first")).withColumn("first_record", record_id)
     return referred.select(
@@ -52,7 +59,7 @@ def serialize(record: dict, date: str) -> bytes:
     kind, payload = record["record_type"], record["payload"] or b""
     digest = base64.b32encode(record["digest"] or hashlib.sha1(payload).digest())
     block = payload
-    if kind in ("response", "revisit"):
+    if kind in CAPTURES:
         length = record["payload_bytes"] if kind == "revisit" else len(payload)
         block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n%s" % (length, payload)
     lines = ["WARC/1.1", f"WARC-Date: {date}"]
@@ -67,26 +74,35 @@ def serialize(record: dict, date: str) -> bytes:
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+def gzip_member(data: bytes, level: int) -> bytes:
+    packer = zlib.compressobj(level, zlib.DEFLATED, 16 + zlib.MAX_WBITS)
+    return packer.compress(data) + packer.flush()
+
+
+def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", level: int = 3) -> DataFrame:
     """Write each partition's records to ``<n>.warc.gz``, compressed record by record.
 
-    Records have the columns that ``responses`` returns. Returns one row per file: file, n_records.
+    Records have the columns that ``responses`` returns. Returns one row per file: file,
+    n_records and kinds, the types of its records. ``level`` is gzip's: pages take about 3 %
+    more room at 3 than at 6, and half the time.
     """
     ship_package(records.sparkSession)
     checkpoint_root(records.sparkSession)
     folder = absolute_uri(folder)
 
     def run(batches):
-        number, count = TaskContext.get().partitionId(), 0
+        number, count, kinds = TaskContext.get().partitionId(), 0, set()
         with new_file(folder, f"{number:06d}.warc.gz") as out:
             for batch in batches:
-                for at in range(batch.num_rows):
-                    record = {name: batch.column(name)[at].as_py() for name in batch.schema.names}
-                    out.write(gzip.compress(serialize(record, date), 6, mtime=0))
-                    count += 1
-        yield pa.RecordBatch.from_pydict({"file": [number], "n_records": [count]})
+                for at in range(0, batch.num_rows, SLICE_ROWS):
+                    for record in batch.slice(at, SLICE_ROWS).to_pylist():
+                        out.write(gzip_member(serialize(record, date), level))
+                        kinds.add(record["record_type"])
+                        count += 1
+        yield pa.RecordBatch.from_pydict({"file": [number], "n_records": [count], "kinds": [sorted(kinds)]},
+                                         pa.schema({"file": pa.int64(), "n_records": pa.int64(), "kinds": pa.list_(pa.string())}))
 
-    return records.mapInArrow(run, "file long, n_records long").checkpoint()
+    return records.mapInArrow(run, "file long, n_records long, kinds array<string>").checkpoint()
 
 
 def parse_records(file):
@@ -105,7 +121,7 @@ def parse_records(file):
             elif header.lower() == "warc-payload-digest":
                 digest = value.removeprefix("sha1:")
         payload = file.read(length)
-        if record["record_type"] in ("response", "revisit"):
+        if record["record_type"] in CAPTURES:
             head, _, payload = payload.partition(b"\r\n\r\n")
             record["payload_bytes"] = next((int(x[15:]) for x in head.split(b"\r\n") if x.lower().startswith(b"content-length:")),
                                            len(payload))
@@ -114,18 +130,24 @@ def parse_records(file):
         yield record | {"payload": None if record["record_type"] == "revisit" else payload, "payload_digest": digest}
 
 
-def read_archives(files: DataFrame, folder: str) -> DataFrame:
-    """All records of the listed archives. Digests are of the payloads as read; a revisit's is its header's."""
+def read_archives(files: DataFrame, folder: str, kinds: tuple[str, ...] = CAPTURES + COMPANIONS) -> DataFrame:
+    """All records of these kinds in the listed archives; files that hold none of them are not opened.
+
+    Digests are of the payloads as read; a revisit's is its header's.
+    """
     folder = absolute_uri(folder)
+    files = files.where(F.arrays_overlap("kinds", F.array(*map(F.lit, kinds)))).select("file")
     schema = pa.schema({**dict.fromkeys(HEADERS, pa.string()), "payload": pa.binary(), "payload_bytes": pa.int64(),
                         "payload_digest": pa.string()})
 
     def run(batches):
         for batch in batches:
             for number in batch.column("file").to_pylist():
-                stream = io.BufferedReader(gzip.GzipFile(fileobj=open_file(folder, f"{number:06d}.warc.gz")), 1 << 20)
+                stream = io.BufferedReader(pa.CompressedInputStream(open_file(folder, f"{number:06d}.warc.gz"), "gzip"), 1 << 20)
                 waiting, held = [], 0
                 for record in parse_records(stream):
+                    if record["record_type"] not in kinds:
+                        continue
                     waiting.append(record)
                     held += 1_000 + len(record["payload"] or b"")
                     if held > BATCH_BYTES:
@@ -133,22 +155,21 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
                         waiting, held = [], 0
                 yield pa.RecordBatch.from_pylist(waiting, schema)
 
-    return one_partition_each(files.select("file"), "file", files.count()).mapInArrow(run, RECORD_SCHEMA)
+    return one_partition_each(files, "file", files.count()).mapInArrow(run, RECORD_SCHEMA)
 
 
-def assemble_transactions(records: DataFrame) -> DataFrame:
-    """One nested row per capture: the response or revisit, with the request and metadata concurrent to it.
+def assemble_transactions(files: DataFrame, folder: str) -> DataFrame:
+    """One nested row per capture in the listed archives, wherever its other records are.
 
-    A capture without one of them has null there; of several, that with the smallest id and
-    payload is taken. Requests and metadata that belong to no capture make no row.
+    It holds the response or revisit, with the request and metadata concurrent to it. A capture
+    without one of them has null there; of several, that with the smallest id and payload is
+    taken. Requests and metadata that belong to no capture make no row.
     """
-    names = [*HEADERS, "payload", "payload_bytes", "payload_digest"]
-    captures = records.where(F.col("record_type").isin("response", "revisit"))
-    captures = captures.select("record_id", F.struct(*names).alias("response"))
-    # Both kinds in one aggregation, so that the archives are read once for them.
-    whole, kinds = F.struct("record_id", "target_uri", "payload"), ("request", "metadata")
-    companions = (records.where(F.col("record_type").isin(*kinds) & F.col("concurrent_to").isNotNull())
+    captures = read_archives(files, folder, CAPTURES)
+    captures = captures.select("record_id", F.struct(*HEADERS, "payload", "payload_bytes", "payload_digest").alias("response"))
+    whole = F.struct("record_id", "target_uri", "payload")
+    companions = (read_archives(files, folder, COMPANIONS).where("concurrent_to is not null")
                   .groupBy(F.col("concurrent_to").alias("record_id"))
-                  .agg(*[F.min(F.when(F.col("record_type") == kind, whole)).alias(kind) for kind in kinds]))
+                  .agg(*[F.min(F.when(F.col("record_type") == kind, whole)).alias(kind) for kind in COMPANIONS]))
     captures = captures.join(companions, "record_id", "left")
     return captures.select("record_id", "request", "response", "metadata")

@@ -21,7 +21,7 @@ def test_round_trip(spark, tmp_path):
         F.lit("request").alias("record_type"), F.lit("<urn:q>").alias("record_id"), "target_uri", F.lit("<urn:p:1>").alias("concurrent_to"),
         "refers_to", "payload", "payload_bytes", "digest")
     files = write_archives(records(spark).union(request).union(request), str(tmp_path))
-    got = assemble_transactions(read_archives(files, str(tmp_path))).collect()
+    got = assemble_transactions(files, str(tmp_path)).collect()
     flat = sorted((r.record_id, r.response.record_type, r.response.refers_to or "", r.response.payload_bytes,
                    None if r.response.payload is None else r.response.payload.decode(), r.request is not None) for r in got)
     odd = CAPTURES[4][2]
@@ -44,4 +44,13 @@ def test_files_are_plain_warc(spark, tmp_path):
 
 def test_no_rows(spark, tmp_path):
     empty = records(spark, [])
-    assert assemble_transactions(read_archives(write_archives(empty, str(tmp_path)), str(tmp_path))).count() == 0
+    assert assemble_transactions(write_archives(empty, str(tmp_path)), str(tmp_path)).count() == 0
+
+
+def test_records_of_one_kind(spark, tmp_path):
+    mixed = records(spark, [(1, URL, "x"), (2, URL, "x"), (3, URL, "y")]).coalesce(1)
+    files = write_archives(mixed, str(tmp_path))
+    assert [r.kinds for r in files.collect()] == [["response", "revisit"]]
+    assert [r.record_id for r in read_archives(files, str(tmp_path), ("revisit",)).collect()] == ["<urn:p:2>"]
+    assert read_archives(files, str(tmp_path), ("request",)).count() == 0
+    assert read_archives(files, str(tmp_path)).count() == 3
