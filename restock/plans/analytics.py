@@ -78,11 +78,10 @@ def days_since_last_sale(spark: SparkSession, data_dir: str, as_of: str = "2023-
 
 def cold_start_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products a branch sold in January 2024 without any 2022-2023 history there."""
-    january = (_history(spark, data_dir, start=HOLDOUT_START, end=HOLDOUT_END)
-               .groupBy(*SERIES_KEY)
-               .agg(F.sum("units_sold").alias("january_units"), F.count(F.lit(1)).alias("january_days")))
-    seen = _history(spark, data_dir).select(*SERIES_KEY)
-    return january.join(seen, SERIES_KEY, "left_anti")
+    return (_history(spark, data_dir, end=HOLDOUT_END).groupBy(*SERIES_KEY)
+            .agg(F.sum("units_sold").alias("january_units"), F.count(F.lit(1)).alias("january_days"),
+                 F.min("sale_date").alias("first_sale"))
+            .where(F.col("first_sale") >= F.lit(HOLDOUT_START).cast("date")).drop("first_sale"))
 
 
 def series_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

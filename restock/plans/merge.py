@@ -7,6 +7,11 @@ partition overwrite): keys are updated or inserted, keys left without sales are
 deleted, and untouched rows are carried over unchanged. The new partition content
 is checkpointed before it replaces the old, so the write never reads the files it
 overwrites, and rerunning the same merge gives the same table.
+
+What selects the affected rows (late tickets, touched keys, affected tickets) is written
+out first. Its size is then known when the next join is planned, so that a few late tickets
+are broadcast and filter lines and movements while these are scanned; many are joined by a
+shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.functions.dates import in_date_range, parse_sale_time
-from restock.operators.sales import EXPORT_BRANCHES, HISTORY_END, HISTORY_START, branch_filter, daily_sales
+from restock.operators.sales import EXPORT_BRANCHES, FOLIO_KEY, HISTORY_END, HISTORY_START, branch_filter, daily_sales
+from restock.schemas import TICKET_KEY
 from restock.session import scratch_path
 from restock.sources.tables import load_tables
 
@@ -29,6 +35,13 @@ def _dated(tickets: DataFrame, start: str, end: str, branches) -> DataFrame:
             .where(in_date_range(F.col("_d"), start, end)))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, read back from shared storage with a known size."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_daily_table(daily: DataFrame, path: str) -> None:
     """Write (replace) the whole daily sales table, partitioned by sale month."""
     (daily.withColumn("sale_month", F.trunc("sale_date", "month"))
@@ -43,14 +56,16 @@ def merge_late_tickets(tables, path: str, late_tickets: DataFrame, start: str =
                        end: str = HISTORY_END, branches=EXPORT_BRANCHES) -> None:
     """Upsert the daily sales table at ``path`` with the effect of ``late_tickets``."""
     spark = tables.spark
-    late = _dated(late_tickets, start, end, branches).select("doc_type", "branch_id", "station_id", "folio", "_d")
-    touched = (tables.ticket_lines.select("doc_type", "branch_id", "station_id", "folio", "product_code")
-               .join(late, ["doc_type", "branch_id", "station_id", "folio"], "inner")
-               .select("branch_id", "product_code", F.col("_d").alias("sale_date")).distinct()).checkpoint()
+    late = _written(_dated(late_tickets, start, end, branches).select(*TICKET_KEY, "_d"), "late_tickets")
+    touched = _written(tables.ticket_lines.select(*TICKET_KEY, "product_code").join(late, TICKET_KEY, "inner")
+                       .select("branch_id", "product_code", F.col("_d").alias("sale_date")).distinct(), "touched_days")
     days = touched.select("branch_id", F.col("sale_date").alias("_d")).distinct()
-    affected_tickets = (_dated(tables.tickets, start, end, branches)
-                        .join(days, ["branch_id", "_d"], "left_semi").drop("_d"))
-    recomputed = (daily_sales(tables.with_table("tickets", affected_tickets), start, end, branches)
+    affected = _written(_dated(tables.tickets, start, end, branches).join(days, ["branch_id", "_d"], "left_semi")
+                        .select(*TICKET_KEY, "sold_at"), "affected_tickets")
+    only = (tables.with_table("tickets", affected)
+            .with_table("ticket_lines", tables.ticket_lines.join(affected, TICKET_KEY, "left_semi"))
+            .with_table("movements", tables.movements.join(affected, FOLIO_KEY, "left_semi")))
+    recomputed = (daily_sales(only, start, end, branches)
                   .join(touched, KEY, "left_semi"))
     months = touched.select(F.trunc("sale_date", "month").alias("sale_month")).distinct()
     current = spark.read.parquet(path)

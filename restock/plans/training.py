@@ -191,9 +191,10 @@ def models_needing_refit(spark: SparkSession, data_dir: str, cutoff: str = "2024
 
 
 def _models_with_series(spark, data_dir):
+    """Current models with their series' values and its last day."""
     t = load_tables(spark, data_dir)
-    return current_models(t.model_store).join(training_series(spark, data_dir).select(*SERIES_KEY, "units"),
-                                              SERIES_KEY, "inner")
+    series = training_series(spark, data_dir).select(*SERIES_KEY, "units", "last_date")
+    return current_models(t.model_store).drop("last_date").join(series, SERIES_KEY, "inner")
 
 
 def model_state_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -206,16 +207,14 @@ def model_state_refresh(spark: SparkSession, data_dir: str, store: str | None =
     store = store or scratch_path(spark, "model_store")
     t = load_tables(spark, data_dir)
     run_id, _ = store_io.open_run(spark, store, t.model_store, "refresh")
-    models = current_models(t.model_store).drop("last_values", "last_residuals", "n_obs", "run_id", "trained_at")
+    models = current_models(t.model_store).drop("last_values", "last_residuals", "n_obs", "run_id", "trained_at", "last_date")
     rows = (refreshed.join(models, SERIES_KEY, "inner")
             .select(*SERIES_KEY, F.localtimestamp().alias("trained_at"), F.lit("ok").alias("status"),
                     F.lit(None).cast("string").alias("error"), "p", "d", "q", "mean", "ar", "ma", "sigma2", "aic",
-                    "n_obs", F.lit(None).cast("date").alias("last_date"), "last_values", "last_residuals"))
-    last_dates = training_series(spark, data_dir).select(*SERIES_KEY, F.col("last_date").alias("ld"))
-    rows = rows.join(last_dates, SERIES_KEY, "left").withColumn("last_date", F.col("ld")).drop("ld")
+                    "n_obs", "last_date", "last_values", "last_residuals"))
     store_io.append_run(rows, store, run_id, "refresh")
     store_io.finish_run(spark, store, run_id)
-    return refreshed
+    return refreshed.drop("last_date")
 
 
 def model_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
