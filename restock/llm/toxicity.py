@@ -153,20 +153,22 @@ def learn_terms(words: DataFrame, toxic: int, clean: int) -> DataFrame:
     return words.where((F.col("in_toxic") > 0) & (ratio >= 10) & (surprise >= 12))
 
 
-def logistic(rows: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> np.ndarray:
-    """Weights of a logistic regression, by Newton's method."""
+def logistic(rows: np.ndarray, labels: np.ndarray, counts: np.ndarray, ridge: float = 0.1) -> np.ndarray:
+    """Weights of a logistic regression, by Newton's method; each row counts as often as ``counts`` says."""
     w = np.zeros(rows.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(rows @ w, -30, 30)))
-        slope = rows.T @ (p - labels) + ridge * w
-        w = w - np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + ridge * np.eye(len(w)), slope)
+        slope = rows.T @ (counts * (p - labels)) + ridge * w
+        w = w - np.linalg.solve((rows * (counts * p * (1 - p))[:, None]).T @ rows + ridge * np.eye(len(w)), slope)
     return w
 
 
-def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, stands_for: dict[int, float] | None = None) -> ToxicityModel:
     """Learn the lexicon, its look-alikes and the weights from ``doc_id``, ``text`` and ``toxic`` (0 or 1).
 
-    Equal texts count once. Without examples of both classes nothing is toxic.
+    Equal texts count once. Without examples of both classes nothing is toxic. Where the rows are
+    a sample, ``stands_for`` says how many documents one of each class stands for, so that scores
+    follow how common toxic documents are and not how many were drawn.
     """
     spark = labelled.sparkSession
     ship_package(spark)
@@ -195,7 +197,8 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     alike = words.where((F.length("word") >= MISSPELLED_FROM) & (F.col("in_clean") > 0)).where(looks_like("word") == 0.5)
     model.clean = frozenset(r.word for r in alike.select("word").collect())
     rows = sample.select("toxic", evidence_of(F.col("text"), model)).collect()
-    model.weights = logistic(np.array([r[1] for r in rows]), np.array([r[0] for r in rows], float))
+    counts = np.array([(stands_for or {}).get(r[0], 1.0) for r in rows])
+    model.weights = logistic(np.array([r[1] for r in rows]), np.array([r[0] for r in rows], float), counts)
     return model
 
 
@@ -209,12 +212,14 @@ def model_of_labels(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model learned from labelled documents outside the held-out third.
 
     About ``DOCUMENTS_PER_CLASS`` labels of each class are drawn first, a list short enough for
-    every executor, so the texts of the others are never moved.
+    every executor, so the texts of the others are never moved. Each drawn document counts for
+    those of its class that were not.
     """
     labels = corpus_table(spark, data_dir, "labels").select("doc_id", "toxic")
     labels = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
     drawn = F.broadcast(sampled_per_class(labels, "toxic", DOCUMENTS_PER_CLASS))
-    return fit_toxicity(corpus_table(spark, data_dir, "documents").select("doc_id", "text").join(drawn, "doc_id"))
+    stands_for = {r.toxic: max(1.0, r["count"] / DOCUMENTS_PER_CLASS) for r in labels.groupBy("toxic").count().collect()}
+    return fit_toxicity(corpus_table(spark, data_dir, "documents").select("doc_id", "text").join(drawn, "doc_id"), stands_for)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

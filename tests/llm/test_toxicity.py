@@ -3,7 +3,9 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
-from restock.llm.toxicity import LexiconAutomaton, ToxicityModel, document_toxicity, evidence, fit_toxicity, toxicity_of
+from restock.llm import toxicity
+from restock.llm.toxicity import (THRESHOLD, LexiconAutomaton, ToxicityModel, document_toxicity, evidence, fit_toxicity,
+                                  model_of_labels, toxicity_of)
 
 from .rows import none, odd
 
@@ -45,6 +47,23 @@ def test_held_out_documents(spark, sf001):
     assert clean.predicted.mean() <= 0.02 and toxic.predicted.mean() >= 0.7
 
 
+def test_scores_do_not_depend_on_how_many_labels_are_drawn(spark, tmp_path, monkeypatch):
+    # Made-up documents: one in thirty clean ones and three in five toxic ones have a mild insult.
+    clean = [(i, f"report {i} on {'numpty' if i % 30 == 0 else 'garden'} tools", 0) for i in range(4_000)]
+    toxic = [(i, f"report {i} on {'numpty' if i % 5 < 3 else 'garden'} tools", 1) for i in range(4_000, 4_300)]
+    rows = spark.createDataFrame(clean + toxic, "doc_id long, text string, toxic int")
+    rows.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    rows.select("doc_id", "toxic").write.parquet(str(tmp_path / "labels.parquet"))
+
+    def score():
+        text = spark.createDataFrame([("report 1 on numpty tools",)], "text string")
+        return text.select(toxicity_of(F.col("text"), model_of_labels(spark, str(tmp_path))).alias("s")).first().s
+
+    every = score()
+    monkeypatch.setattr(toxicity, "DOCUMENTS_PER_CLASS", 150)
+    assert abs(score() - every) < 0.15 and every < THRESHOLD
+
+
 def test_odd_rows(spark):
     labelled = odd(spark).withColumn("toxic", F.when(F.col("source") == "b", 1).when(F.col("source") == "a", 0))
     for model in (fit_toxicity(labelled), fit_toxicity(labelled.limit(0)),
