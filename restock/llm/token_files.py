@@ -36,17 +36,21 @@ def byte_letters() -> dict[int, int]:
 
 
 class Encoder:
-    """Encodes texts, each different word once: merges never cross the split."""
+    """Encodes texts, each different word once: merges never cross the split.
+
+    Texts that contain a token added to the vocabulary, such as an end mark, go to the tokenizer
+    whole: it gives such a token one id, wherever it stands.
+    """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             self.tokenizer = Tokenizer.from_str(file.read())
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.model, self.letters, self.words = self.tokenizer.model, byte_letters(), {}
 
     def ids(self, text: str) -> np.ndarray:
-        if not PLAIN.fullmatch(text):
+        if not PLAIN.fullmatch(text) or any(token in text for token in self.added):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
         if len(self.words) > REMEMBERED_WORDS:
             self.words = {}

@@ -35,6 +35,15 @@ def test_every_common_character_splits_alike(path):
         assert ours.ids(text).tolist() == whole.encode(text, add_special_tokens=False).ids, hex(ord(c))
 
 
+def test_added_tokens_have_one_id(path):
+    whole, ours = Tokenizer.from_file(path), Encoder(path)
+    # Made-up texts that quote the end mark.
+    for text in ["one<|endoftext|>two", "<|endoftext|>", " <|endoftext|> \n<|endoftext|>", "日本語<|endoftext|> text", "<|endoftext"]:
+        want = whole.encode(text, add_special_tokens=False).ids
+        assert ours.ids(text).tolist() == want, text
+        assert want.count(whole.token_to_id("<|endoftext|>")) == text.count("<|endoftext|>")
+
+
 def test_round_trip(spark, sf0001, path):
     tokenizer, start = Tokenizer.from_file(path), 0
     got = sorted(map(tuple, tokenized_documents(spark, sf0001, path).collect()))
