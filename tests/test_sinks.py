@@ -48,6 +48,20 @@ def test_extract_is_overwritten(spark):
     assert read_sales_csv(spark, path).count() == 2
 
 
+def test_extract_files_follow_each_other_in_date_order(spark):
+    path = scratch_path(spark, "extract-order-test")
+    days = spark.range(60).select(F.lit(2).alias("branch_id"), F.lit("7").alias("product_code"), F.lit("GASA").alias("product_name"),
+                                  F.lit(1.0).alias("units_sold"), F.expr("date_add(date'2024-01-01', int(id * 7 % 31))").alias("sale_date"),
+                                  F.lit(1.0).alias("units_moved"))
+    write_extract(days.repartition(4).checkpoint(), path)
+    spans = sorted(tuple(r) for r in read_sales_csv(spark, path).groupBy(F.input_file_name().alias("file"))
+                   .agg(F.min("sale_date"), F.max("sale_date"), F.count("*")).collect())
+    assert sum(n for *_, n in spans) == 60
+    assert all(before[2] <= after[1] for before, after in zip(spans, spans[1:]))
+    write_extract(days.where("branch_id = 3").checkpoint(), path)
+    assert [r.value.split(",")[0] for r in spark.read.text(path).collect()] == ["CodigoArticulo"]
+
+
 def test_training_run_resumes_without_refitting_stored_series(spark):
     store = scratch_path(spark, "store-test")
     series = spark.createDataFrame(
