@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +16,8 @@ from restock.session import ship_package
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 DIMENSIONS = 16
-#: Documents of each language, and different words of each document, that training looks at.
+#: Documents of each language that training looks at.
 DOCUMENTS_PER_LANGUAGE = 1_000
-WORDS_PER_DOCUMENT = 100
 #: Words of a text that are held as numbers at once.
 WORDS_AT_ONCE = 100_000
 
@@ -46,6 +44,15 @@ def subwords(words: list[str]) -> np.ndarray:
     return np.concatenate(found)
 
 
+def subword_counts(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that the words' subwords fall into, and how many fall into each."""
+    total = np.zeros(BUCKETS, "<u4")
+    for at in range(0, len(words), WORDS_AT_ONCE):
+        total += np.bincount(subwords(words[at:at + WORDS_AT_ONCE]), minlength=BUCKETS).astype("<u4")
+    ids = np.flatnonzero(total)
+    return ids.astype("<u2"), total[ids]
+
+
 @dataclass
 class LanguageModel:
     """Scores of every subword bucket for every language; a text's logits are the average over its subwords."""
@@ -59,17 +66,17 @@ class LanguageModel:
         return scaled / scaled.sum(-1, keepdims=True)
 
 
-def train(samples: list[tuple[str, np.ndarray]], epochs: int = 6, rate: float = 4.0, seed: int = 0) -> LanguageModel:
-    """Fit embeddings and softmax by stochastic gradient descent on (language, buckets) samples.
+def train(samples: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 6, rate: float = 4.0, seed: int = 0) -> LanguageModel:
+    """Fit embeddings and softmax by stochastic gradient descent on (language, buckets, counts) samples.
 
     A tenth of the samples is kept apart to set the temperature at which the probabilities are
     right as often as they say.
     """
-    languages = sorted({lang for lang, _ in samples})
+    languages = sorted({lang for lang, _, _ in samples})
     random = np.random.default_rng(seed)
     embedding = random.uniform(-0.1, 0.1, (BUCKETS, DIMENSIONS)).astype("f4")
     softmax = random.uniform(-0.1, 0.1, (DIMENSIONS, len(languages))).astype("f4")
-    rows = [(languages.index(lang), *np.unique(ids, return_counts=True)) for lang, ids in samples if len(ids)]
+    rows = [(languages.index(lang), ids, n) for lang, ids, n in samples if len(ids)]
     apart = len(rows) // 10
     learn, check = rows[apart:], rows[:apart]
     for epoch in range(epochs):
@@ -99,19 +106,20 @@ def train(samples: list[tuple[str, np.ndarray]], epochs: int = 6, rate: float =
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Train on ``text`` and ``lang``; rows without a language are left out.
 
-    At most about ``DOCUMENTS_PER_LANGUAGE`` documents of each language are used, each by
-    ``WORDS_PER_DOCUMENT`` different words drawn from its whole text.
+    At most about ``DOCUMENTS_PER_LANGUAGE`` documents of each language are used, each with all
+    its words.
     """
     ship_package(labelled.sparkSession)
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("ids binary, counts binary")
     def buckets(texts: pa.Array) -> pa.Array:
-        drawn = (sorted(set(words_of(t.as_py())), key=lambda w: crc32(w.encode()[::-1]))[:WORDS_PER_DOCUMENT] for t in texts)
-        return pa.array([subwords(words).astype("<u4").tobytes() if words else b"" for words in drawn], pa.binary())
+        found = [[part.tobytes() for part in subword_counts(words_of(t.as_py()))] for t in texts]
+        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], pa.binary()) for i in (0, 1)], ["ids", "counts"])
 
     sample = sampled_per_class(labelled.where(F.col("lang").isNotNull()), "lang", DOCUMENTS_PER_LANGUAGE)
-    rows = sample.select("lang", buckets("text"), F.xxhash64("doc_id").alias("order")).collect()
-    return train([(r[0], np.frombuffer(r[1], "<u4")) for r in sorted(rows, key=lambda r: (r[2], r[0]))])
+    rows = sample.select("lang", buckets("text").alias("found"), F.xxhash64("doc_id").alias("order")).collect()
+    return train([(r.lang, np.frombuffer(r.found.ids, "<u2"), np.frombuffer(r.found.counts, "<u4"))
+                  for r in sorted(rows, key=lambda r: (r.order, r.lang))])
 
 
 def language_of(text: Column, model: LanguageModel, reject_below: float = 0.0) -> Column:

@@ -1,3 +1,5 @@
+from itertools import product
+
 from pyspark.sql import functions as F
 
 from restock.llm.language_id import document_languages, fit_languages, language_of
@@ -11,6 +13,16 @@ def test_held_out_documents(spark, sf001):
     assert len(rows) > 200 and (rows.lang == rows.lang_pred).mean() > 0.97 and rows.score.between(0, 1).all()
 
 
+def test_learns_from_all_words_of_long_documents(spark):
+    # Made-up languages that share 250 words and differ in one frequent word.
+    shared = " ".join(map("".join, [*product("abcdefg", "hijklm", "nopqrst")][:250]))
+    texts = {"one": f"{shared} {'wuvy ' * 100}", "two": f"{shared} {'zyxw ' * 100}"}
+    rows = [(i, texts[lang], lang) for i, lang in enumerate(["one", "two"] * 200)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([*texts.items()], "lang string, text string")
+    assert all(r.lang == r.p.lang for r in asked.select("lang", language_of(F.col("text"), model).alias("p")).collect())
+
+
 def test_odd_rows_and_rejection(spark):
     model = fit_languages(odd(spark))
     assert model.languages == ["de", "en"]
