@@ -20,7 +20,8 @@ def test_learns_from_all_words_of_long_documents(spark):
     rows = [(i, texts[lang], lang) for i, lang in enumerate(["one", "two"] * 200)]
     model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     asked = spark.createDataFrame([*texts.items()], "lang string, text string")
-    assert all(r.lang == r.p.lang for r in asked.select("lang", language_of(F.col("text"), model).alias("p")).collect())
+    found = asked.select("lang", language_of(F.col("text"), model).alias("p")).collect()
+    assert all(r.lang == r.p.lang and r.p.score > 0.9 for r in found)
 
 
 def test_odd_rows_and_rejection(spark):
