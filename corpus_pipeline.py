@@ -16,35 +16,48 @@ from restock.session import scratch_path
 SHARDS = 8
 
 
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents whose id is not in ``gone``; other columns may have any names."""
+    gone = gone.select(F.col("doc_id").alias("gone_id"))
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic."""
+    """Drop the documents that score as toxic; null and empty texts stay."""
     return docs.where(toxicity_of(F.col("text"), model_of_labels(spark, data_dir)) < THRESHOLD)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    Rows that repeat an id go together, and stay if one of them is to stay.
+    Rows that repeat an id go together, and stay if one of them is to stay. Texts without words,
+    null ones included, are near duplicates of each other.
     """
     stays = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    gone = near_duplicate_groups(docs).groupBy(F.col("doc_id").alias("_gone")).agg(stays.alias("stays")).where("not stays")
-    return docs.join(gone.select("_gone"), F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    gone = near_duplicate_groups(docs).groupBy("doc_id").agg(stays.alias("stays")).where("not stays")
+    return without(docs, gone)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that repeat benchmark items; rows that repeat an id go together."""
-    leaks = benchmark_overlaps(docs, corpus_table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    """Drop the documents that repeat benchmark items; rows that repeat an id go together.
+
+    Null and empty texts repeat nothing.
+    """
+    return without(docs, benchmark_overlaps(docs, corpus_table(spark, data_dir, "benchmark")).select("doc_id").distinct())
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that every source has its share of the words."""
-    taken = mix_by_words(docs).where("copies > 0")
-    return taken.select(*docs.columns, F.explode(F.expr("sequence(1, copies)")).alias("_copy")).drop("_copy")
+    """Repeat or leave out documents so that every source has its share of the words.
+
+    A null source is a source. Texts without words go. All columns come out as they went in.
+    """
+    whole = docs.select("doc_id", "source", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
+    copies = F.explode(F.array_repeat("document", F.col("copies")))
+    return mix_by_words(whole).where("copies > 0").select(copies.alias("document")).select("document.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add every row's shard and its place there."""
+    """Add every row's ``shard`` and its ``slot`` there, in place of columns of these names."""
     return shard_rows(docs, SHARDS)
 
 
