@@ -6,6 +6,6 @@ per selling day of the training window, so each call works on a few hundred numb
 
 Methods follow the published literature: KPSS level-stationarity tests to choose d
 (Kwiatkowski, Phillips, Schmidt and Shin, 1992), Hannan-Rissanen starting values,
-conditional-sum-of-squares estimation, and the stepwise order search of Hyndman and
-Khandakar (2008). Exact Gaussian likelihoods use the ARMA autocovariances.
+conditional-sum-of-squares estimation, the stepwise order search of Hyndman and
+Khandakar (2008), and exact Gaussian likelihoods by the Kalman filter.
 """

@@ -2,9 +2,8 @@
 
 Estimation minimises the conditional sum of squares (values before the start set to
 the mean, shocks to zero) with damped Gauss-Newton (Levenberg-Marquardt) steps from
-Hannan-Rissanen starting values. Residuals for all Jacobian columns and trial steps
-are computed together, one vectorised pass over time per batch. AIC uses the
-concentrated Gaussian likelihood of those residuals.
+Hannan-Rissanen starting values. The search compares models by the AIC of these
+residuals; the winner is then fitted by exact maximum likelihood.
 """
 
 from __future__ import annotations
@@ -14,8 +13,9 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
+from restock.operators.arima.kalman import exact_innovations
 from restock.operators.arima.kpss import differencing_order, is_constant
-from restock.operators.arima.recursions import ar_is_stationary, difference, ma_is_invertible
+from restock.operators.arima.recursions import ar_is_stationary, difference, ma_inverse_weights, ma_is_invertible
 
 MAX_P = 5
 MAX_Q = 5
@@ -34,6 +34,7 @@ class Fit:
     sigma2: float
     aic: float
     residuals: np.ndarray
+    converged: bool = True
 
 
 @dataclass
@@ -45,27 +46,6 @@ class SearchResult:
     error: str | None = None
 
 
-def ma_inverse_weights(ma, n: int) -> np.ndarray:
-    """Impulse response of 1 / (1 + sum ma_j B^j), truncated once it has died out."""
-    q = len(ma)
-    if q == 0:
-        return np.ones(1)
-    coef = [-float(b) for b in ma]
-    pi = [1.0]
-    big = 1.0
-    for k in range(1, n):
-        s = 0.0
-        for j in range(min(q, k)):
-            s += coef[j] * pi[k - 1 - j]
-        pi.append(s)
-        a = s if s >= 0.0 else -s
-        if a > big:
-            big = a
-        if k % 8 == 0 and k >= q and max(abs(v) for v in pi[-q:]) < 1e-13 * big:
-            break
-    return np.array(pi)
-
-
 def _split(theta: np.ndarray, p: int, q: int, constant: bool):
     off = 1 if constant else 0
     mu = float(theta[0]) if constant else 0.0
@@ -147,6 +127,57 @@ def _hannan_rissanen(w: np.ndarray, p: int, q: int, constant: bool) -> np.ndarra
     return start
 
 
+def _least_squares(theta: np.ndarray, residuals, jacobian, admissible, max_iter: int = 25, enough: float = 1e-8):
+    """Damped Gauss-Newton steps from ``theta``: (theta, what ``residuals`` gives there, converged).
+
+    ``residuals`` gives a tuple that starts with the residuals. Steps stop when the next one
+    promises, or the last one brought, next to nothing; running out of steps, or of ways to
+    improve without leaving the admissible region, does not count as converged.
+    """
+    state = residuals(theta)
+    css, lam = float(state[0] @ state[0]), 1e-3
+    if not len(theta):
+        return theta, state, True
+    for _ in range(max_iter):
+        jac = jacobian(theta, state)
+        jtj, grad = jac @ jac.T, jac @ state[0]
+        diag = np.diag(np.diag(jtj) + 1e-12)
+        gain = None
+        for _attempt in range(6):
+            try:
+                step = -np.linalg.solve(jtj + lam * diag, grad)
+            except np.linalg.LinAlgError:
+                lam *= 10.0
+                continue
+            # Reduction the linearised model promises; too small means converged.
+            promised = -(2.0 * float(step @ grad) + float(step @ jtj @ step))
+            if promised <= enough * max(css, 1e-300):
+                return theta, state, True
+            cand = theta + step
+            if admissible(cand):
+                moved = residuals(cand)
+                css2 = float(moved[0] @ moved[0])
+                if math.isfinite(css2) and css2 < css:
+                    gain, theta, state, css = css - css2, cand, moved, css2
+                    lam = max(lam * 0.2, 1e-10)
+                    break
+            lam *= 10.0
+        if gain is None:
+            return theta, state, False
+        if gain <= 1e-6 * max(css, 1e-300):
+            return theta, state, True
+    return theta, state, False
+
+
+def _fit_of(w, theta, p, q, constant, squares: float, log_variances: float, residuals, converged) -> Fit:
+    """The fit with its variance and AIC, given the sum of squares over the errors' relative variances."""
+    n, off = len(w), int(constant)
+    sigma2 = max(squares / n, 1e-10 * (1.0 + float(np.mean(w * w))))
+    loglik = -0.5 * (n * (LN_2PI + math.log(sigma2) + 1.0) + log_variances)
+    return Fit(p, q, constant, float(theta[0]) if constant else None, [float(v) for v in theta[off:off + p]],
+               [float(v) for v in theta[off + p:off + p + q]], sigma2, -2.0 * loglik + 2.0 * (off + p + q + 1), residuals, converged)
+
+
 def fit_arma(w: np.ndarray, p: int, q: int, constant: bool, max_iter: int = 25) -> Fit | None:
     """Fit ARMA(p, q) (with or without mean) to ``w`` by conditional least squares.
 
@@ -154,54 +185,51 @@ def fit_arma(w: np.ndarray, p: int, q: int, constant: bool, max_iter: int = 25)
     (stationary and invertible) fit is found.
     """
     w = np.asarray(w, dtype=float)
-    n = len(w)
-    off = 1 if constant else 0
-    k = off + p + q
-    if n - k < 1:
+    off = int(constant)
+    if len(w) - off - p - q < 1:
         return None
-    theta = _hannan_rissanen(w, p, q, constant)
     with np.errstate(over="ignore", invalid="ignore"):
-        e, dev, pi = _residuals(w, theta, p, q, constant)
+        theta, (e, *_), converged = _least_squares(
+            _hannan_rissanen(w, p, q, constant), lambda t: _residuals(w, t, p, q, constant),
+            lambda t, state: _jacobian(w, t, p, q, constant, *state), lambda t: _admissible(t, p, q, off), max_iter)
         css = float(e @ e)
-        lam = 1e-3
-        for _ in range(max_iter if k > 0 else 0):
-            jac = _jacobian(w, theta, p, q, constant, e, dev, pi)
-            jtj = jac @ jac.T
-            grad = jac @ e
-            diag = np.diag(np.diag(jtj) + 1e-12)
-            accepted = False
-            for attempt in range(6):
-                try:
-                    step = -np.linalg.solve(jtj + lam * diag, grad)
-                except np.linalg.LinAlgError:
-                    lam *= 10.0
-                    continue
-                # Reduction the linearised model promises; too small means converged.
-                promised = -(2.0 * float(step @ grad) + float(step @ jtj @ step))
-                if promised <= 1e-8 * max(css, 1e-300):
-                    break
-                cand = theta + step
-                if _admissible(cand, p, q, off):
-                    e2, dev2, pi2 = _residuals(w, cand, p, q, constant)
-                    css2 = float(e2 @ e2)
-                    if math.isfinite(css2) and css2 < css:
-                        gain = css - css2
-                        theta, e, dev, pi, css = cand, e2, dev2, pi2, css2
-                        lam = max(lam * 0.2, 1e-10)
-                        accepted = True
-                        break
-                lam *= 10.0
-            if not accepted or gain <= 1e-6 * max(css, 1e-300):
-                break
     if not math.isfinite(css) or not _admissible(theta, p, q, off):
         return None
-    floor = 1e-10 * (1.0 + float(np.mean(w * w)))
-    sigma2 = max(css / n, floor)
-    loglik = -0.5 * n * (LN_2PI + math.log(sigma2) + 1.0)
-    aic = -2.0 * loglik + 2.0 * (k + 1)
-    mean = float(theta[0]) if constant else None
-    return Fit(p, q, constant, mean, [float(v) for v in theta[off:off + p]],
-               [float(v) for v in theta[off + p:off + p + q]], sigma2, aic, e)
+    return _fit_of(w, theta, p, q, constant, css, 0.0, e, converged)
+
+
+def fit_exactly(w: np.ndarray, start: Fit, max_iter: int = 10) -> Fit:
+    """The maximum-likelihood fit of the same order, from ``start``; that itself where it can't be improved.
+
+    With the shocks' variance at its best value, the likelihood depends on one sum of squares:
+    that of the exact errors, each over its standard deviation, times the geometric mean of these.
+    """
+    p, q, constant, off = start.p, start.q, start.constant, int(start.constant)
+    if p + q == 0:
+        return start
+    w = np.asarray(w, dtype=float)
+
+    def residuals(theta):
+        mu, ar, ma = _split(theta, p, q, constant)
+        e, v = exact_innovations(w - mu, ar, ma, settled=1e-9)
+        logs = float(np.log(v).sum())
+        return e / np.sqrt(v) * math.exp(logs / (2 * len(w))), e, v, logs
+
+    def jacobian(theta, state):
+        steps = 1e-6 * (1.0 + np.abs(theta))
+        return np.array([(residuals(theta + step)[0] - state[0]) / step.max() for step in np.diag(steps)])
+
+    theta = np.array([*([start.mean] if constant else []), *start.ar, *start.ma])
+    try:
+        with np.errstate(all="ignore"):
+            theta, (_, e, v, logs), converged = _least_squares(theta, residuals, jacobian, lambda t: _admissible(t, p, q, off),
+                                                               max_iter, enough=1e-6)
+            squares = float((e * e / v).sum())
+    except (np.linalg.LinAlgError, ValueError):
+        return start
+    if not (math.isfinite(squares) and math.isfinite(logs)):
+        return start
+    return _fit_of(w, theta, p, q, constant, squares, logs, e, converged)
 
 
 def auto_arima(y, max_p: int = MAX_P, max_q: int = MAX_Q,
@@ -211,7 +239,8 @@ def auto_arima(y, max_p: int = MAX_P, max_q: int = MAX_Q,
     Start from (2,d,2), (0,d,0), (1,d,0), (0,d,1) -- with a constant when d <= 1 --
     and (0,d,0) without; then move p, q or both by one, or toggle the constant,
     while AIC improves. Ties keep the earlier (smaller) model. A constant series is
-    (0,0,0) with mean equal to the constant. ``order`` fixes (p, d, q) instead.
+    (0,0,0) with mean equal to the constant. ``order`` fixes (p, d, q) instead. The chosen
+    model's coefficients, variance and AIC are those of its exact likelihood.
     """
     y = np.asarray(y, dtype=float)
     if len(y) < 2:
@@ -227,7 +256,7 @@ def auto_arima(y, max_p: int = MAX_P, max_q: int = MAX_Q,
         result.d = d
         result.trials.append((p, d, q, d <= 1, fit.aic if fit else None))
         if fit is not None:
-            result.status, result.fit = "ok", fit
+            result.status, result.fit = "ok", fit_exactly(w, fit)
         return result
     d = differencing_order(y)
     w = difference(y, d)
@@ -262,5 +291,5 @@ def auto_arima(y, max_p: int = MAX_P, max_q: int = MAX_Q,
         if result.fit is best:
             break
     if result.fit is not None:
-        result.status = "ok"
+        result.status, result.fit = "ok", fit_exactly(w, result.fit)
     return result

@@ -26,7 +26,8 @@ def calendar_models(spark: SparkSession, data_dir: str, store: str | None = None
     """
     store = store or scratch_path(spark, "calendar_model_store")
     series = calendar_series(training_series(spark, data_dir).where("n_obs >= 2"))
-    run_id = train(series, store, load_tables(spark, data_dir).model_store, kind="calendar")
+    run_id = train(series, store, load_tables(spark, data_dir).model_store, kind="calendar",
+                   at_worst_mean=True)
     return current_models(model_store.read_store(spark, store).where(F.col("job") == run_id))
 
 

@@ -27,7 +27,7 @@ def retrain_and_report(spark: SparkSession, data_dir: str, store: str | None = N
     """
     tables = load_tables(spark, data_dir)
     store = store or scratch_path(spark, "model_store")
-    run_id = train(training_series(spark, data_dir), store, tables.model_store)
+    run_id = train(training_series(spark, data_dir), store, tables.model_store, at_worst_mean=True)
     models = current_models(forecasting_models(spark, store, tables.model_store))
     report = write_report(tables.plan_requests, tables.sales_uploads, models, tables.stock_levels)
     origin = models.select(*SERIES_KEY, (F.col("run_id") == run_id).alias("new_model"))

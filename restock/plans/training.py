@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import md5
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,13 +17,14 @@ from restock.plans.analytics import SALES_SERIES_SQL as _SERIES_SQL
 from restock.plans.history import _history_sql
 from restock.plans.modeling import FORECAST_STEPS_SQL
 from restock.schemas import SERIES_KEY
-from restock.session import scratch_path
+from restock.session import checkpoint_root, scratch_path
 from restock.sources import model_store as store_io
 from restock.sources.tables import load_tables
 
 MODEL_COLUMNS = ["branch_id", "product_code", "run_id", "status", "p", "d", "q", "mean", "ar", "ma", "sigma2",
                  "aic", "n_obs", "last_date", "last_values", "last_residuals"]
 HORIZON = 45
+SERIES_PER_WRITE = 50_000  # what a stopped run loses at most
 
 
 def training_series(spark: SparkSession, data_dir: str, start: str = HISTORY_START, end: str = "2023-12-31",
@@ -36,25 +39,26 @@ def training_series(spark: SparkSession, data_dir: str, start: str = HISTORY_STA
 
 
 def train(series: DataFrame, store: str, earlier: DataFrame | None = None, key=SERIES_KEY,
-          chunks: int = 1, order=None, kind: str = "training", places: DataFrame | None = None) -> int:
+          series_per_write: int | None = None, order=None, kind: str = "training", places: DataFrame | None = None,
+          at_worst_mean: bool = False) -> int:
     """Fit every series and append the models to ``store`` as one new training run.
 
     With ``places`` (upload_id, place from 0) every upload is a run of its own, numbered by place.
 
-    The run id is larger than any in ``store`` or ``earlier``. Rows are written in
-    ``chunks`` append jobs (by hash of the key); if the job stops, calling ``train``
-    again resumes the unfinished run and fits only the series it has not stored.
+    The run id is larger than any in ``store`` or ``earlier``. About ``series_per_write`` models (50,000)
+    are appended at a time (by hash of the key); if the job stops, calling ``train`` again
+    resumes the unfinished run and fits only the series it has not stored.
     Returns the run id.
     """
     spark = series.sparkSession
     run_id, stored = store_io.open_run(spark, store, earlier, kind, 1 if places is None else places.count())
     todo = series if stored is None else series.join(stored.select(*key), list(key), "left_anti")
-    if chunks > 1:
-        todo = todo.checkpoint()  # computed once, then split into chunks
-    bucket = F.pmod(F.xxhash64(*key), F.lit(chunks))
-    for i in range(chunks):
-        part = todo if chunks == 1 else todo.where(bucket == i)
-        models = fitting.fit_models(part, key, order)
+    checkpoint_root(spark)
+    todo = todo.checkpoint()
+    writes = max(1, -(-todo.count() // (series_per_write or SERIES_PER_WRITE)))
+    for i in range(writes):
+        part = todo.where(F.pmod(F.xxhash64(*key), F.lit(writes)) == i)
+        models = fitting.fit_models(part, key, order, at_worst_mean)
         if places is not None:
             models = models.join(places, "upload_id").withColumn("run_id", F.lit(run_id) + F.col("place")).drop("place")
         store_io.append_run(models.withColumn("trained_at", F.localtimestamp()), store, run_id, kind)
@@ -62,14 +66,20 @@ def train(series: DataFrame, store: str, earlier: DataFrame | None = None, key=S
     return run_id
 
 
+def own_store(spark: SparkSession, data_dir: str) -> str:
+    """The model store of one folder of source tables, the same at every call, so that a stopped run can go on."""
+    return f"{checkpoint_root(spark)}/restock/model_store-{md5(data_dir.encode()).hexdigest()[:12]}"
+
+
 def train_models(spark: SparkSession, data_dir: str, store: str | None = None, calendar: bool = False) -> DataFrame:
     """Fit one automatically selected ARIMA per branch and product of the 2022-2023 history.
 
     Appends one new run to the model store (after every run already in the given
-    store table) and returns that run's rows. ``calendar=True`` trains on
-    zero-filled calendar days instead of selling days.
+    store table) and returns that run's rows. Called again after it was stopped, it goes on
+    with the same run. ``calendar=True`` trains on zero-filled calendar days instead of
+    selling days.
     """
-    store = store or scratch_path(spark, "model_store")
+    store = store or own_store(spark, data_dir)
     earlier = load_tables(spark, data_dir).model_store
     run_id = train(training_series(spark, data_dir, calendar=calendar), store, earlier,
                    kind="calendar" if calendar else "training")
@@ -125,7 +135,7 @@ def train_from_upload(spark: SparkSession, data_dir: str, store: str | None = No
 
     Later requests get larger run ids. Products whose rows are all unusable still get a row ('too_short').
     """
-    store = store or scratch_path(spark, "model_store")
+    store = store or own_store(spark, data_dir)
     earlier = load_tables(spark, data_dir).model_store
     key = ["upload_id", "branch_id", "product_code"]
     run_id = train(upload_series(spark, data_dir), store, earlier, key=key, kind="upload",

@@ -5,10 +5,11 @@ import math
 import numpy as np
 import pytest
 
-from restock.operators.arima.fit import auto_arima, fit_arma
+from restock.operators.arima.fit import auto_arima, fit_arma, fit_exactly
+from restock.operators.arima.kalman import exact_loglik
 from restock.operators.arima.kpss import differencing_order, kpss_statistic
-from restock.operators.arima.recursions import (ar_is_stationary, arma_autocovariance, exact_loglik, forecast,
-                                                innovations)
+from restock.operators.arima.recursions import ar_is_stationary, forecast, innovations
+from tests.arma import arma_autocovariance, dense_loglik
 
 
 def simulate(ar, ma, n, mu=0.0, seed=0, burn=300):
@@ -68,18 +69,40 @@ def test_autocovariance_matches_psi_weights():
     assert np.allclose(arma_autocovariance(ar, ma, s2, 8), direct, atol=1e-10)
 
 
-def test_exact_loglik_matches_dense_formula():
-    ar, ma, s2 = [0.6], [0.3], 1.5
-    w = simulate(ar, ma, 60, seed=9)
-    g = arma_autocovariance(ar, ma, s2, 60)
-    G = np.array([[g[abs(i - j)] for j in range(60)] for i in range(60)])
-    sign, logdet = np.linalg.slogdet(G)
-    direct = -0.5 * (60 * math.log(2 * math.pi) + logdet + w @ np.linalg.solve(G, w))
-    assert math.isclose(exact_loglik(w, ar, ma, s2), direct, rel_tol=1e-9)
-    assert exact_loglik(w, [1.2], [], 1.0) is None
+@pytest.mark.parametrize("ar,ma", [([], []), ([0.6], [0.3]), ([0.5, 0.3, -0.2], []), ([], [0.9]), ([], [1.7, -0.4]), ([0.97], [-0.5, 0.2]),
+                                   ([0.2, 0.1, 0.1, 0.1, 0.2], [0.3, 0.1, 0.2, -0.1, 0.3])])
+def test_exact_loglik_matches_dense_formula(ar, ma):
+    for n in (1, 2, 5, 60, 300):
+        w = simulate(ar, ma, n, seed=9)
+        assert math.isclose(exact_loglik(w, ar, ma, 1.5), dense_loglik(w, ar, ma, 1.5), rel_tol=1e-9)
+
+
+def test_no_likelihood_without_a_stationary_model():
+    w = simulate([], [], 20)
+    assert exact_loglik(w, [1.2], [], 1.0) is None and exact_loglik(w, [0.1], [], 0.0) is None
     assert exact_loglik(w, [float("nan")], [], 1.0) is None
 
 
+@pytest.mark.parametrize("ar,ma", [([0.9], []), ([], [0.7]), ([0.5, -0.3], [0.4])])
+def test_exact_fit_is_the_most_likely(ar, ma):
+    y = simulate(ar, ma, 60, mu=5.0, seed=4)
+    start = fit_arma(y, len(ar), len(ma), True)
+    best = fit_exactly(y, start)
+
+    def likelihood(mean, ar, ma):
+        return max(exact_loglik(y - mean, ar, ma, s * best.sigma2) for s in (0.98, 1.0, 1.02))
+
+    top = likelihood(best.mean, best.ar, best.ma)
+    assert best.converged and top >= likelihood(start.mean, start.ar, start.ma) - 1e-9
+    assert math.isclose(best.aic, -2 * top + 2 * (len(ar) + len(ma) + 2), rel_tol=1e-9)
+    for step in (-0.02, 0.02):
+        assert likelihood(best.mean + 5 * step, best.ar, best.ma) < top + 1e-6
+        for i in range(len(ar)):
+            assert likelihood(best.mean, [a + step * (i == k) for k, a in enumerate(best.ar)], best.ma) < top + 1e-6
+        for i in range(len(ma)):
+            assert likelihood(best.mean, best.ar, [b + step * (i == k) for k, b in enumerate(best.ma)]) < top + 1e-6
+
+
 def test_stationarity_against_roots():
     rng = np.random.default_rng(0)
     for _ in range(2000):

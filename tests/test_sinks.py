@@ -106,6 +106,6 @@ def test_training_in_chunks_stores_each_series_once(spark):
          for i in range(12)],
         "branch_id bigint, product_code string, units array<double>, sale_dates array<string>",
     ).withColumn("sale_dates", F.transform("sale_dates", lambda d: F.to_date(d)))
-    run_id = training.train(series, store, None, chunks=4)
+    run_id = training.train(series, store, None, series_per_write=3)
     rows = model_store.read_store(spark, store).where(F.col("run_id") == run_id).collect()
     assert sorted(r.product_code for r in rows) == sorted(str(i) for i in range(12))

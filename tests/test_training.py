@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from restock.plans import analytics, training
 from tests.compare import assert_matches_sql, duck
@@ -14,9 +15,9 @@ def _series(sf001):
     return {(r[0], r[1]): r for r in rows}
 
 
-def test_train_models_rows_and_fixed_fields(spark, sf001):
+def test_train_models_rows_and_fixed_fields(spark, sf001, tmp_path):
     series = _series(sf001)
-    got = training.train_models(spark, sf001).collect()
+    got = training.train_models(spark, sf001, str(tmp_path)).collect()
     assert len(got) == len(series)
     run_ids = {r.run_id for r in got}
     assert run_ids == {9}
@@ -102,7 +103,8 @@ def test_forecast_evaluation_by_direct_pairing(spark, sf001):
 
 
 def test_state_refresh_and_likelihood(spark, sf001):
-    from restock.operators.arima.recursions import difference, exact_loglik
+    from restock.operators.arima.recursions import difference
+    from tests.arma import dense_loglik
     from restock.operators.models import current_models
     models = {(m.branch_id, m.product_code): m for m in
               current_models(training.load_tables(spark, sf001).model_store).collect()}
@@ -131,7 +133,7 @@ def test_state_refresh_and_likelihood(spark, sf001):
             assert key not in ll
             continue
         w = difference(np.array(x[6]), m.d) - (m.mean or 0.0)
-        exp = exact_loglik(w, m.ar, m.ma, m.sigma2)
+        exp = dense_loglik(w, m.ar, m.ma, m.sigma2)
         assert (exp is None and ll[key] is None) or math.isclose(ll[key], exp, rel_tol=1e-9)
 
 
@@ -167,3 +169,44 @@ def test_each_kind_of_run_resumes_only_its_own(spark, tmp_path):
     assert model_store.open_run(spark, store, kind="refresh") == (5, None)
     run, stored = model_store.open_run(spark, store)
     assert run == 4 and stored.count() == 1 and dict(stored.dtypes)["run_id"] == "bigint"
+
+
+def test_stopped_training_goes_on_where_it_stopped(spark, sf0001, monkeypatch):
+    from restock.operators import fitting
+    from restock.sources import model_store
+
+    monkeypatch.setattr(training, "SERIES_PER_WRITE", 40)
+    append, fit, fitted = model_store.append_run, fitting.fit_models, []
+
+    def stop_after_two(*args, **kwargs):
+        if len(fitted) == 3:
+            raise RuntimeError("stopped")
+        append(*args, **kwargs)
+
+    def counted(series, *args, **kwargs):
+        fitted.append(series.count())
+        return fit(series, *args, **kwargs)
+
+    monkeypatch.setattr(fitting, "fit_models", counted)
+    monkeypatch.setattr(model_store, "append_run", stop_after_two)
+    with pytest.raises(RuntimeError, match="stopped"):
+        training.train_models(spark, sf0001)
+    stored = sum(fitted[:2])
+    fitted.clear()
+    monkeypatch.setattr(model_store, "append_run", append)
+    got = training.train_models(spark, sf0001)
+    assert stored > 0 and sum(fitted) == got.count() - stored
+    assert got.select("branch_id", "product_code").distinct().count() == got.count() == training.training_series(spark, sf0001).count()
+
+
+def test_failed_search_leaves_the_earlier_model_in_use(monkeypatch):
+    from restock.operators import fitting
+
+    def fail(*args, **kwargs):
+        raise ValueError("no model")
+
+    monkeypatch.setattr(fitting, "auto_arima", fail)
+    row = fitting._fit_row([1.0, 2.0, 4.0], ["2023-01-01"] * 3)
+    assert row["status"] == "fit_failed" and row["error"] == "ValueError: no model" and row["p"] is None and row["mean"] is None
+    row = fitting._fit_row([1.0, 2.0, 3.0], ["2023-01-01"] * 3, at_worst_mean=True)
+    assert row["status"] == "ok" and row["mean"] == 2.0 and row["error"]
