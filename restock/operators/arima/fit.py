@@ -198,7 +198,7 @@ def fit_arma(w: np.ndarray, p: int, q: int, constant: bool, max_iter: int = 25)
     return _fit_of(w, theta, p, q, constant, css, 0.0, e, converged)
 
 
-def fit_exactly(w: np.ndarray, start: Fit, max_iter: int = 10) -> Fit:
+def fit_exactly(w: np.ndarray, start: Fit, max_iter: int = 6) -> Fit:
     """The maximum-likelihood fit of the same order, from ``start``; that itself where it can't be improved.
 
     With the shocks' variance at its best value, the likelihood depends on one sum of squares:

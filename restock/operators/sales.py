@@ -79,33 +79,35 @@ def to_quantity(c: Column) -> Column:
 FOLIO_KEY = ["branch_id", "station_id", "folio"]
 
 
-def by_folio(df: DataFrame) -> DataFrame:
+def by_folio(df: DataFrame, tables, branches=None) -> DataFrame:
     """Hash-partition by folio, which tickets, lines and movements share.
 
     Both joins and the per-ticket sum then run with one shuffle per input, if the session lets
     joins reuse a partitioning on a subset of their keys; in other sessions this would only add
-    a shuffle. No count is given, so adaptive execution merges small partitions.
+    a shuffle. No count is given, so adaptive execution merges small partitions. Tables stored
+    in buckets are partitioned by folio already. A few listed branches are left to the planner,
+    which may broadcast their tickets and then needs no shuffle of the lines.
     """
     strict = df.sparkSession.conf.get("spark.sql.requireAllClusterKeysForCoPartition", "true").lower() != "false"
-    return df if strict else df.repartition(*FOLIO_KEY)
+    return df if strict or tables.in_buckets or isinstance(branches, list) else df.repartition(*FOLIO_KEY)
 
 
-def typed_movements(movements: DataFrame, branches=None) -> DataFrame:
+def typed_movements(tables, branches=None) -> DataFrame:
     """One row per movement key: k typed movements (repeats counted) and their quantity m.
 
     ``m`` is in 1/10000 units (see ``units``).
     """
-    typed = movements.where(branch_filter(F.col("branch_id"), branches) & F.col("move_type").isNotNull())
-    return (by_folio(typed).groupBy(*MOVE_KEY)
+    typed = tables.movements.where(branch_filter(F.col("branch_id"), branches) & F.col("move_type").isNotNull())
+    return (by_folio(typed, tables, branches).groupBy(*MOVE_KEY)
             .agg(F.count(F.lit(1)).alias("k"), F.sum(units("move_qty")).alias("m")))
 
 
 def ticket_product_groups(tables, start: str, end: str, branches=None) -> DataFrame:
     """Per dated ticket and product: q = summed quantity in 1/10000 units, and its line count."""
-    tickets = by_folio(valid_tickets(tables.tickets, start, end, branches))
+    tickets = by_folio(valid_tickets(tables.tickets, start, end, branches), tables, branches)
     lines = by_folio(tables.ticket_lines
-                      .where(branch_filter(F.col("branch_id"), branches))
-                      .select(*TICKET_KEY, "product_code", "qty"))
+                     .where(branch_filter(F.col("branch_id"), branches))
+                     .select(*TICKET_KEY, "product_code", "qty"), tables, branches)
     return (lines.join(tickets, TICKET_KEY, "inner")
             .groupBy(*TICKET_KEY, "product_code", "sale_date")
             .agg(F.sum(units("qty")).alias("q"), F.count(F.lit(1)).alias("lines")))
@@ -114,7 +116,7 @@ def ticket_product_groups(tables, start: str, end: str, branches=None) -> DataFr
 def matched_groups(tables, start: str, end: str, branches=None) -> DataFrame:
     """Ticket-product groups with at least one typed movement: q, k, m."""
     groups = ticket_product_groups(tables, start, end, branches)
-    return groups.join(typed_movements(tables.movements, branches), MOVE_KEY, "inner")
+    return groups.join(typed_movements(tables, branches), MOVE_KEY, "inner")
 
 
 def refused_keys(denied_sales: DataFrame, branches=None) -> DataFrame:

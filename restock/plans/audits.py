@@ -54,10 +54,10 @@ def lines_without_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = load_tables(spark, data_dir)
     branches = EXPORT_BRANCHES
-    tickets = by_folio(valid_tickets(tables.tickets, HISTORY_START, HISTORY_END, branches))
-    lines = (by_folio(tables.ticket_lines.where(F.col("branch_id").between(1, 39)))
+    tickets = by_folio(valid_tickets(tables.tickets, HISTORY_START, HISTORY_END, branches), tables)
+    lines = (by_folio(tables.ticket_lines.where(F.col("branch_id").between(1, 39)), tables)
              .join(tickets, TICKET_KEY, "inner"))
-    moves = (by_folio(tables.movements.where(F.col("branch_id").between(1, 39))).groupBy(*MOVE_KEY)
+    moves = (by_folio(tables.movements.where(F.col("branch_id").between(1, 39)), tables).groupBy(*MOVE_KEY)
              .agg(F.count_if(F.col("move_type").isNotNull()).alias("typed"),
                   F.count(F.lit(1)).alias("any_moves")))
     missing = (lines.join(moves, MOVE_KEY, "left")
@@ -96,7 +96,7 @@ def movement_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = load_tables(spark, data_dir)
     branches = EXPORT_BRANCHES
     groups = ticket_product_groups(tables, HISTORY_START, HISTORY_END, branches)
-    with_k = (groups.join(typed_movements(tables.movements, branches), MOVE_KEY, "left")
+    with_k = (groups.join(typed_movements(tables, branches), MOVE_KEY, "left")
               .withColumn("k", F.coalesce("k", F.lit(0)).cast("int")))
     per_key = (with_k.groupBy("branch_id", "station_id", "product_code", "k")
                .agg(F.count(F.lit(1)).alias("groups"), F.sum("q").alias("q_total"),
@@ -125,7 +125,7 @@ def uncatalogued_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = load_tables(spark, data_dir)
     branches = EXPORT_BRANCHES
     groups = (ticket_product_groups(tables, HISTORY_START, HISTORY_END, branches)
-              .join(typed_movements(tables.movements, branches).select(*MOVE_KEY),
+              .join(typed_movements(tables, branches).select(*MOVE_KEY),
                     MOVE_KEY, "left_semi"))
     per_key = (groups.groupBy("branch_id", "station_id", "product_code")
                .agg(F.sum("lines").alias("lines"), F.sum("q").alias("qty"),

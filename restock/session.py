@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     # Remove checkpoint files of this session once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+#: Adaptive execution only merges shuffle partitions, so it needs many to start with. These suit
+#: shuffles of about 1 TB; give more for larger tables, one for every 200 MB.
+CLUSTER_CONF = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "5000"}
 
 
 def build_session(master: str | None = None, app_name: str = "restock",
@@ -29,7 +32,8 @@ def build_session(master: str | None = None, app_name: str = "restock",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    cluster = {} if (master or "").startswith("local") else CLUSTER_CONF
+    for key, value in {**DEFAULT_CONF, **cluster, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

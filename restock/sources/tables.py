@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def registered_name(data_dir: str, name: str) -> str:
+    """The catalog name of a table that is stored in buckets (see ``restock.sources.snapshot``)."""
+    return f"restock_{md5(data_dir.rstrip('/').encode()).hexdigest()[:16]}_{name}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one source table with its declared schema (no inference).
 
@@ -20,6 +26,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     declared one makes the scan fail rather than silently re-typing it.
     """
     schema = SOURCE_SCHEMAS[name]
+    if spark.catalog.tableExists(registered_name(data_dir, name)):
+        return spark.table(registered_name(data_dir, name)).select(*schema.names)
     # Partition columns, as in a snapshot, are read last; keep the declared order.
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
@@ -42,6 +50,10 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
 
+    @property
+    def in_buckets(self) -> bool:
+        """Whether tickets, lines and movements are stored in buckets by folio."""
+        return self.spark.catalog.tableExists(registered_name(self.data_dir, "tickets"))
 
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         """A copy in which ``name`` is replaced by ``df`` (for example a filtered slice)."""

@@ -49,9 +49,9 @@ def sold_groups(tables, branches=EXPORT_BRANCHES) -> DataFrame:
     Groups without a typed movement, refused (product, branch, till) and
     uncatalogued codes are already removed, so a ticket only needs its sale date.
     """
-    lines = (by_folio(tables.ticket_lines.where(branch_filter(F.col("branch_id"), branches)))
+    lines = (by_folio(tables.ticket_lines.where(branch_filter(F.col("branch_id"), branches)), tables)
              .groupBy(*TICKET_KEY, "product_code").agg(F.sum(units("qty")).alias("q")))
-    return (lines.join(typed_movements(tables.movements, branches), MOVE_KEY, "inner")
+    return (lines.join(typed_movements(tables, branches), MOVE_KEY, "inner")
             .join(refused_keys(tables.denied_sales, branches), DENIED_KEY, "left_anti")
             .join(tables.products.select("product_code"), "product_code", "left_semi")
             .select(*TICKET_KEY, "product_code", (F.col("q") * (F.col("k") * F.col("k"))).alias("sold"),

@@ -29,16 +29,30 @@ def test_schema_mismatch_is_refused(spark):
         check_schema(spark, d, "branches")
 
 
-def test_history_from_a_snapshot(spark, sf0001, tmp_path):
-    from restock.plans.history import history
-    from restock.sources.snapshot import current_snapshot, load_snapshot
+def test_history_from_a_snapshot_shuffles_nothing_before_the_ticket_sums(spark, sf0001, tmp_path):
+    from restock.operators.sales import matched_groups
+    from restock.sources.snapshot import BUCKETED, current_snapshot, load_snapshot
+    from restock.sources.tables import load_tables, registered_name
 
-    load_snapshot(spark, sf0001, str(tmp_path))
+    load_snapshot(spark, sf0001, str(tmp_path), buckets=6)
+    for name in BUCKETED:  # as another session finds it
+        spark.sql(f"DROP TABLE {registered_name(current_snapshot(spark, str(tmp_path)), name)}")
     snapshot = current_snapshot(spark, str(tmp_path))
-    want, got = history(spark, sf0001), history(spark, snapshot)
+    want, got = history.history(spark, sf0001), history.history(spark, snapshot)
     assert got.dtypes == want.dtypes and want.count() > 0
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
 
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        def plan(data_dir):
+            groups = matched_groups(load_tables(spark, data_dir), "2022-01-01", "2023-12-31", range(1, 40))
+            return groups._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" in plan(sf0001)
+        assert "Exchange" not in plan(snapshot) and "SelectedBucketsCount: 6 out of 6" in plan(snapshot)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
 
 def test_a_month_that_loses_all_sales_is_cleared(spark, sf0001, tmp_path):
     from restock.plans.merge import merge_late_tickets, read_daily_table, write_daily_table
