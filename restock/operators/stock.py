@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from restock.operators.sales import units
 from restock.schemas import SERIES_KEY
 
 
@@ -21,6 +22,13 @@ def current_stock(stock_levels: DataFrame) -> DataFrame:
                  (F.countDistinct("on_hand") > 1).alias("conflicting")))
 
 
+def last_counts(stock_levels: DataFrame) -> DataFrame:
+    """Each product's latest count: counted_at and counted (1/10000 units), the smallest if several share the time."""
+    latest = F.max(F.struct("updated_at", (-units("on_hand")).alias("less")))
+    return (stock_levels.where("on_hand IS NOT NULL").groupBy(*SERIES_KEY).agg(latest.alias("last"))
+            .select(*SERIES_KEY, F.col("last.updated_at").alias("counted_at"), (-F.col("last.less")).alias("counted")))
+
+
 def stock_lookup(keys: DataFrame, stock_levels: DataFrame) -> DataFrame:
     """Attach on_hand to each (branch_id, product_code) of ``keys``.
 

@@ -21,9 +21,14 @@ DEFAULT_CONF = {
     # Remove checkpoint files of this session once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
-#: Adaptive execution only merges shuffle partitions, so it needs many to start with. These suit
-#: shuffles of about 1 TB; give more for larger tables, one for every 200 MB.
-CLUSTER_CONF = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "5000"}
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CLUSTER_CONF = {
+    # Adaptive execution only merges shuffle partitions, so it needs many to start with. These suit
+    # shuffles of about 1 TB; give more for larger tables, one for every 200 MB.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "5000",
+    # Streams that join tickets to lines keep more state than fits in memory.
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+}
 
 
 def build_session(master: str | None = None, app_name: str = "restock",

@@ -83,7 +83,7 @@ def incremental_daily_sales(spark: SparkSession, tickets: DataFrame, tables, wor
     log = f"{work_dir}/log"
     sinks.run(agg.writeStream.outputMode("update").foreachBatch(sinks.upsert_log_writer(log)),
               f"{work_dir}/checkpoint", available_now)
-    current = sinks.read_latest(spark, log, DAILY_KEY)
+    current = sinks.read_latest(spark, log, DAILY_KEY, agg.schema)
     return (current.join(tables.products.select("product_code", "product_name"), "product_code", "inner")
             .select("branch_id", "product_code", "product_name", to_quantity(F.col("units_sold")).alias("units_sold"),
                     "sale_date", to_quantity(F.col("units_moved")).alias("units_moved")))
@@ -106,7 +106,7 @@ def live_hourly_sales(spark: SparkSession, tickets: DataFrame, tables, work_dir:
     log = f"{work_dir}/log"
     sinks.run(agg.writeStream.outputMode("update").foreachBatch(sinks.upsert_log_writer(log)),
               f"{work_dir}/checkpoint", available_now)
-    return (sinks.read_latest(spark, log, ["branch_id", "hour"])
+    return (sinks.read_latest(spark, log, ["branch_id", "hour"], agg.schema)
             .select("branch_id", "hour", "tickets", "lines", F.col("units").cast("double").alias("units")))
 
 
@@ -118,7 +118,7 @@ def streaming_denied_demand(spark: SparkSession, refusals: DataFrame, work_dir:
     log = f"{work_dir}/log"
     sinks.run(agg.writeStream.outputMode("update").foreachBatch(sinks.upsert_log_writer(log)),
               f"{work_dir}/checkpoint", available_now)
-    return sinks.read_latest(spark, log, ["branch_id", "product_code", "denied_date"])
+    return sinks.read_latest(spark, log, ["branch_id", "product_code", "denied_date"], agg.schema)
 
 
 def windowed_sales_with_watermark(spark: SparkSession, tickets: DataFrame, tables, work_dir: str,
@@ -152,7 +152,7 @@ def windowed_sales_with_watermark(spark: SparkSession, tickets: DataFrame, table
     out = f"{work_dir}/hours"
     sinks.run(agg.writeStream.outputMode("append").format("parquet").option("path", out),
               f"{work_dir}/checkpoint", available_now)
-    return spark.read.parquet(out)
+    return sinks.read_log(spark, out, agg.schema)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -20,13 +21,18 @@ def upsert_log_writer(log_path: str):
     return write
 
 
-def read_latest(spark: SparkSession, log_path: str, key: list[str]) -> DataFrame | None:
-    """The latest row per key across all logged micro-batches."""
+def read_log(spark: SparkSession, log_path: str, schema: StructType) -> DataFrame:
+    """All logged rows; none, with the given columns, if nothing has arrived yet."""
     try:
-        log = spark.read.option("basePath", log_path).parquet(log_path)
+        return spark.read.option("basePath", log_path).parquet(log_path)
     except AnalysisException:
-        return None
-    values = [c for c in log.columns if c not in key and c not in ("_batch", "batch_id")]
+        return spark.createDataFrame([], schema)
+
+
+def read_latest(spark: SparkSession, log_path: str, key: list[str], schema: StructType) -> DataFrame:
+    """The latest row per key across all logged micro-batches."""
+    log = read_log(spark, log_path, StructType([*schema, StructField("_batch", LongType())]))
+    values = [c for c in schema.names if c not in key]
     latest = F.max_by(F.struct(*values), F.col("_batch"))
     return log.groupBy(*key).agg(latest.alias("v")).select(*key, *[F.col(f"v.{c}").alias(c) for c in values])
 
