@@ -13,6 +13,7 @@ from restock.operators.stock import stock_lookup
 from restock.plans.modeling import CURRENT_MODELS_SQL, FORECAST_STEPS_SQL
 from restock.schemas import SERIES_KEY
 from restock.session import scratch_path
+from restock.sources.csv_records import read_lines
 from restock.sources.model_store import forecasting_models
 from restock.sources.sales_csv import read_uploaded_files
 from restock.sources.tables import load_tables
@@ -160,7 +161,7 @@ def plan_uploaded_file(spark: SparkSession, data_dir: str, file: str, branch_id:
     tables = load_tables(spark, data_dir)
     request = spark.range(1).select(F.col("id").alias("upload_id"), F.lit(branch_id).cast("bigint").alias("branch_id"),
                                     F.lit(start_date).alias("start_date"), F.localtimestamp().alias("submitted_at"))
-    upload = spark.read.format("binaryFile").load(file).select(F.lit(0).cast("bigint").alias("upload_id"), "content")
+    upload = read_lines(spark, file).withColumn("upload_id", F.lit(0).cast("bigint"))
     models = current_models(forecasting_models(spark, store, tables.model_store))
     return write_report(request, read_uploaded_files(upload), models, tables.stock_levels, out_dir)
 
