@@ -65,7 +65,8 @@ def serialize(record: dict, date: str) -> bytes:
     lines = ["WARC/1.1", f"WARC-Date: {date}"]
     for name, header in HEADERS.items():
         if record[name] is not None:  # a line break in a value would end the header
-            lines.append(f"{header}: {record[name].replace('%', '%25').replace(chr(13), '%0D').replace(chr(10), '%0A')}")
+            values = record[name].split(" ") if name == "concurrent_to" else [record[name]]
+            lines += [f"{header}: {value.replace(chr(13), '%0D').replace(chr(10), '%0A')}" for value in values]
     if kind == "revisit":
         lines.append(f"WARC-Profile: {REVISIT_PROFILE}")
     lines += [f"WARC-Payload-Digest: sha1:{digest.decode()}",
@@ -82,8 +83,10 @@ def gzip_member(data: bytes, level: int) -> bytes:
 def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", level: int = 3) -> DataFrame:
     """Write each partition's records to ``<n>.warc.gz``, compressed record by record.
 
-    Records have the columns that ``responses`` returns. Returns one row per file: file,
-    n_records and kinds, the types of its records. ``level`` is gzip's: pages take about 3 %
+    Records have the columns that ``responses`` returns; ``concurrent_to`` may hold several ids,
+    separated by spaces. Line breaks in an address are written as %0D and %0A, and all else as it
+    is. Returns one row per file: file, n_records, kinds (the types of its records) and linking
+    (the types of those that name others). ``level`` is gzip's: pages take about 3 %
     more room at 3 than at 6, and half the time.
     """
     ship_package(records.sparkSession)
@@ -91,18 +94,20 @@ def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:0
     folder = absolute_uri(folder)
 
     def run(batches):
-        number, count, kinds = TaskContext.get().partitionId(), 0, set()
+        number, count, kinds, linking = TaskContext.get().partitionId(), 0, set(), set()
         with new_file(folder, f"{number:06d}.warc.gz") as out:
             for batch in batches:
                 for at in range(0, batch.num_rows, SLICE_ROWS):
                     for record in batch.slice(at, SLICE_ROWS).to_pylist():
                         out.write(gzip_member(serialize(record, date), level))
                         kinds.add(record["record_type"])
+                        linking.update([record["record_type"]] if record["concurrent_to"] else [])
                         count += 1
-        yield pa.RecordBatch.from_pydict({"file": [number], "n_records": [count], "kinds": [sorted(kinds)]},
-                                         pa.schema({"file": pa.int64(), "n_records": pa.int64(), "kinds": pa.list_(pa.string())}))
+        yield pa.RecordBatch.from_pydict({"file": [number], "n_records": [count], "kinds": [sorted(kinds)], "linking": [sorted(linking)]},
+                                         pa.schema({"file": pa.int64(), "n_records": pa.int64(), "kinds": pa.list_(pa.string()),
+                                                    "linking": pa.list_(pa.string())}))
 
-    return records.mapInArrow(run, "file long, n_records long, kinds array<string>").checkpoint()
+    return records.mapInArrow(run, "file long, n_records long, kinds array<string>, linking array<string>").checkpoint()
 
 
 def parse_records(file):
@@ -113,9 +118,11 @@ def parse_records(file):
             continue
         record, length, digest = dict.fromkeys(HEADERS), 0, None
         while (line := file.readline()).strip():
-            header, value = line.decode().rstrip("\r\n").split(": ", 1) if b": " in line else (line.decode().strip(" :\r\n"), "")
+            header, _, value = line.decode().rstrip("\r\n").partition(":")
+            value = value.strip(" \t")
             if name := names.get(header.lower()):
-                record[name] = value.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%")
+                again = name == "concurrent_to" and record[name]
+                record[name] = f"{record[name]} {value}" if again else value
             elif header.lower() == "content-length":
                 length = int(value)
             elif header.lower() == "warc-payload-digest":
@@ -161,15 +168,24 @@ def read_archives(files: DataFrame, folder: str, kinds: tuple[str, ...] = CAPTUR
 def assemble_transactions(files: DataFrame, folder: str) -> DataFrame:
     """One nested row per capture in the listed archives, wherever its other records are.
 
-    It holds the response or revisit, with the request and metadata concurrent to it. A capture
-    without one of them has null there; of several, that with the smallest id and payload is
-    taken. Requests and metadata that belong to no capture make no row.
+    It holds the response or revisit, with the request and metadata concurrent to it, whichever
+    of the records names the other. A capture without one of them has null there; of several,
+    that with the smallest id and payload is taken. Requests and metadata that belong to no
+    capture make no row.
     """
     captures = read_archives(files, folder, CAPTURES)
     captures = captures.select("record_id", F.struct(*HEADERS, "payload", "payload_bytes", "payload_digest").alias("response"))
     whole = F.struct("record_id", "target_uri", "payload")
-    companions = (read_archives(files, folder, COMPANIONS).where("concurrent_to is not null")
-                  .groupBy(F.col("concurrent_to").alias("record_id"))
-                  .agg(*[F.min(F.when(F.col("record_type") == kind, whole)).alias(kind) for kind in COMPANIONS]))
+    ids = F.split(F.coalesce("concurrent_to", F.lit("")), " ")
+    naming = files.where(F.arrays_overlap("linking", F.array(*map(F.lit, CAPTURES))))
+    captures_name = naming.count() > 0
+    companions = read_archives(files, folder, COMPANIONS).select(
+        "record_type", whole.alias("whole"), F.explode(F.array_union(ids, F.array("record_id")) if captures_name else ids).alias("of"))
+    if captures_name:
+        named = (read_archives(naming, folder, CAPTURES).where("concurrent_to is not null")
+                 .select(F.col("record_id").alias("capture"), F.explode(ids).alias("of")).distinct())
+        companions = companions.join(named, "of", "left").withColumn("of", F.coalesce("capture", "of"))
+    companions = companions.groupBy(F.col("of").alias("record_id")).agg(
+        *[F.min(F.when(F.col("record_type") == kind, F.col("whole"))).alias(kind) for kind in COMPANIONS])
     captures = captures.join(companions, "record_id", "left")
     return captures.select("record_id", "request", "response", "metadata")

@@ -30,7 +30,7 @@ def test_round_trip(spark, tmp_path):
         ("<urn:p:3>", "revisit", "<urn:p:1>", 4, None, False), ("<urn:p:4>", "revisit", "<urn:p:2>", 0, None, False),
         ("<urn:p:5>", "response", "", len(odd.encode()), odd, False), ("<urn:p:5>", "response", "", len(odd.encode()), odd, False),
         ("<urn:p:6>", "response", "", 1_500_000, CAPTURES[7][2], False), ("<urn:p:none>", "revisit", "<urn:p:1>", 4, None, False)]
-    assert {r.response.target_uri for r in got} == {URL, None}
+    assert {r.response.target_uri for r in got} == {URL.replace("\r\n", "%0D%0A"), None}
     digests = {r.record_id: r.response.payload_digest for r in got}
     assert digests["<urn:p:3>"] == digests["<urn:p:1>"] and digests["<urn:p:2>"] == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
 
@@ -42,6 +42,30 @@ def test_files_are_plain_warc(spark, tmp_path):
     assert [r["payload"] for r in parse_records(io.BytesIO(text))] == [b"x"]
 
 
+def test_headers_as_other_writers_have_them(spark, tmp_path):
+    address = "http://example.org/a%20b?c=%250A"
+    write_archives(records(spark, [(1, address, "x")]), str(tmp_path))
+    text = b"".join(gzip.decompress(f.read_bytes()) for f in sorted(tmp_path.glob("*.warc.gz")))
+    assert f"WARC-Target-URI: {address}\r\n".encode() in text
+    text = text.replace(b"WARC-Target-URI: ", b"WARC-Concurrent-To:<urn:a>\r\nwarc-concurrent-to:  <urn:b>\r\nWARC-Target-URI:")
+    [record] = parse_records(io.BytesIO(text))
+    assert (record["target_uri"], record["concurrent_to"]) == (address, "<urn:a> <urn:b>")
+
+
+def test_either_side_may_name_the_other(spark, tmp_path):
+    def record(kind, name, concurrent_to):
+        return kind, name, URL, concurrent_to, None, name.encode(), len(name), None
+
+    rows = [record("response", "<r:1>", "<q:1> <m:1>"), record("request", "<q:1>", None), record("metadata", "<m:1>", None),
+            record("response", "<r:2>", None), record("request", "<q:2>", "<r:2> <m:2>"), record("metadata", "<m:2>", "<r:2>"),
+            record("response", "<r:3>", "<q:3>"), record("request", "<q:3>", "<r:3>"), record("metadata", "<m:3>", "<q:3>"),
+            record("response", "<r:4>", None), record("request", "<q:4>", None)]
+    files = write_archives(spark.createDataFrame(rows, records(spark).schema), str(tmp_path))
+    got = {r.record_id: (r.request and r.request.record_id, r.metadata and r.metadata.record_id)
+           for r in assemble_transactions(files, str(tmp_path)).collect()}
+    assert got == {"<r:1>": ("<q:1>", "<m:1>"), "<r:2>": ("<q:2>", "<m:2>"), "<r:3>": ("<q:3>", "<m:3>"), "<r:4>": (None, None)}
+
+
 def test_no_rows(spark, tmp_path):
     empty = records(spark, [])
     assert assemble_transactions(write_archives(empty, str(tmp_path)), str(tmp_path)).count() == 0
