@@ -68,7 +68,8 @@ def train(series: DataFrame, store: str, earlier: DataFrame | None = None, key=S
 
 def own_store(spark: SparkSession, data_dir: str) -> str:
     """The model store of one folder of source tables, the same at every call, so that a stopped run can go on."""
-    return f"{checkpoint_root(spark)}/restock/model_store-{md5(data_dir.encode()).hexdigest()[:12]}"
+    source = load_tables(spark, data_dir).data_dir
+    return f"{checkpoint_root(spark)}/restock/model_store-{md5(source.encode()).hexdigest()[:12]}"
 
 
 def train_models(spark: SparkSession, data_dir: str, store: str | None = None, calendar: bool = False) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from hashlib import md5
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,7 +37,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class Tables:
     """Lazy handles on the source tables of one data set.
 
-    Each attribute is read on first use, so a job only plans scans of what it touches.
+    Each attribute is read on first use, so a job only plans scans of what it touches. Tables
+    from elsewhere, such as a database, are given with ``with_table``.
     """
 
     spark: SparkSession
@@ -62,26 +64,50 @@ class Tables:
         return copy
 
 
-def load_tables(spark: SparkSession, data_dir: str) -> Tables:
-    return Tables(spark, data_dir)
+def load_tables(spark: SparkSession, source: str | Tables) -> Tables:
+    """The tables of a folder; ready ``Tables`` are passed on, so every job takes either."""
+    return source if isinstance(source, Tables) else Tables(spark, source)
+
+
+def even_ranges(keys: DataFrame, column: str, parts: int) -> list[str]:
+    """SQL conditions that deal the rows to at most ``parts`` ranges of ``column`` with about as many rows each.
+
+    The bounds are quantiles of the key, so gaps and dense stretches do not matter; a single
+    value is never split. Together the conditions hold for every row once, nulls included.
+    """
+    bounds = sorted(set(keys.approxQuantile(column, [i / parts for i in range(1, parts)], 0.1 / parts)))
+    bounds = [int(b) for b in bounds]
+    if not bounds:
+        return ["1 = 1"]
+    return [f"{column} < {bounds[0]} OR {column} IS NULL",
+            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)), f"{column} >= {bounds[-1]}"]
 
 
 def jdbc_scan(spark: SparkSession, url: str, table: str, properties: dict | None = None,
-              partition_column: str | None = None, lower_bound: int | None = None,
-              upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+              partition_column: str | None = None, num_partitions: int = 64) -> DataFrame:
     """Read a table of the point-of-sale database over JDBC.
 
-    With a numeric ``partition_column`` and bounds the read is split into
-    ``num_partitions`` range queries that run in parallel on the executors; without
-    them the whole table arrives through one connection. The caller supplies the URL,
+    With a whole-number ``partition_column`` its values are read first, and the table then
+    arrives through ``num_partitions`` range queries of equal size that run in parallel on the
+    executors; without one it arrives through one connection. The caller supplies the URL,
     credentials and driver class in ``properties``.
     """
     props = dict(properties or {})
-    if partition_column is not None:
-        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
-                               upperBound=upper_bound, numPartitions=num_partitions,
-                               properties=props)
-    return spark.read.jdbc(url, table, properties=props)
+    whole = spark.read.jdbc(url, table, properties=props)
+    if partition_column is None:
+        return whole
+    return spark.read.jdbc(url, table, predicates=even_ranges(whole.select(partition_column), partition_column, num_partitions),
+                           properties=props)
+
+
+def jdbc_tables(spark: SparkSession, url: str, properties: dict | None = None, split_by: dict[str, str] | None = None) -> Tables:
+    """The source tables of a database under their own names, for use in place of a folder.
+
+    ``split_by`` names the column by which a large table is read in parallel.
+    """
+    split_by = {"tickets": "folio", "ticket_lines": "folio", "movements": "folio"} if split_by is None else split_by
+    scans = {name: jdbc_scan(spark, url, name, properties, split_by.get(name)).select(*schema.names) for name, schema in SOURCE_SCHEMAS.items()}
+    return Tables(spark, url, scans)
 
 
 def parameterized_query(spark: SparkSession, sql: str, args: dict | list | None = None,
