@@ -188,19 +188,22 @@ def forecast_evaluation(spark: SparkSession, data_dir: str, horizon: int = HORIZ
                     F.when(n > 0, F.lit(100.0) * array_sum(ratios) / n).alias("mape"))
 
 
-def models_needing_refit(spark: SparkSession, data_dir: str, cutoff: str = "2024-02-29") -> DataFrame:
-    """Series with sales after their current model's last day, or with no model at all."""
-    t = load_tables(spark, data_dir)
-    series = (sales_series(daily_sales(t, HISTORY_START, cutoff, EXPORT_BRANCHES)).where(F.col("n_obs") >= 2)
-              .select(*SERIES_KEY, "n_obs", F.col("last_date").alias("last_sale_date")))
-    models = current_models(t.model_store).select(*SERIES_KEY, F.col("last_date").alias("model_last_date"))
+def series_to_refit(series: DataFrame, models: DataFrame) -> DataFrame:
+    """Series of at least 2 values with sales after their model's last day, or with no model at all."""
+    series = series.where(F.col("n_obs") >= 2).select(*SERIES_KEY, "n_obs", F.col("last_date").alias("last_sale_date"))
     reason = (F.when(F.col("model_last_date").isNull(), "no_model")
               .when(F.col("last_sale_date") > F.col("model_last_date"), "new_sales"))
-    return (series.join(models, SERIES_KEY, "left").withColumn("reason", reason)
-            .where(F.col("reason").isNotNull())
+    return (series.join(models.select(*SERIES_KEY, F.col("last_date").alias("model_last_date")), SERIES_KEY, "left")
+            .withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select(*SERIES_KEY, "n_obs", "last_sale_date", "model_last_date", "reason"))
 
 
+def models_needing_refit(spark: SparkSession, data_dir: str, cutoff: str = "2024-02-29") -> DataFrame:
+    """Series with sales after their current model's last day, or with no model at all."""
+    t = load_tables(spark, data_dir)
+    return series_to_refit(sales_series(daily_sales(t, HISTORY_START, cutoff, EXPORT_BRANCHES)), current_models(t.model_store))
+
+
 def _models_with_series(spark, data_dir):
     """Current models with their series' values and its last day."""
     t = load_tables(spark, data_dir)
