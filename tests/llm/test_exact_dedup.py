@@ -1,10 +1,12 @@
 import hashlib
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
-from restock.llm.exact_dedup import duplicate_documents, exact_duplicates, merge_runs
+from restock.llm.exact_dedup import counting_filter, duplicate_documents, entries, exact_duplicates, merge_runs
 
 from .rows import ODD, none, odd
 
@@ -38,3 +40,35 @@ def test_merging_loses_no_count():
     values, counts = merge_runs([v for v, _ in runs], [c for _, c in runs])
     whole = np.unique(np.concatenate(parts), return_counts=True)
     assert (values == whole[0]).all() and (counts == whole[1]).all()
+
+
+def unpacked(packed, block_bits):
+    values, counts = [], []
+    for row in packed.to_pylist():
+        own, n = entries(block_bits, row["quotient_bits"], row["remainders"], row["markers"], row["repeats"])
+        values.append(own | np.uint64(row["block"] << (64 - block_bits)))
+        counts.append(n)
+    return np.concatenate(values), np.concatenate(counts)
+
+
+@pytest.mark.parametrize("block_bits", [6, 9, 17, 30])
+@pytest.mark.parametrize("n", [1, 2, 5_000])
+def test_filter_gives_back_every_fingerprint_and_count(block_bits, n):
+    random = np.random.default_rng(n)
+    drawn = np.r_[random.integers(0, 2**64, n, "u8"), np.uint64(2**64 - 1), np.uint64(0), random.integers(0, 99, n, "u8")]
+    values, counts = np.unique(drawn, return_counts=True)
+    got = unpacked(counting_filter(values, counts, block_bits), block_bits)
+    assert (got[0] == values).all() and (got[1] == counts).all()
+
+
+def test_filter_is_smaller_than_the_hashes_and_its_cost_does_not_follow_the_blocks():
+    values, counts = np.unique(np.random.default_rng(1).integers(0, 2**64, 100_000, "u8"), return_counts=True)
+    packed = counting_filter(values, counts, 8)
+    assert sum(len(v or b"") for c in ("remainders", "markers", "repeats") for v in packed.column(c).to_pylist()) < 6.5 * len(values)
+    times = []
+    for block_bits in (6, 20):
+        start = time.process_time()
+        for _ in range(5):
+            counting_filter(values, counts, block_bits)
+        times.append(time.process_time() - start)
+    assert times[1] < 5 * times[0] + 0.1
