@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,11 +20,15 @@ DOCUMENTS_PER_CLASS = 10_000
 THRESHOLD = 0.7
 #: Terms of at least this many letters are also found with one typing error.
 MISSPELLED_FROM = 5
+#: Words of one stem, of at least this many letters, are found in forms that no example had.
+STEM_FROM = 4
 #: Words on either side of a term that its context reaches to.
 WINDOW = 6
 
 _WORD = re.compile(r"\w+")
 _QUOTE = re.compile("[\"“”„«»]")
+#: A closing mark after the full stop still belongs to the sentence.
+_SENTENCE_END = re.compile("[.!?]+[\"“”»]?|\n")
 #: Words that announce that someone else's words follow.
 REPORTING = frozenset("said says called calls wrote quote quoted word term dijo dit sagte".split())
 
@@ -97,22 +101,36 @@ class ToxicityModel:
     #: Clean words that look like misspelled terms.
     clean: frozenset[str] = frozenset()
     weights: np.ndarray = field(default_factory=lambda: np.array([-5.0, 0, 0, 0]))
+    #: Beginnings that many terms share.
+    stems: frozenset[str] = frozenset()
 
     def matcher(self):
-        """A function of a word: 1 for a term, 0.5 for a misspelled one, else 0."""
+        """A function of a word: 1 for a term, 0.5 for a misspelled one or another form of its stem, else 0."""
         near = LexiconAutomaton(t for t in self.terms if len(t) >= MISSPELLED_FROM).nearby_term
+        lengths = sorted({len(stem) for stem in self.stems})
 
         def match(word: str) -> float:
-            if near(word) is None:
-                return 1.0 if word in self.terms else 0.0
-            return 1.0 if word in self.terms else 0.5 if len(word) >= MISSPELLED_FROM and word not in self.clean else 0.0
+            if word in self.terms:
+                return 1.0
+            if len(word) < MISSPELLED_FROM or word in self.clean:
+                return 0.0
+            return 0.5 if near(word) is not None or any(word[:n] in self.stems for n in lengths) else 0.0
         return match
 
 
+def between_marks(place: int, marks: list[int], sentence_ends: list[int]) -> bool:
+    """Whether a mark opens before the place and closes behind it, both in its sentence; stray marks elsewhere don't count."""
+    end = bisect_right(sentence_ends, place)
+    first = bisect_left(marks, sentence_ends[end - 1]) if end else 0
+    last = bisect_left(marks, sentence_ends[end]) if end < len(sentence_ends) else len(marks)
+    before = bisect_left(marks, place)
+    return (before - first) % 2 == 1 and before < last
+
+
 def evidence(text: str | None, match) -> np.ndarray:
     """What speaks for toxicity: 1, terms, misspelled terms and their density, each seen in context.
 
-    A term between quotation marks, or soon after a reporting word, counts a quarter; one with
+    A term between two quotation marks of its sentence, or soon after a reporting word, counts a quarter; one with
     another term nearby counts half as much again.
     """
     text = (text or "").lower()
@@ -122,11 +140,11 @@ def evidence(text: str | None, match) -> np.ndarray:
         return np.array([1.0, 0, 0, 0])
     marks = [m.start() for m in _QUOTE.finditer(text)]
     starts = [m.start() for m in _WORD.finditer(text)] if marks else []
+    ends = [m.end() for m in _SENTENCE_END.finditer(text)] if marks else []
     hits = [i for i, w in enumerate(words) if w in bad]
     sums = {1.0: 0.0, 0.5: 0.0}
     for n, i in enumerate(hits):
-        before = bisect_left(marks, starts[i]) if marks else 0
-        quoted = before % 2 == 1 and before < len(marks) or not REPORTING.isdisjoint(words[max(0, i - WINDOW):i])
+        quoted = marks and between_marks(starts[i], marks, ends) or not REPORTING.isdisjoint(words[max(0, i - WINDOW):i])
         company = n and i - hits[n - 1] <= WINDOW or n + 1 < len(hits) and hits[n + 1] - i <= WINDOW
         sums[match(words[i])] += 0.25 if quoted else 1.5 if company else 1.0
     total = sum(sums.values())
@@ -153,6 +171,20 @@ def learn_terms(words: DataFrame, toxic: int, clean: int) -> DataFrame:
     return words.where((F.col("in_toxic") > 0) & (ratio >= 10) & (surprise >= 12))
 
 
+def learn_stems(marking: list) -> frozenset[str]:
+    """Of the beginnings (ending in ``*``) that mark toxic documents, the longest that covers the same documents.
+
+    Those that say no more than one of their own words are left out.
+    """
+    covered = {r.word.rstrip("*"): 0 for r in marking}
+    for r in marking:
+        beginning = r.word.rstrip("*")
+        for n in range(STEM_FROM, len(beginning) + (not r.word.endswith("*"))):
+            if beginning[:n] in covered:
+                covered[beginning[:n]] = max(covered[beginning[:n]], r.in_toxic)
+    return frozenset(r.word[:-1] for r in marking if r.word.endswith("*") and r.in_toxic > covered[r.word[:-1]])
+
+
 def logistic(rows: np.ndarray, labels: np.ndarray, counts: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     """Weights of a logistic regression, by Newton's method; each row counts as often as ``counts`` says."""
     w = np.zeros(rows.shape[1])
@@ -181,12 +213,16 @@ def fit_toxicity(labelled: DataFrame, stands_for: dict[int, float] | None = None
 
     @F.arrow_udf("array<string>")
     def distinct_words(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(set(_WORD.findall((t.as_py() or "").lower()))) for t in texts], pa.list_(pa.string()))
+        found = []
+        for text in texts:
+            words = set(_WORD.findall((text.as_py() or "").lower()))
+            found.append(sorted(words | {f"{w[:n]}*" for w in words for n in range(STEM_FROM, len(w))}))
+        return pa.array(found, pa.list_(pa.string()))
 
     words = (sample.select("toxic", F.explode(distinct_words("text")).alias("word")).groupBy("word")
              .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean")).checkpoint())
-    terms = frozenset(r.word for r in learn_terms(words, sizes[1], sizes[0]).collect())
-    model = ToxicityModel(terms)
+    marking = learn_terms(words, sizes[1], sizes[0]).collect()
+    model = ToxicityModel(frozenset(r.word for r in marking if not r.word.endswith("*")), stems=learn_stems(marking))
 
     @F.arrow_udf("double")
     def looks_like(found: pa.Array) -> pa.Array:
@@ -194,7 +230,8 @@ def fit_toxicity(labelled: DataFrame, stands_for: dict[int, float] | None = None
         return pa.array([match(w.as_py()) for w in found], pa.float64())
 
     # A word that clean documents use is no typing error.
-    alike = words.where((F.length("word") >= MISSPELLED_FROM) & (F.col("in_clean") > 0)).where(looks_like("word") == 0.5)
+    known = words.where(~F.endswith("word", F.lit("*")) & (F.length("word") >= MISSPELLED_FROM) & (F.col("in_clean") > 0))
+    alike = known.where(looks_like("word") == 0.5)
     model.clean = frozenset(r.word for r in alike.select("word").collect())
     rows = sample.select("toxic", evidence_of(F.col("text"), model)).collect()
     counts = np.array([(stands_for or {}).get(r[0], 1.0) for r in rows])

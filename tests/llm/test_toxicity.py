@@ -38,13 +38,33 @@ def test_context():
     assert evidence(None, match).tolist() == [1, 0, 0, 0]
 
 
-def test_held_out_documents(spark, sf001):
-    labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "toxic")
-    rows = document_toxicity(spark, sf001).join(labels, "doc_id").toPandas()
-    clean = rows[rows.held_out & (rows.toxic == 0)]
-    english = spark.read.parquet(f"{sf001}/documents.parquet").where("lang = 'en'").select("doc_id").toPandas().doc_id
-    toxic = rows[rows.held_out & (rows.toxic == 1) & rows.doc_id.isin(english)]
-    assert clean.predicted.mean() <= 0.02 and toxic.predicted.mean() >= 0.7
+def test_only_marks_around_a_term_in_its_sentence_quote_it():
+    match = ToxicityModel(frozenset({"numpty"})).matcher()
+    plain = evidence("You are a numpty and you know it", match)
+    for text in ('5" pipe. You are a numpty and you "know" it', 'You are a numpty and you "know it', '"You" are a numpty and you "know" it'):
+        assert evidence(text, match)[1] == plain[1], text
+    for text in ('They were "a numpty" to him', '"Yes." They were «a numpty», "no"'):
+        assert 0 < evidence(text, match)[1] < plain[1], text
+
+
+def test_other_forms_of_a_stem(spark):
+    # Made-up words: many endings of one stem, each in a single document.
+    rows = [(i, f"er ist numptisch{'abcdefghijklmnopqrst'[i % 20]}{i} heute", 1) for i in range(40)]
+    rows += [(i, f"er ist gartenlich{i} heute numptische", 0) for i in range(100, 101)] + [(i, f"er ist gartenlich{i} heute", 0) for i in range(101, 400)]
+    model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert "numptisch" in model.stems and not any(s.startswith("garten") for s in model.stems)
+    match = model.matcher()
+    assert (match("numptischer"), match("numptische"), match("numpt"), match("gartenlich")) == (0.5, 0.0, 0.0, 0.0)
+
+
+def test_held_out_documents_of_every_language(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    languages = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
+    rows = document_toxicity(spark, folder).join(labels, "doc_id").join(languages, "doc_id").toPandas()
+    rows = rows[rows.held_out]
+    assert rows[rows.toxic == 0].groupby("lang").predicted.mean().max() <= 0.02
+    assert rows[rows.toxic == 1].groupby("lang").predicted.mean().min() >= 0.9
 
 
 def test_scores_do_not_depend_on_how_many_labels_are_drawn(spark, tmp_path, monkeypatch):
