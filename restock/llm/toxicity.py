@@ -6,6 +6,7 @@ import math
 import re
 from bisect import bisect_left, bisect_right
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ MISSPELLED_FROM = 5
 STEM_FROM = 4
 #: Words on either side of a term that its context reaches to.
 WINDOW = 6
+REMEMBERED_WORDS = 200_000
 
 _WORD = re.compile(r"\w+")
 _QUOTE = re.compile("[\"“”„«»]")
@@ -107,14 +109,16 @@ class ToxicityModel:
     def matcher(self):
         """A function of a word: 1 for a term, 0.5 for a misspelled one or another form of its stem, else 0."""
         near = LexiconAutomaton(t for t in self.terms if len(t) >= MISSPELLED_FROM).nearby_term
-        lengths = sorted({len(stem) for stem in self.stems})
+        lengths, beginnings = sorted({len(stem) for stem in self.stems}), {stem[:STEM_FROM] for stem in self.stems}
 
+        @lru_cache(REMEMBERED_WORDS)
         def match(word: str) -> float:
             if word in self.terms:
                 return 1.0
             if len(word) < MISSPELLED_FROM or word in self.clean:
                 return 0.0
-            return 0.5 if near(word) is not None or any(word[:n] in self.stems for n in lengths) else 0.0
+            inflected = word[:STEM_FROM] in beginnings and any(word[:n] in self.stems for n in lengths)
+            return 0.5 if inflected or near(word) is not None else 0.0
         return match
 
 
