@@ -11,7 +11,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from restock.plans import analytics, audits, history, lake, merge, modeling, planning, training
+from restock.plans import (analytics, audits, daily_demand, history, intervals, lake, merge, modeling, nightly, ordering, planning,
+                           reconciliation, stockouts, training)
 
 JOBS = {
     module.__name__.rsplit(".", 1)[-1] + "." + name: getattr(module, name)
@@ -33,6 +34,12 @@ JOBS = {
         (planning, ["plan_request_validation", "sales_upload_ingest", "upload_profile", "upload_unknown_codes",
                     "recent_observations", "products_in_upload", "product_search", "replenishment_report",
                     "report_summary", "reorder_totals", "series_status"]),
+        (daily_demand, ["calendar_forecast", "reorder_by_lead_time", "sparse_demand_forecast"]),
+        (ordering, ["retrain_and_report", "safety_stock_report", "branch_transfers"]),
+        (nightly, ["nightly_restock"]),
+        (intervals, ["forecast_intervals"]),
+        (reconciliation, ["reconciled_forecasts", "reconciliation_errors"]),
+        (stockouts, ["restock_replay"]),
         (lake, ["pos_snapshot_load"]),
         (merge, ["daily_sales_merge"]),
     ]
