@@ -11,8 +11,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from restock.plans import (analytics, audits, daily_demand, history, intervals, lake, merge, modeling, nightly, ordering, planning,
-                           reconciliation, stockouts, training)
+from restock.plans import (analytics, audits, best_method, daily_demand, history, intervals, lake, merge, modeling, nightly,
+                           ordering, planning, reconciliation, stockouts, training)
 
 JOBS = {
     module.__name__.rsplit(".", 1)[-1] + "." + name: getattr(module, name)
@@ -38,6 +38,7 @@ JOBS = {
         (ordering, ["retrain_and_report", "safety_stock_report", "branch_transfers"]),
         (nightly, ["nightly_restock"]),
         (intervals, ["forecast_intervals"]),
+        (best_method, ["best_method_forecast"]),
         (reconciliation, ["reconciled_forecasts", "reconciliation_errors"]),
         (stockouts, ["restock_replay"]),
         (lake, ["pos_snapshot_load"]),

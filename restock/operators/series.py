@@ -40,7 +40,7 @@ def sales_series(daily: DataFrame, key=SERIES_KEY, order=("sale_date",)) -> Data
 
 
 def calendar_series(series: DataFrame) -> DataFrame:
-    """Series re-expressed on the calendar: every day from first to last sale, 0 without sales.
+    """Series re-expressed on the calendar: every day from ``first_date`` to ``last_date``, 0 without sales.
 
     Takes and returns the layout of ``sales_series`` (``units`` and ``sale_dates``
     arrays), computed per row with array functions, so a model fitted on it forecasts

@@ -60,22 +60,26 @@ def _smoothed(values):
                        lambda level, x: level + SMOOTHING * (x - level))
 
 
-def sparse_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Croston's method: smooth the size of sales and the days between them apart.
+def with_sparse_demand(series: DataFrame) -> DataFrame:
+    """Add demand by Croston's method to series of at least 2 sales: smooth the size of sales and the days between them apart.
 
     Their ratio, less the Syntetos-Boylan correction for its bias, is the demand per day.
     """
-    series = training_series(spark, data_dir).where("n_obs >= 2")
     gaps = F.zip_with(F.slice("sale_dates", 2, F.size("sale_dates") - 1),
                       F.slice("sale_dates", 1, F.size("sale_dates") - 1),
                       lambda day, before: F.datediff(day, before).cast("double"))
     daily = (1 - SMOOTHING / 2) * F.col("size") / F.col("gap")
     return (series.withColumn("gaps", gaps)
-            .select(*SERIES_KEY, "n_obs", "last_date", _smoothed(F.col("units")).alias("size"),
-                    _smoothed(F.col("gaps")).alias("gap"))
+            .withColumns({"size": _smoothed(F.col("units")), "gap": _smoothed(F.col("gaps"))}).drop("gaps")
             .withColumn("daily_demand", daily).withColumn("demand_45_days", 45 * F.col("daily_demand")))
 
 
+def sparse_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily demand of every series with at least 2 sales, by Croston's method."""
+    return with_sparse_demand(training_series(spark, data_dir).where("n_obs >= 2")).select(
+        *SERIES_KEY, "n_obs", "last_date", "size", "gap", "daily_demand", "demand_45_days")
+
+
 # ---- Reference SQL (DuckDB) ------------------------------------------------------------
 
 SPARSE_DEMAND_FORECAST_SQL = f"""
