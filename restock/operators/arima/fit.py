@@ -15,7 +15,7 @@ import numpy as np
 
 from restock.operators.arima.kalman import exact_innovations
 from restock.operators.arima.kpss import differencing_order, is_constant
-from restock.operators.arima.recursions import ar_is_stationary, difference, ma_inverse_weights, ma_is_invertible
+from restock.operators.arima.recursions import ar_is_stationary, difference, ma_is_invertible, through_inverse_ma
 
 MAX_P = 5
 MAX_Q = 5
@@ -53,36 +53,31 @@ def _split(theta: np.ndarray, p: int, q: int, constant: bool):
 
 
 def _residuals(w: np.ndarray, theta: np.ndarray, p: int, q: int, constant: bool):
-    """Conditional residuals e, with the intermediate series needed for derivatives."""
+    """Conditional residuals e, and the deviations from the mean, needed for derivatives."""
     n = len(w)
     mu, ar, ma = _split(theta, p, q, constant)
     dev = w - mu
     u = dev.copy()
     for i in range(p):
         u[i + 1:] -= ar[i] * dev[: n - i - 1]
-    if q == 0:
-        return u, dev, None
-    pi = ma_inverse_weights(ma, n)
-    return np.convolve(u, pi)[:n], dev, pi
+    return through_inverse_ma(u, ma), dev
 
 
-def _jacobian(w, theta, p, q, constant, e, dev, pi) -> np.ndarray:
-    """Rows d e / d theta_k, each an MA-inverse-filtered input series."""
+def _jacobian(w, theta, p, q, constant, e, dev) -> np.ndarray:
+    """Rows d e / d theta_k. Those of one kind are the same filtered series, moved by their lag."""
     n = len(w)
     off = 1 if constant else 0
+    level = np.full(n, -1.0)
+    for i in range(p):
+        level[i + 1:] += theta[off + i]
+    level, by_ar, by_ma = through_inverse_ma(np.array([level, -dev, -e]), theta[off + p:])
     jac = np.zeros((off + p + q, n))
     if constant:
-        du = jac[0]
-        du -= 1.0
-        for i in range(p):
-            du[i + 1:] += theta[off + i]
+        jac[0] = level
     for i in range(p):
-        jac[off + i, i + 1:] = -dev[: n - i - 1]
+        jac[off + i, i + 1:] = by_ar[: n - i - 1]
     for j in range(q):
-        jac[off + p + j, j + 1:] = -e[: n - j - 1]
-    if pi is not None:
-        for r in range(len(jac)):
-            jac[r] = np.convolve(jac[r], pi)[:n]
+        jac[off + p + j, j + 1:] = by_ma[: n - j - 1]
     return jac
 
 
@@ -94,8 +89,19 @@ def _admissible(theta: np.ndarray, p: int, q: int, off: int) -> bool:
             and ma_is_invertible(vals[off + p:off + p + q], ROOT_MARGIN))
 
 
-def _hannan_rissanen(w: np.ndarray, p: int, q: int, constant: bool) -> np.ndarray:
-    """Starting values: long AR for shock estimates, then one least-squares regression."""
+def _shocks(x: np.ndarray, order: int) -> np.ndarray:
+    """Estimates of the shocks: the errors of a long autoregression."""
+    n = len(x)
+    lags = np.column_stack([x[order - i - 1: n - i - 1] for i in range(order)])
+    phi, *_ = np.linalg.lstsq(lags, x[order:], rcond=None)
+    return np.r_[np.zeros(order), x[order:] - lags @ phi]
+
+
+def _hannan_rissanen(w: np.ndarray, p: int, q: int, constant: bool, shocks: dict) -> np.ndarray:
+    """Starting values: long AR for shock estimates, then one least-squares regression.
+
+    ``shocks`` keeps the estimates for other orders of the same series.
+    """
     n = len(w)
     mu = float(w.mean()) if constant else 0.0
     x = w - mu
@@ -105,14 +111,13 @@ def _hannan_rissanen(w: np.ndarray, p: int, q: int, constant: bool) -> np.ndarra
     if p + q == 0:
         return start
     try:
-        resid = x.copy()
+        resid = x
         if q > 0:
             long_order = min(max(p + q, int(round(math.log(max(n, 2)) ** 2))), max(n // 3, 1))
             if n - long_order > long_order + 1:
-                cols = [x[long_order - i - 1: n - i - 1] for i in range(long_order)]
-                phi, *_ = np.linalg.lstsq(np.column_stack(cols), x[long_order:], rcond=None)
-                resid = np.zeros(n)
-                resid[long_order:] = x[long_order:] - np.column_stack(cols) @ phi
+                if (constant, long_order) not in shocks:
+                    shocks[constant, long_order] = _shocks(x, long_order)
+                resid = shocks[constant, long_order]
         lag = max(p, q)
         if n - lag <= p + q + 1:
             return start
@@ -178,11 +183,11 @@ def _fit_of(w, theta, p, q, constant, squares: float, log_variances: float, resi
                [float(v) for v in theta[off + p:off + p + q]], sigma2, -2.0 * loglik + 2.0 * (off + p + q + 1), residuals, converged)
 
 
-def fit_arma(w: np.ndarray, p: int, q: int, constant: bool, max_iter: int = 25) -> Fit | None:
+def fit_arma(w: np.ndarray, p: int, q: int, constant: bool, max_iter: int = 25, shocks: dict | None = None) -> Fit | None:
     """Fit ARMA(p, q) (with or without mean) to ``w`` by conditional least squares.
 
     Returns None when there are no residual degrees of freedom or no admissible
-    (stationary and invertible) fit is found.
+    (stationary and invertible) fit is found. Fits of several orders to the same ``w`` can share ``shocks``.
     """
     w = np.asarray(w, dtype=float)
     off = int(constant)
@@ -190,7 +195,7 @@ def fit_arma(w: np.ndarray, p: int, q: int, constant: bool, max_iter: int = 25)
         return None
     with np.errstate(over="ignore", invalid="ignore"):
         theta, (e, *_), converged = _least_squares(
-            _hannan_rissanen(w, p, q, constant), lambda t: _residuals(w, t, p, q, constant),
+            _hannan_rissanen(w, p, q, constant, {} if shocks is None else shocks), lambda t: _residuals(w, t, p, q, constant),
             lambda t, state: _jacobian(w, t, p, q, constant, *state), lambda t: _admissible(t, p, q, off), max_iter)
         css = float(e @ e)
     if not math.isfinite(css) or not _admissible(theta, p, q, off):
@@ -263,12 +268,13 @@ def auto_arima(y, max_p: int = MAX_P, max_q: int = MAX_Q,
     result.d = d
     allow_const = d <= 1
     tried: dict[tuple[int, int, bool], Fit | None] = {}
+    shocks: dict = {}
 
     def attempt(p, q, c):
         key = (p, q, c)
         if key in tried or p > max_p or q > max_q or p < 0 or q < 0:
             return
-        fit = fit_arma(w, p, q, c)
+        fit = fit_arma(w, p, q, c, shocks=shocks)
         tried[key] = fit
         result.trials.append((p, d, q, c, fit.aic if fit else None))
         if fit is not None and (result.fit is None or fit.aic < result.fit.aic - 1e-9):

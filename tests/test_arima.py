@@ -8,7 +8,7 @@ import pytest
 from restock.operators.arima.fit import auto_arima, fit_arma, fit_exactly
 from restock.operators.arima.kalman import exact_loglik
 from restock.operators.arima.kpss import differencing_order, kpss_statistic
-from restock.operators.arima.recursions import ar_is_stationary, forecast, innovations
+from restock.operators.arima.recursions import ar_is_stationary, forecast, innovations, through_inverse_ma
 from tests.arma import arma_autocovariance, dense_loglik
 
 
@@ -116,3 +116,10 @@ def test_forecast_and_innovations_closed_forms():
     assert np.allclose(forecast([10.0, 12.0, 14.0], [], 1, 2.0, [], [], 45), [14 + 2 * h for h in range(1, 46)])
     e = innovations(np.array([1.0, 2.0, 3.0]), 0.0, [0.5], [])
     assert np.allclose(e, [1.0, 1.5, 2.0])
+
+
+@pytest.mark.parametrize("ma", [[], [0.5], [-0.999], [0.3, -0.6], [1.9, 0.905], [0.2, 0.1, -0.3, 0.1, 0.4]])
+def test_inverse_filter_equals_the_recursion(ma):
+    rows = np.random.default_rng(2).normal(size=(3, 700))
+    for n in (1, 7, 150, 700):
+        assert np.allclose(through_inverse_ma(rows[:, :n], ma), [innovations(row[:n], 0.0, [], ma) for row in rows], rtol=1e-8, atol=1e-8)
