@@ -97,7 +97,7 @@ def _shocks(x: np.ndarray, order: int) -> np.ndarray:
     return np.r_[np.zeros(order), x[order:] - lags @ phi]
 
 
-def _hannan_rissanen(w: np.ndarray, p: int, q: int, constant: bool, shocks: dict) -> np.ndarray:
+def hannan_rissanen(w: np.ndarray, p: int, q: int, constant: bool, shocks: dict) -> np.ndarray:
     """Starting values: long AR for shock estimates, then one least-squares regression.
 
     ``shocks`` keeps the estimates for other orders of the same series.
@@ -174,7 +174,7 @@ def _least_squares(theta: np.ndarray, residuals, jacobian, admissible, max_iter:
     return theta, state, False
 
 
-def _fit_of(w, theta, p, q, constant, squares: float, log_variances: float, residuals, converged) -> Fit:
+def fit_of(w, theta, p, q, constant, squares: float, log_variances: float, residuals, converged) -> Fit:
     """The fit with its variance and AIC, given the sum of squares over the errors' relative variances."""
     n, off = len(w), int(constant)
     sigma2 = max(squares / n, 1e-10 * (1.0 + float(np.mean(w * w))))
@@ -195,12 +195,12 @@ def fit_arma(w: np.ndarray, p: int, q: int, constant: bool, max_iter: int = 25,
         return None
     with np.errstate(over="ignore", invalid="ignore"):
         theta, (e, *_), converged = _least_squares(
-            _hannan_rissanen(w, p, q, constant, {} if shocks is None else shocks), lambda t: _residuals(w, t, p, q, constant),
+            hannan_rissanen(w, p, q, constant, {} if shocks is None else shocks), lambda t: _residuals(w, t, p, q, constant),
             lambda t, state: _jacobian(w, t, p, q, constant, *state), lambda t: _admissible(t, p, q, off), max_iter)
         css = float(e @ e)
     if not math.isfinite(css) or not _admissible(theta, p, q, off):
         return None
-    return _fit_of(w, theta, p, q, constant, css, 0.0, e, converged)
+    return fit_of(w, theta, p, q, constant, css, 0.0, e, converged)
 
 
 def fit_exactly(w: np.ndarray, start: Fit, max_iter: int = 6) -> Fit:
@@ -234,7 +234,46 @@ def fit_exactly(w: np.ndarray, start: Fit, max_iter: int = 6) -> Fit:
         return start
     if not (math.isfinite(squares) and math.isfinite(logs)):
         return start
-    return _fit_of(w, theta, p, q, constant, squares, logs, e, converged)
+    return fit_of(w, theta, p, q, constant, squares, logs, e, converged)
+
+
+def _stepwise(result: SearchResult, allow_const: bool, max_p: int, max_q: int):
+    """The stepwise search: yields the (p, q, constant) to try next, takes their fits, and keeps the best in ``result``."""
+    tried = set()
+
+    def attempt(orders):
+        new = [o for o in dict.fromkeys(orders) if o not in tried and 0 <= o[0] <= max_p and 0 <= o[1] <= max_q]
+        tried.update(new)
+        for (p, q, c), fit in zip(new, (yield new)):
+            result.trials.append((p, result.d, q, c, fit.aic if fit else None))
+            if fit is not None and (result.fit is None or fit.aic < result.fit.aic - 1e-9):
+                result.fit, result.status = fit, "ok"
+
+    starts = [(2, 2, allow_const), (0, 0, allow_const), (1, 0, allow_const), (0, 1, allow_const)]
+    if allow_const:
+        starts.append((0, 0, False))
+    yield from attempt(starts)
+    while result.fit is not None:
+        best = result.fit
+        cp, cq, cc = best.p, best.q, best.constant
+        moves = [(cp - 1, cq, cc), (cp + 1, cq, cc), (cp, cq - 1, cc), (cp, cq + 1, cc),
+                 (cp - 1, cq - 1, cc), (cp + 1, cq + 1, cc), (cp - 1, cq + 1, cc), (cp + 1, cq - 1, cc)]
+        if allow_const:
+            moves.append((cp, cq, not cc))
+        yield from attempt(moves)
+        if result.fit is best:
+            break
+
+
+def begin_search(y: np.ndarray, max_p: int = MAX_P, max_q: int = MAX_Q):
+    """A search's result so far, the differenced series and the steps to come (None if there is nothing to search)."""
+    if len(y) < 2:
+        return SearchResult("too_short"), y, None
+    if is_constant(y):
+        fit = Fit(0, 0, True, float(y[0]), [], [], 0.0, float("nan"), np.zeros(len(y)))
+        return SearchResult("ok", 0, fit, [(0, 0, 0, True, None)]), y, None
+    result = SearchResult("fit_failed", differencing_order(y))
+    return result, difference(y, result.d), _stepwise(result, result.d <= 1, max_p, max_q)
 
 
 def auto_arima(y, max_p: int = MAX_P, max_q: int = MAX_Q,
@@ -248,54 +287,23 @@ def auto_arima(y, max_p: int = MAX_P, max_q: int = MAX_Q,
     model's coefficients, variance and AIC are those of its exact likelihood.
     """
     y = np.asarray(y, dtype=float)
-    if len(y) < 2:
-        return SearchResult("too_short")
-    if is_constant(y) and order is None:
-        fit = Fit(0, 0, True, float(y[0]), [], [], 0.0, float("nan"), np.zeros(len(y)))
-        return SearchResult("ok", 0, fit, [(0, 0, 0, True, None)])
-    result = SearchResult("fit_failed")
-    if order is not None:
+    if order is not None and len(y) >= 2:
         p, d, q = order
-        w = difference(y, d)
+        result, w = SearchResult("fit_failed", d), difference(y, d)
         fit = fit_arma(w, p, q, d <= 1) if len(w) else None
-        result.d = d
         result.trials.append((p, d, q, d <= 1, fit.aic if fit else None))
         if fit is not None:
             result.status, result.fit = "ok", fit_exactly(w, fit)
         return result
-    d = differencing_order(y)
-    w = difference(y, d)
-    result.d = d
-    allow_const = d <= 1
-    tried: dict[tuple[int, int, bool], Fit | None] = {}
-    shocks: dict = {}
-
-    def attempt(p, q, c):
-        key = (p, q, c)
-        if key in tried or p > max_p or q > max_q or p < 0 or q < 0:
-            return
-        fit = fit_arma(w, p, q, c, shocks=shocks)
-        tried[key] = fit
-        result.trials.append((p, d, q, c, fit.aic if fit else None))
-        if fit is not None and (result.fit is None or fit.aic < result.fit.aic - 1e-9):
-            result.fit = fit
-
-    starts = [(2, 2, allow_const), (0, 0, allow_const), (1, 0, allow_const), (0, 1, allow_const)]
-    if allow_const:
-        starts.append((0, 0, False))
-    for p, q, c in starts:
-        attempt(p, q, c)
-    while result.fit is not None:
-        best = result.fit
-        cp, cq, cc = best.p, best.q, best.constant
-        moves = [(cp - 1, cq, cc), (cp + 1, cq, cc), (cp, cq - 1, cc), (cp, cq + 1, cc),
-                 (cp - 1, cq - 1, cc), (cp + 1, cq + 1, cc), (cp - 1, cq + 1, cc), (cp + 1, cq - 1, cc)]
-        if allow_const:
-            moves.append((cp, cq, not cc))
-        for mv in moves:
-            attempt(*mv)
-        if result.fit is best:
-            break
-    if result.fit is not None:
-        result.status, result.fit = "ok", fit_exactly(w, result.fit)
+    result, w, steps = begin_search(y, max_p, max_q)
+    if steps:
+        shocks: dict = {}
+        orders = next(steps)
+        while orders is not None:
+            try:
+                orders = steps.send([fit_arma(w, *o, shocks=shocks) for o in orders])
+            except StopIteration:
+                orders = None
+        if result.fit is not None:
+            result.fit = fit_exactly(w, result.fit)
     return result
