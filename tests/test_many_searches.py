@@ -28,7 +28,7 @@ def test_each_series_gets_the_model_it_gets_alone(count, shortest, longest):
         if alone.fit:
             assert (together.fit.p, together.fit.q, together.fit.constant) == (alone.fit.p, alone.fit.q, alone.fit.constant)
             assert together.fit.aic == pytest.approx(alone.fit.aic, rel=1e-6, nan_ok=True)
-            assert together.fit.residuals == pytest.approx(alone.fit.residuals, abs=1e-2)
+            assert together.fit.residuals == pytest.approx(alone.fit.residuals, abs=1e-3)
 
 
 def test_series_are_not_searched_one_by_one(monkeypatch):
