@@ -44,6 +44,11 @@ def test_lines_and_tickets_meet_in_any_order_and_across_restarts(job):
     assert job(counts=recount) == [(1, "a", 40, 0, 40)]
 
 
+def test_what_waits_for_ever_is_in_a_table_not_in_a_state_store(job, tmp_path):
+    job(lines=[(7, "a", 2)], tickets=[(7, "2024-01-01 12:00:01")])
+    assert (tmp_path / "job/arrived").exists() and not (tmp_path / "job/checkpoint/state").exists()
+
+
 def test_old_state_is_dropped_only_where_asked(spark, tmp_path):
     for name in ("tickets", "ticket_lines"):
         spark.createDataFrame([], SOURCE_SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}")
