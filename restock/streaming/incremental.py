@@ -4,8 +4,8 @@ Tickets arrive as a stream (in the order they reach the store, late ones include
 lines, movements, refusals and the catalogue are static. Everything that depends
 only on static tables is computed once and written to the shared checkpoint folder
 before the stream starts, so each micro-batch only joins its own tickets to it.
-Aggregates live in Spark's state store (update mode) and are upserted to a log by
-``foreachBatch``; offsets and state survive restarts through the checkpoint.
+Totals are sums, so ``foreachBatch`` logs what each micro-batch adds to them and nothing is
+kept in a state store; only hours that close by a watermark need one.
 """
 
 from __future__ import annotations
@@ -64,13 +64,19 @@ def _dated(tickets: DataFrame, start: str, end: str, branches) -> DataFrame:
             .where(F.col("sale_time").isNotNull()))
 
 
+def _running_totals(spark: SparkSession, rows: DataFrame, key: list[str], work_dir: str, available_now: bool) -> DataFrame:
+    """Run (or resume) a stream of rows; return the sums of their other columns per key so far."""
+    log = f"{work_dir}/log"
+    sinks.run(rows.writeStream.foreachBatch(sinks.totals_writer(log, key)), f"{work_dir}/checkpoint", available_now)
+    return sinks.read_totals(spark, log, key, rows.schema)
+
+
 def incremental_daily_sales(spark: SparkSession, tickets: DataFrame, tables, work_dir: str,
                             start: str = HISTORY_START, end: str = HISTORY_END,
                             branches=EXPORT_BRANCHES, available_now: bool = True) -> DataFrame:
     """Run (or resume) the streaming daily-sales aggregation; return the current table.
 
-    No watermark is set: a ticket may arrive weeks after its sale day and must
-    still update that day, so every (branch, product, day) keeps its state.
+    No watermark is set: a ticket may arrive weeks after its sale day and still adds to that day.
     """
     static_path = f"{work_dir}/sold_groups"
     if not _exists(spark, static_path):
@@ -78,12 +84,8 @@ def incremental_daily_sales(spark: SparkSession, tickets: DataFrame, tables, wor
     groups = spark.read.parquet(static_path)
     dated = (_dated(tickets, start, end, branches).withColumn("sale_date", F.col("sale_time").cast("date"))
              .where(in_date_range(F.col("sale_date"), start, end)))
-    agg = (dated.join(groups, TICKET_KEY, "inner").groupBy(*DAILY_KEY)
-           .agg(F.sum("sold").alias("units_sold"), F.sum("moved").alias("units_moved")))
-    log = f"{work_dir}/log"
-    sinks.run(agg.writeStream.outputMode("update").foreachBatch(sinks.upsert_log_writer(log)),
-              f"{work_dir}/checkpoint", available_now)
-    current = sinks.read_latest(spark, log, DAILY_KEY, agg.schema)
+    sold = dated.join(groups, TICKET_KEY, "inner").select(*DAILY_KEY, F.col("sold").alias("units_sold"), F.col("moved").alias("units_moved"))
+    current = _running_totals(spark, sold, DAILY_KEY, work_dir, available_now)
     return (current.join(tables.products.select("product_code", "product_name"), "product_code", "inner")
             .select("branch_id", "product_code", "product_name", to_quantity(F.col("units_sold")).alias("units_sold"),
                     "sale_date", to_quantity(F.col("units_moved")).alias("units_moved")))

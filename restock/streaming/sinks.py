@@ -1,9 +1,9 @@
-"""An upsert log for streaming aggregates, written with ``foreachBatch``.
+"""Running totals of a stream, kept as a log that is written with ``foreachBatch``.
 
-Each micro-batch writes the new values of the keys it changed to
-``<log>/batch_id=<n>/``, overwriting that folder, so a batch replayed after a restart
-replaces its own output instead of adding to it. The current table is the latest
-value per key. Spark's checkpoint keeps the source offsets and aggregation state.
+Each micro-batch writes what it adds to the totals of its keys to ``<log>/batch_id=<n>/``,
+overwriting that folder, so a batch replayed after a restart replaces its own output instead
+of adding to it. The current table is the sum over all batches. Sums and counts need no
+state besides: Spark's checkpoint only keeps the source offsets.
 """
 
 from __future__ import annotations
@@ -14,6 +14,17 @@ from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 
+def totals_writer(log_path: str, key: list[str]):
+    """Log the sums per key of a micro-batch's other columns."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals(batch, key, batch.columns).write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+    return write
+
+
+def totals(rows: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(*[F.sum(c).alias(c) for c in columns if c not in key])
+
+
 def upsert_log_writer(log_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
@@ -29,6 +40,11 @@ def read_log(spark: SparkSession, log_path: str, schema: StructType) -> DataFram
         return spark.createDataFrame([], schema)
 
 
+def read_totals(spark: SparkSession, log_path: str, key: list[str], schema: StructType) -> DataFrame:
+    """The totals per key over all logged micro-batches."""
+    return totals(read_log(spark, log_path, schema), key, schema.names)
+
+
 def read_latest(spark: SparkSession, log_path: str, key: list[str], schema: StructType) -> DataFrame:
     """The latest row per key across all logged micro-batches."""
     log = read_log(spark, log_path, StructType([*schema, StructField("_batch", LongType())]))
