@@ -102,13 +102,10 @@ def live_hourly_sales(spark: SparkSession, tickets: DataFrame, tables, work_dir:
     per_ticket = spark.read.parquet(static_path)
     dated = _dated(tickets, "0001-01-01", "9999-12-31", None).withColumn(
         "hour", _hour(F.col("sale_time")))
-    agg = (dated.join(per_ticket, TICKET_KEY, "left_outer").groupBy("branch_id", "hour")
-           .agg(F.count(F.lit(1)).alias("tickets"), F.sum(F.coalesce("n_lines", F.lit(0))).alias("lines"),
-                F.sum("qty").alias("units")))
-    log = f"{work_dir}/log"
-    sinks.run(agg.writeStream.outputMode("update").foreachBatch(sinks.upsert_log_writer(log)),
-              f"{work_dir}/checkpoint", available_now)
-    return (sinks.read_latest(spark, log, ["branch_id", "hour"], agg.schema)
+    counted = (dated.join(per_ticket, TICKET_KEY, "left_outer")
+               .select("branch_id", "hour", F.lit(1).alias("tickets"), F.coalesce("n_lines", F.lit(0)).alias("lines"),
+                       F.col("qty").alias("units")))
+    return (_running_totals(spark, counted, ["branch_id", "hour"], work_dir, available_now)
             .select("branch_id", "hour", "tickets", "lines", F.col("units").cast("double").alias("units")))
 
 
