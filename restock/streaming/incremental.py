@@ -112,12 +112,9 @@ def live_hourly_sales(spark: SparkSession, tickets: DataFrame, tables, work_dir:
 def streaming_denied_demand(spark: SparkSession, refusals: DataFrame, work_dir: str,
                             available_now: bool = True) -> DataFrame:
     """Refusals and requested quantity per branch, product and day, accumulated as they arrive."""
-    agg = (refusals.groupBy("branch_id", "product_code", F.col("denied_at").cast("date").alias("denied_date"))
-           .agg(F.count(F.lit(1)).alias("denials"), F.sum("qty_requested").alias("qty_requested")))
-    log = f"{work_dir}/log"
-    sinks.run(agg.writeStream.outputMode("update").foreachBatch(sinks.upsert_log_writer(log)),
-              f"{work_dir}/checkpoint", available_now)
-    return sinks.read_latest(spark, log, ["branch_id", "product_code", "denied_date"], agg.schema)
+    counted = refusals.select("branch_id", "product_code", F.col("denied_at").cast("date").alias("denied_date"),
+                              F.lit(1).alias("denials"), "qty_requested")
+    return _running_totals(spark, counted, ["branch_id", "product_code", "denied_date"], work_dir, available_now)
 
 
 def windowed_sales_with_watermark(spark: SparkSession, tickets: DataFrame, tables, work_dir: str,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -25,13 +25,6 @@ def totals(rows: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
     return rows.groupBy(*key).agg(*[F.sum(c).alias(c) for c in columns if c not in key])
 
 
-def upsert_log_writer(log_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}"))
-    return write
-
-
 def read_log(spark: SparkSession, log_path: str, schema: StructType) -> DataFrame:
     """All logged rows; none, with the given columns, if nothing has arrived yet."""
     try:
@@ -45,14 +38,6 @@ def read_totals(spark: SparkSession, log_path: str, key: list[str], schema: Stru
     return totals(read_log(spark, log_path, schema), key, schema.names)
 
 
-def read_latest(spark: SparkSession, log_path: str, key: list[str], schema: StructType) -> DataFrame:
-    """The latest row per key across all logged micro-batches."""
-    log = read_log(spark, log_path, StructType([*schema, StructField("_batch", LongType())]))
-    values = [c for c in schema.names if c not in key]
-    latest = F.max_by(F.struct(*values), F.col("_batch"))
-    return log.groupBy(*key).agg(latest.alias("v")).select(*key, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
 def run(query_builder, checkpoint: str, available_now: bool = True, timeout_s: int | None = None):
     """Start a streaming query and, for a bounded run, wait until it has drained its input."""
     writer = query_builder.option("checkpointLocation", checkpoint)
