@@ -20,6 +20,7 @@ from restock.schemas import DENIED_KEY, MOVE_KEY, SOURCE_SCHEMAS, TICKET_KEY, TI
 from restock.streaming import sinks
 
 DAILY_KEY = ["branch_id", "product_code", "sale_date"]
+HOUR_PARTITIONS = 8
 
 
 def _hour(time):
@@ -138,7 +139,9 @@ def windowed_sales_with_watermark(spark: SparkSession, tickets: DataFrame, table
     dated = (_dated(tickets, "0001-01-01", "9999-12-31", None)
              .withColumn("sale_ts", F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, F.col("sale_time"))))
              .withWatermark("sale_ts", allowance))
-    agg = (dated.join(per_ticket, TICKET_KEY, "left_outer")
+    # Open hours are few however many tickets there are; only the join needs many partitions.
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    agg = (dated.repartition(spread, *TICKET_KEY).join(per_ticket.repartition(spread, *TICKET_KEY), TICKET_KEY, "left_outer")
            .groupBy("branch_id", F.window("sale_ts", "1 hour").alias("w"))
            .agg(F.count(F.lit(1)).alias("tickets"), F.sum(F.coalesce("n_lines", F.lit(0))).alias("lines"),
                 F.sum("qty").alias("units"))
@@ -146,8 +149,9 @@ def windowed_sales_with_watermark(spark: SparkSession, tickets: DataFrame, table
                    F.timestamp_add("SECOND", F.unix_seconds("w.end"), epoch).alias("hour_end"), "tickets", "lines",
                    F.col("units").cast("double").alias("units")))
     out = f"{work_dir}/hours"
-    sinks.run(agg.writeStream.outputMode("append").format("parquet").option("path", out),
-              f"{work_dir}/checkpoint", available_now)
+    with sinks.state_partitions(spark, HOUR_PARTITIONS):
+        sinks.run(agg.writeStream.outputMode("append").format("parquet").option("path", out),
+                  f"{work_dir}/checkpoint", available_now)
     return sinks.read_log(spark, out, agg.schema)
 
 

@@ -8,6 +8,8 @@ state besides: Spark's checkpoint only keeps the source offsets.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -49,3 +51,18 @@ def run(query_builder, checkpoint: str, available_now: bool = True, timeout_s: i
         if q.exception() is not None:
             raise q.exception()
     return q
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int):
+    """Streams that are first started inside keep their state in so many partitions.
+
+    Every partition's state is stored anew in each micro-batch, which costs more than a small state itself.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
