@@ -20,13 +20,14 @@ def repeated_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeated rows per raw table (every column equal, NULLs equal to NULLs).
 
     One grouping on all columns gives both counts: its groups are the distinct rows
-    and the sum of group sizes the total.
+    and the sum of group sizes the total. Rows are dealt out before they are grouped: few repeat,
+    so a task that read a large file would hold nearly all its rows in memory to save nothing.
     """
     tables = load_tables(spark, data_dir)
     parts = []
     for name in AUDITED_TABLES:
         df = getattr(tables, name)
-        parts.append(df.groupBy(*df.columns).count()
+        parts.append(df.repartition(*df.columns).groupBy(*df.columns).count()
                      .agg(F.lit(name).alias("table_name"), F.sum("count").alias("rows"),
                           F.count(F.lit(1)).alias("distinct_rows")))
     out = parts[0]

@@ -19,3 +19,8 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, query, sql):
     assert_matches_sql(query(spark, sf001), sf001, sql)
+
+
+def test_rows_are_dealt_out_before_repeats_are_counted(spark, sf0001):
+    plan = U.repeated_row_audit(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == len(U.AUDITED_TABLES)
