@@ -97,6 +97,11 @@ def _shocks(x: np.ndarray, order: int) -> np.ndarray:
     return np.r_[np.zeros(order), x[order:] - lags @ phi]
 
 
+def long_order(n: int, p: int, q: int) -> int:
+    """The order of the autoregression that estimates the shocks of ``n`` values."""
+    return min(max(p + q, int(round(math.log(max(n, 2)) ** 2))), max(n // 3, 1))
+
+
 def hannan_rissanen(w: np.ndarray, p: int, q: int, constant: bool, shocks: dict) -> np.ndarray:
     """Starting values: long AR for shock estimates, then one least-squares regression.
 
@@ -113,11 +118,11 @@ def hannan_rissanen(w: np.ndarray, p: int, q: int, constant: bool, shocks: dict)
     try:
         resid = x
         if q > 0:
-            long_order = min(max(p + q, int(round(math.log(max(n, 2)) ** 2))), max(n // 3, 1))
-            if n - long_order > long_order + 1:
-                if (constant, long_order) not in shocks:
-                    shocks[constant, long_order] = _shocks(x, long_order)
-                resid = shocks[constant, long_order]
+            order = long_order(n, p, q)
+            if n - order > order + 1:
+                if (constant, order) not in shocks:
+                    shocks[constant, order] = _shocks(x, order)
+                resid = shocks[constant, order]
         lag = max(p, q)
         if n - lag <= p + q + 1:
             return start

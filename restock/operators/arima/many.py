@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-from restock.operators.arima.fit import Fit, SearchResult, begin_search, fit_exactly, fit_of, hannan_rissanen
+from restock.operators.arima.fit import Fit, SearchResult, begin_search, fit_exactly, fit_of, long_order
 from restock.operators.arima.fit import ROOT_MARGIN
 from restock.operators.arima.kalman import exact_innovations_of_each
 from restock.operators.arima.recursions import each_is_stationary, each_through_inverse_ma
@@ -21,12 +21,16 @@ from restock.operators.arima.recursions import each_is_stationary, each_through_
 VALUES_AT_ONCE = 500_000  # values in one array, so that a task needs little memory
 
 
-def _shares(items: list, length: Callable, copies: int = 1) -> list[list[int]]:
-    """The items' positions in their order, cut so that their padded values fit into one array."""
+def _length_class(values: np.ndarray) -> int:
+    return len(values).bit_length()
+
+
+def _shares(items: list, length: Callable) -> list[list[int]]:
+    """The items' positions in their order, cut so that their padded values fit into one array and little is padding."""
     shares, longest = [], 0
     for i, item in enumerate(items):
         longest = max(longest, length(item))
-        if not shares or (len(shares[-1]) + 1) * longest * copies > VALUES_AT_ONCE:
+        if not shares or (len(shares[-1]) + 1) * longest > VALUES_AT_ONCE or length(item) > 2 * length(items[shares[-1][0]]) + 8:
             shares.append([])
             longest = length(item)
         shares[-1].append(i)
@@ -48,46 +52,45 @@ def _least_squares(theta: np.ndarray, free: np.ndarray, residuals, slopes, admis
     """``fit.least_squares`` for every row of ``theta``: (theta, residuals, converged).
 
     ``residuals(rows, theta)`` gives those of some rows, ``slopes(rows, theta, residuals)`` their derivatives.
-    Rows leave as they settle. Coefficients that are not ``free`` stay as they are.
+    Rows leave as they settle; a row whose step was no gain tries a shorter one while others go on.
+    Coefficients that are not ``free`` stay as they are.
     """
-    live = np.arange(len(theta))
-    e = residuals(live, theta)
-    css, lam, converged = np.einsum("ij,ij->i", e, e), np.full(len(theta), 1e-3), ~free.any(axis=1)
-    live = live[~converged]
-    for _ in range(max_iter):
-        if not len(live):
-            break
-        jac = slopes(live, theta[live], e[live])
-        mask = free[live]
-        jtj = (jac @ jac.transpose(0, 2, 1)) * (mask[:, :, None] & mask[:, None, :])
-        grad = (jac @ e[live][:, :, None])[:, :, 0] * mask
-        diag = np.eye(theta.shape[1]) * (np.einsum("ijj->ij", jtj) + 1e-12)[:, None, :]
-        trying, going = np.arange(len(live)), np.zeros(len(live), bool)  # positions in ``live``
-        for _attempt in range(6):
-            rows = live[trying]
-            step = -_solved(jtj[trying] + lam[rows][:, None, None] * diag[trying], grad[trying])
-            promised = -(2.0 * np.einsum("ij,ij->i", step, grad[trying]) + np.einsum("ij,ijk,ik->i", step, jtj[trying], step))
-            settled = promised <= enough * np.maximum(css[rows], 1e-300)
-            converged[rows[settled]] = True
-            trying, rows, step = trying[~settled], rows[~settled], step[~settled]
-            cand = theta[rows] + step
-            allowed = admissible(cand)
-            better = np.zeros(len(rows), bool)
-            if allowed.any():
-                moved = residuals(rows[allowed], cand[allowed])
-                css2 = np.einsum("ij,ij->i", moved, moved)
-                less = np.isfinite(css2) & (css2 < css[rows[allowed]])
-                better[np.flatnonzero(allowed)[less]] = True
-                won = rows[better]
-                going[trying[better]] = css[won] - css2[less] > 1e-6 * np.maximum(css2[less], 1e-300)
-                converged[won] = ~going[trying[better]]
-                theta[won], e[won], css[won] = cand[better], moved[less], css2[less]
-                lam[won] = np.maximum(lam[won] * 0.2, 1e-10)
-            lam[rows[~better]] *= 10.0
-            trying = trying[~better]
-            if not len(trying):
-                break
-        live = live[going]
+    (count, size), every = theta.shape, np.arange(len(theta))
+    e = residuals(every, theta)
+    css, lam, converged = np.einsum("ij,ij->i", e, e), np.full(count, 1e-3), ~free.any(axis=1)
+    jtj, grad = np.zeros((count, size, size)), np.zeros((count, size))
+    steps, failures = np.zeros(count, int), np.zeros(count, int)
+    live = moved = every[~converged]
+    while len(live):
+        if len(moved):
+            jac, mask = slopes(moved, theta[moved], e[moved]), free[moved]
+            jtj[moved] = (jac @ jac.transpose(0, 2, 1)) * (mask[:, :, None] & mask[:, None, :])
+            grad[moved] = (jac @ e[moved][:, :, None])[:, :, 0] * mask
+        square, slope = jtj[live], grad[live]
+        damping = np.eye(size) * (lam[live, None] * (np.einsum("ijj->ij", square) + 1e-12))[:, None, :]
+        step = -_solved(square + damping, slope)
+        promised = -(2.0 * np.einsum("ij,ij->i", step, slope) + np.einsum("ij,ijk,ik->i", step, square, step))
+        settled = promised <= enough * np.maximum(css[live], 1e-300)
+        converged[live[settled]] = True
+        live, step = live[~settled], step[~settled]
+        cand = theta[live] + step
+        allowed, better, going = admissible(cand), np.zeros(len(live), bool), np.zeros(len(live), bool)
+        if allowed.any():
+            tried = residuals(live[allowed], cand[allowed])
+            css2 = np.einsum("ij,ij->i", tried, tried)
+            less = np.isfinite(css2) & (css2 < css[live[allowed]])
+            better[np.flatnonzero(allowed)[less]] = True
+            won, css2 = live[better], css2[less]
+            converged[won] = css[won] - css2 <= 1e-6 * np.maximum(css2, 1e-300)
+            theta[won], e[won], css[won] = cand[better], tried[less], css2
+            lam[won], failures[won] = np.maximum(lam[won] * 0.2, 1e-10), 0
+            steps[won] += 1
+            going[better] = ~converged[won] & (steps[won] < max_iter)
+        worse = live[~better]
+        lam[worse] *= 10.0
+        failures[worse] += 1
+        going[~better] = failures[worse] < 6
+        live, moved = live[going], live[going & better]
     return theta, e, converged
 
 
@@ -111,6 +114,7 @@ def _fit_together(series: list[np.ndarray], orders: list[tuple[int, int, bool]],
     values, known, theta = np.zeros((len(series), n)), np.zeros((len(series), n)), np.zeros(free.shape)
     for i, (w, start) in enumerate(zip(series, starts)):
         values[i, n - len(w):], known[i, n - len(w):], theta[i, free[i]] = w, 1.0, start
+    theta[~_admissible(theta, p), 1:] = 0.0
 
     def less_ar(x, theta):
         out = x.copy()
@@ -138,15 +142,69 @@ def _fit_together(series: list[np.ndarray], orders: list[tuple[int, int, bool]],
             for i, w in enumerate(series)]
 
 
+def _left_by(x: np.ndarray, regressors: list[np.ndarray]) -> np.ndarray:
+    """What the best sum of its regressors leaves of each row of ``x``."""
+    by = np.stack(regressors, axis=1)
+    squares = by @ by.transpose(0, 2, 1)
+    squares += np.eye(len(regressors)) * (1e-12 * np.einsum("ijj->i", squares) + 1e-300)[:, None, None]
+    return x - (_solved(squares, (by @ x[:, :, None])[:, :, 0])[:, None] @ by)[:, 0]
+
+
+def _coefficients(x: np.ndarray, regressors: list[np.ndarray]) -> np.ndarray:
+    """The least-squares coefficients of each row of ``x``, exact for regressors that are nearly alike."""
+    by = np.stack(regressors, axis=2)
+    basis, triangle = np.linalg.qr(by)
+    sizes = np.abs(np.einsum("ijj->ij", triangle))
+    plain = sizes.min(axis=1) > 1e-10 * sizes.max(axis=1)
+    coef = np.zeros((len(x), len(regressors)))
+    coef[plain] = _solved(triangle[plain], (basis[plain].transpose(0, 2, 1) @ x[plain, :, None])[:, :, 0])
+    for i in np.flatnonzero(~plain & np.isfinite(by).all(axis=(1, 2))):
+        coef[i] = np.linalg.lstsq(by[i], x[i], rcond=None)[0]
+    return coef
+
+
+def _starts(series: list[np.ndarray], orders: list[tuple[int, int, bool]], shocks: list[dict]) -> list[np.ndarray]:
+    """``fit.hannan_rissanen`` of each series by its own order, admissible or not.
+
+    Series of one length and order share the regressions.
+    """
+    alike: dict[tuple, list[int]] = {}
+    for i, (w, order) in enumerate(zip(series, orders)):
+        alike.setdefault((len(w), *order), []).append(i)
+    starts: list = [None] * len(series)
+    for (n, p, q, constant), at in alike.items():
+        x = np.array([series[i] for i in at])
+        theta = np.zeros((len(at), int(constant) + p + q))
+        if constant:
+            theta[:, 0] = x.mean(axis=1)
+            x -= theta[:, :1]
+        lag, resid, order = max(p, q), x, long_order(n, p, q)
+        if n - lag > p + q + 1 and p + q:
+            if q and n - order > order + 1:
+                new = [k for k, i in enumerate(at) if (constant, order) not in shocks[i]]
+                for some in _shares(new, lambda k: n * order):
+                    rows = [new[k] for k in some]
+                    left = _left_by(x[rows, order:], [x[rows, order - i - 1:n - i - 1] for i in range(order)])
+                    for k, e in zip(rows, left):
+                        shocks[at[k]][constant, order] = np.r_[np.zeros(order), e]
+                resid = np.array([shocks[i][constant, order] for i in at])
+            theta[:, int(constant):] = _coefficients(x[:, lag:], [x[:, lag - i - 1:n - i - 1] for i in range(p)]
+                                                        + [resid[:, lag - j - 1:n - j - 1] for j in range(q)])
+        for i, start in zip(at, theta):
+            starts[i] = start
+    return starts
+
+
 def fit_armas(series: list[np.ndarray], orders: list[tuple[int, int, bool]], shocks: list[dict]) -> list[Fit | None]:
     """``fit.fit_arma`` of each series by its own (p, q, constant)."""
     fits: list[Fit | None] = [None] * len(series)
     some = [i for i, (p, q, constant) in enumerate(orders) if len(series[i]) - constant - p - q >= 1]
-    some.sort(key=lambda i: (max(orders[i][:2]), orders[i], len(series[i])))
+    starts = _starts([series[i] for i in some], [orders[i] for i in some], [shocks[i] for i in some])
+    start_of = dict(zip(some, starts))
+    some.sort(key=lambda i: (_length_class(series[i]), max(orders[i][:2]), orders[i], len(series[i])))
     for share in _shares(some, lambda i: len(series[i])):
         at = [some[k] for k in share]
-        starts = [hannan_rissanen(series[i], *orders[i], shocks[i]) for i in at]
-        for i, fit in zip(at, _fit_together([series[i] for i in at], [orders[i] for i in at], starts)):
+        for i, fit in zip(at, _fit_together([series[i] for i in at], [orders[i] for i in at], [start_of[i] for i in at])):
             fits[i] = fit
     return fits
 
@@ -186,15 +244,6 @@ def _fit_exactly_together(series: list[np.ndarray], fits: list[Fit]) -> list[Fit
 
 def auto_arimas(series: Sequence[np.ndarray]) -> list[SearchResult]:
     """``auto_arima`` of each series. Series of similar length share arrays."""
-    by_length = sorted(range(len(series)), key=lambda i: len(series[i]))
-    results: dict[int, SearchResult] = {}
-    for share in _shares(by_length, lambda i: len(series[i])):
-        at = [by_length[k] for k in share]
-        results.update(zip(at, _search_together([series[i] for i in at])))
-    return [results[i] for i in range(len(series))]
-
-
-def _search_together(series: list[np.ndarray]) -> list[SearchResult]:
     found = [begin_search(np.asarray(y, dtype=float)) for y in series]
     waiting = [(result, w, steps, {}, next(steps)) for result, w, steps in found if steps]
     with np.errstate(all="ignore"):
@@ -209,8 +258,8 @@ def _search_together(series: list[np.ndarray]) -> list[SearchResult]:
                     pass
             waiting = going
         chosen = [(result, w) for result, w, steps in found if steps and result.fit and result.fit.p + result.fit.q]
-        chosen.sort(key=lambda c: (max(c[0].fit.p, c[0].fit.q), len(c[1])))
-        for share in _shares(chosen, lambda c: len(c[1]), copies=4):
+        chosen.sort(key=lambda c: (_length_class(c[1]), max(c[0].fit.p, c[0].fit.q), len(c[1])))
+        for share in _shares(chosen, lambda c: len(c[1])):
             some = [chosen[k] for k in share]
             try:
                 exact = _fit_exactly_together([w for _, w in some], [r.fit for r, _ in some])

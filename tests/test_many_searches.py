@@ -5,7 +5,9 @@ import pytest
 
 from restock.operators import fitting
 from restock.operators.arima.fit import auto_arima
+from restock.operators.arima import many
 from restock.operators.arima.many import auto_arimas
+from restock.operators.arima.recursions import each_through_inverse_ma, through_inverse_ma
 
 
 def _series(count: int, shortest: int, longest: int) -> list[np.ndarray]:
@@ -41,3 +43,24 @@ def test_a_series_that_cannot_be_searched_leaves_the_others_their_models():
     found = fitting._searches([good[0], bad, good[1]])
     assert [result.status for result, _ in (found[0], found[2])] == ["ok", "ok"]
     assert found[1][1] is not None
+
+
+def test_a_long_series_does_not_make_short_ones_long(monkeypatch):
+    filtered = []
+    monkeypatch.setattr(many, "each_through_inverse_ma", lambda x, ma: filtered.append(x.size) or each_through_inverse_ma(x, ma))
+
+    def work(series):
+        filtered.clear()
+        auto_arimas(series)
+        return sum(filtered)
+
+    short, long = _series(60, 20, 40), _series(1, 700, 701)
+    assert work(short + long) < 1.5 * (work(short) + work(long))
+
+
+@pytest.mark.parametrize("count, rows, n, q", [(1, 3, 700, 5), (10, 3, 701, 2), (900, 3, 30, 1), (2, 1, 1, 1), (4, 2, 2, 5)])
+def test_series_cut_into_stretches_are_filtered_as_a_whole(count, rows, n, q):
+    rng = np.random.default_rng(3)
+    x, ma = rng.normal(size=(count, rows, n)), np.array([np.poly(roots)[1:] for roots in rng.uniform(-0.99, 0.99, (count, q))])
+    whole = np.array([through_inverse_ma(one, weights) for one, weights in zip(x, ma)])
+    assert np.allclose(each_through_inverse_ma(x, ma), whole, rtol=1e-9, atol=1e-9 * np.abs(whole).max())
