@@ -44,3 +44,16 @@ def test_folio_copartitioning_needs_one_shuffle_per_input(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_movements_are_not_grouped_by_the_tasks_that_read_them(spark, sf001):
+    from restock.operators.sales import typed_movements
+    name = "spark.sql.requireAllClusterKeysForCoPartition"
+    old = spark.conf.get(name)
+    try:
+        for strict in ("true", "false"):
+            spark.conf.set(name, strict)
+            plan = _plan(typed_movements(history.load_tables(spark, sf001), range(1, 40)))
+            assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange hashpartitioning"):]
+    finally:
+        spark.conf.set(name, old)
