@@ -46,6 +46,11 @@ def test_folio_copartitioning_needs_one_shuffle_per_input(spark, sf001):
     assert plan.count("Exchange hashpartitioning") == 3
 
 
+def test_sums_per_till_and_per_day_share_a_shuffle(spark, sf001):
+    exchanges = [line for line in _plan(history.history(spark, sf001)).splitlines() if "Exchange hashpartitioning" in line]
+    assert len([line for line in exchanges if "sale_date" in line]) == 1
+
+
 def test_movements_are_not_grouped_by_the_tasks_that_read_them(spark, sf001):
     from restock.operators.sales import typed_movements
     name = "spark.sql.requireAllClusterKeysForCoPartition"
